@@ -1,0 +1,39 @@
+"""Small numeric expressions shared by the profiles, the metrics and the models."""
+
+from __future__ import annotations
+
+import json
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def capped(value: Column, limit: float) -> Column:
+    """The value, at most ``limit``. Unlike ``least``, this leaves null as null."""
+    return F.when(value > limit, float(limit)).otherwise(value)
+
+
+def band_start(value: Column, width: Column) -> Column:
+    """The greatest multiple of ``width`` that is not above ``value``."""
+    remainder = value % width
+    return value - remainder - F.when(remainder < 0, width).otherwise(0.0)
+
+
+def total(terms: Iterable[Column]) -> Column:
+    return reduce(operator.add, terms)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def constant_array(values: Iterable, kind: str) -> Column:
+    """A constant array that reaches the JVM in one call, where ``lit`` makes one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -1,0 +1,28 @@
+"""Add up the arrays that many tasks computed for the same model."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FAN_IN = 32
+
+
+def combine_parts(partials: DataFrame, key: str, n_parts: int, at_most: int = FAN_IN) -> DataFrame:
+    """Reduce rows of ``key``, ``part`` and ``sums`` until no key has more than ``at_most``.
+
+    Parts are numbered below ``n_parts``. They are added in levels, ``FAN_IN`` at a time, so that no
+    task has to receive something from every other.
+    """
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return parts.head(1).assign(sums=[sum(parts["sums"])])
+
+    while n_parts > at_most:
+        n_parts = math.ceil(n_parts / FAN_IN)
+        merged = partials.withColumn("part", F.col("part") % n_parts)
+        partials = merged.groupBy(key, "part").applyInPandas(add, partials.schema)
+    return partials
