@@ -1,4 +1,4 @@
-"""Small numeric expressions shared by the profiles, the metrics and the models."""
+"""Small expressions that are not about flights or weather."""
 
 from __future__ import annotations
 
@@ -34,6 +34,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def computed_once(value: Column) -> Column:
+    """A value for ``withColumn`` that Spark does not copy into the filters and columns using it.
+
+    Beyond the repeated work, a filter on many renamed columns takes exponential time to plan.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def constant_array(values: Iterable, kind: str) -> Column:
     """A constant array that reaches the JVM in one call, where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

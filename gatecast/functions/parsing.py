@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # The ways in which delivered files spell a missing value.
 MISSING_MARKERS = ("", "NaN", "nan", "NA", "N/A", "NULL", "null")
 
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++) *\z"
+# More than 308 digits before the point would not fit a double.
+_DECIMAL = r"\A *[+-]?(?:[0-9]{1,308}+(?:\.[0-9]*+)?|\.[0-9]++) *\z"
 _WHOLE_DECIMAL = r"\A *[+-]?(?:[0-9]++(?:\.0*+)?|\.0++) *\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _MONTH_FIRST_DATE = (
@@ -33,7 +34,7 @@ def parse_text(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A plain decimal such as ``-4.00``: no exponent, no thousands separator."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_int(text: Column) -> Column:
@@ -57,15 +58,11 @@ def parse_observation_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
-_PARSERS = {
+# How a field of a flight file is read, by the SQL type of its column.
+PARSERS = {
     "string": parse_text,
     "double": parse_double,
     "int": parse_int,
     "boolean": parse_flag,
     "date": parse_flight_date,
 }
-
-
-def parse_as(text: Column, kind: str) -> Column:
-    """Read a field of a flight file as the SQL type ``kind``."""
-    return _PARSERS[kind](text)

@@ -29,7 +29,7 @@ def hour_number(day: Column, hour: Column) -> Column:
 
 def time_on(day: Column, minutes: Column) -> Column:
     """The time ``minutes`` after the start of ``day``."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=minutes.cast("int"))
+    return day.cast("timestamp_ntz") + minutes * F.expr("INTERVAL 1 MINUTE")
 
 
 def start_of_hour_number(number: Column) -> Column:

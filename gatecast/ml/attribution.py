@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The kernel's width, per square root of the number of inputs.
 KERNEL_WIDTH = 0.75
 _LEAVES_AT_ONCE = 16
+# Stands in for zero, so that a product can be divided by any of its factors.
+_LEAST_CHANCE = 1e-30
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Leaves:
         """Per leaf, both results for every pattern of conditions that a row might meet."""
         n_inputs = len(self.admits)
         met = (np.arange(1 << n_inputs) >> np.arange(n_inputs)[:, None]) & 1
-        chances = self.chances[some, :, None]
+        chances = np.maximum(self.chances[some, :, None], _LEAST_CHANCE)
         change = met - chances
 
         def others_reach_leaf(t: float) -> np.ndarray:

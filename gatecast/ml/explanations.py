@@ -10,13 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import constant_array
+from gatecast.functions.general import constant_array
 from gatecast.ml.attribution import Leaves
 from gatecast.ml.preparation import INDEXES, Z_SCORES, TrainingSet, complete_rows
 from gatecast.ml.trees import SparkModel
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, MODEL_INPUTS, NUMERIC_FEATURES
-from gatecast.session import scratch_folder
-from gatecast.sources.tables import spread
+from gatecast.session import scratch_folder, spread
 
 INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 

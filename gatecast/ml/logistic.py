@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.ml import newton
+from gatecast.ml import newton, passes
 from gatecast.ml.base import SCORES_BY_CANDIDATE, Classifier, Model, require_both_classes, with_fold
-from gatecast.ml.partial_sums import combine_parts
-from gatecast.ml.preparation import ENCODED, Preprocessor, TrainingSet
+from gatecast.ml.preparation import Preprocessor, TrainingSet
 from gatecast.ml.weights import BALANCED, ClassWeight, class_weights, row_weight
 from gatecast.schemas import LABEL
 from gatecast.session import small_table
@@ -24,10 +21,7 @@ from gatecast.sources.files import Folder
 
 INTERCEPT = "(intercept)"
 
-# Newton's method solves a system as wide as the design; wider ones are left to Spark's L-BFGS.
-NEWTON_MAX_FEATURES = 4096
 _LBFGS_MAX_ITERATIONS = 2000
-_COLLECTED_SUMS_PER_PASS = 16_000_000
 
 
 def sigmoid(margin: Column) -> Column:
@@ -132,7 +126,7 @@ class Logistic(Classifier):
         ]
         models = [
             LogisticModel(prepared, fit.coefficients, fit.intercept)
-            for fit in _converge(fits, training.rows, folds)
+            for fit in passes.converge(fits, training.rows, folds)
         ]
         each = len(sizes_by_fold)
         return [models[at : at + each] for at in range(0, len(models), each)]
@@ -151,7 +145,7 @@ class Logistic(Classifier):
 
 
 def _too_wide_for_newton(training: TrainingSet) -> bool:
-    return len(training.preprocessor.feature_names) > NEWTON_MAX_FEATURES
+    return len(training.preprocessor.feature_names) > newton.MAX_FEATURES
 
 
 def _class_sizes_without_fold(training: TrainingSet, folds: int) -> list[dict[int, int]]:
@@ -162,37 +156,3 @@ def _class_sizes_without_fold(training: TrainingSet, folds: int) -> list[dict[in
     for sizes in remaining:
         require_both_classes(sizes)
     return remaining
-
-
-def _converge(fits: list[newton.Fit], rows: DataFrame, folds: int) -> list[newton.Fit]:
-    """Advance all unfinished fits with each pass. Fit ``i`` leaves out fold ``i % folds``."""
-    matrix = with_fold(rows, folds).select("fold", LABEL, *ENCODED)
-    n_tasks = matrix.rdd.getNumPartitions()
-    for _ in range(newton.MAX_PASSES):
-        unfinished = {at: fit for at, fit in enumerate(fits) if not fit.converged}
-        if not unfinished:
-            return fits
-        parts_to_collect = max(1, _COLLECTED_SUMS_PER_PASS // (len(unfinished) * fits[0].n_sums))
-        partials = combine_parts(_task_sums(matrix, unfinished, folds), "fit", n_tasks, parts_to_collect)
-        totals = partials.toArrow().to_pandas().groupby("fit")["sums"]
-        for at, parts in totals:
-            fits[at] = fits[at].advance(sum(parts))
-    raise newton.not_converged()
-
-
-def _task_sums(matrix: DataFrame, fits: dict[int, newton.Fit], folds: int) -> DataFrame:
-    """One pass over the rows, which leaves one array per task and fit."""
-    levels = next(iter(fits.values())).levels
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {at: np.zeros(fit.n_sums) for at, fit in fits.items()}
-        for batch in batches:
-            fold, values = batch.pop("fold").to_numpy(), batch.to_numpy(float)
-            subsets = [values[fold != left_out] for left_out in range(folds)] or [values]
-            blocks = [newton.Block(subset, levels) for subset in subsets]
-            for at, fit in fits.items():
-                totals[at] += fit.sums(blocks[at % len(blocks)])
-        part = TaskContext.get().partitionId()
-        yield pd.DataFrame({"fit": list(totals), "part": part, "sums": list(totals.values())})
-
-    return matrix.mapInPandas(add_up, "fit int, part int, sums array<double>")

@@ -12,9 +12,10 @@ row stays at nine non-zero entries.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,9 +23,14 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A step solves a dense system as wide as the design.
+MAX_FEATURES = 4096
 MAX_PASSES = 100
-# A fit ends with the step that is expected to lower the objective by less than this share.
-_TOLERANCE = 1e-7
+# A fit ends with the step that moves no standardised coefficient further than this. Convergence is
+# quadratic, so what is left then is far smaller.
+_LAST_STEP = 1e-4
+# The objective is a long sum, and may seem to rise by this share when it has not.
+_OBJECTIVE_NOISE = 1e-12
 # With very many rows the penalty drowns in floating-point error; steps keep at least this much.
 _LEAST_RELATIVE_PENALTY = 1e-10
 
@@ -72,6 +78,11 @@ class Fit:
         zeros = np.zeros(1 + len(means))
         return cls(levels, means, deviations, costs, zeros, zeros)
 
+    @classmethod
+    def from_row(cls, row: Mapping[str, Any]) -> Fit:
+        """From a table row that has the columns of ``SCHEMA``."""
+        return cls(*[row[field.name] for field in fields(cls)])
+
     @property
     def coefficients(self) -> np.ndarray:
         """On the standardised scale."""
@@ -87,11 +98,14 @@ class Fit:
         pairs = sum(a * b for a, b in combinations(self.levels, 2))
         return 1 + (1 + self._spans()[0].start) * len(self.trial) + pairs
 
+    def margins(self, block: Block) -> np.ndarray:
+        """The log odds of each row."""
+        terms = (self.trial[span][index] for span, index in zip(self._spans(), block.indexes))
+        return sum(terms, self.trial[: len(block.dense)] @ block.dense)
+
     def sums(self, block: Block) -> np.ndarray:
         """A block's loss, gradient and the Hessian's cells that can differ from zero, end to end."""
-        margins = self.trial[: len(block.dense)] @ block.dense
-        for span, index in zip(self._spans(), block.indexes):
-            margins += self.trial[span][index]
+        margins = self.margins(block)
         costs = self.costs[block.labels]
         softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
         chances = np.exp(margins - softplus)
@@ -113,9 +127,9 @@ class Fit:
         """Take a Newton step from the sums over all rows, or halve a step that went too far."""
         penalty = np.concatenate([[0.0], self.deviations**2])
         objective = sums[0] + penalty @ self.trial**2 / 2
-        if objective > self.best_objective:
+        if objective > self.best_objective * (1 + _OBJECTIVE_NOISE):
             return replace(self, trial=(self.trial + self.best) / 2)
-        gradient, hessian = self._unpack(sums)
+        gradient, hessian = self.gradient_and_hessian(sums)
         gradient = gradient + penalty * self.trial
         hessian += np.diag(penalty * max(1.0, _LEAST_RELATIVE_PENALTY * hessian[0, 0]))
         step = np.linalg.solve(hessian, gradient)
@@ -124,7 +138,7 @@ class Fit:
             trial=self.trial - step,
             best=self.trial,
             best_objective=objective,
-            converged=bool(gradient @ step / 2 <= _TOLERANCE * objective),
+            converged=bool(np.abs(step * [1.0, *self.deviations]).max() <= _LAST_STEP),
         )
 
     def solve(self, block: Block) -> Fit:
@@ -136,12 +150,8 @@ class Fit:
                 return fit
         raise not_converged()
 
-    def _spans(self) -> list[slice]:
-        """Where the terms of each category lie among the coefficients."""
-        ends = len(self.trial) - sum(self.levels) + np.cumsum(self.levels)
-        return [slice(end - n, end) for end, n in zip(ends, self.levels)]
-
-    def _unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the loss alone, without the penalty."""
         width, spans = len(self.trial), self._spans()
         n_dense = spans[0].start
         at = 1 + (1 + n_dense) * width
@@ -155,6 +165,18 @@ class Fit:
             at += cells.size
         return gradient, upper + np.triu(upper, 1).T
 
+    def _spans(self) -> list[slice]:
+        """Where the terms of each category lie among the coefficients."""
+        ends = len(self.trial) - sum(self.levels) + np.cumsum(self.levels)
+        return [slice(end - n, end) for end, n in zip(ends, self.levels)]
+
+
+def fit_and_block(row: Mapping[str, Any]) -> tuple[Fit, Block]:
+    """From a table row that has a fit's columns, and a block's rows end to end as ``matrix``."""
+    fit = Fit.from_row(row)
+    width = len(fit.trial) - sum(fit.levels) + len(fit.levels)
+    return fit, Block(row["matrix"].reshape(-1, width), fit.levels)
+
 
 def not_converged() -> ArithmeticError:
     return ArithmeticError(f"A logistic model did not converge in {MAX_PASSES} passes")

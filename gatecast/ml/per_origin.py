@@ -9,19 +9,18 @@ each from the sums of its blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import total
 from gatecast.ml import newton
 from gatecast.ml.base import predicted_label
 from gatecast.ml.categories import OTHER, category_counts, pool_rare_counts
-from gatecast.ml.logistic import INTERCEPT, NEWTON_MAX_FEATURES, sigmoid
-from gatecast.ml.partial_sums import combine_parts
-from gatecast.ml.preparation import ENCODED, INDEXES, Z_SCORES, complete_rows
+from gatecast.ml.logistic import INTERCEPT, sigmoid
+from gatecast.ml.passes import combine_parts
+from gatecast.ml.preparation import ENCODED, complete_rows
 from gatecast.ml.scaling import cap_wind, scale_figures
 from gatecast.operators.joins import Lookup, look_up
 from gatecast.operators.metrics import roc_auc
@@ -32,16 +31,14 @@ BLOCK_ROWS = 16_384
 
 _KEY = ["origin"]
 _VALUES = [f"{name}_values" for name in CATEGORICAL_FEATURES]
-_FIT_COLUMNS = [field.name for field in fields(newton.Fit)]
 _FIT_SCHEMA = f"origin string, {newton.Fit.SCHEMA}"
-_ROW_WIDTH = 1 + len(ENCODED)
 
 
 @dataclass(frozen=True)
 class OriginModels:
     """Per origin, its preparation (``designs``) and, if it has both classes, its fit."""
 
-    encoded: DataFrame
+    blocks: DataFrame
     designs: DataFrame
     fits: DataFrame
 
@@ -59,16 +56,23 @@ class OriginModels:
         return self.fits.join(names, _KEY).select(*_KEY, F.inline(named))
 
     def training_scores(self) -> DataFrame:
-        """The flights that the models were fitted on, each scored by its origin's model."""
-        terms = F.col("trial")
-        margin = terms[0] + total(terms[at] * F.col(z) for at, z in enumerate(Z_SCORES, start=1))
-        start = F.lit(1 + len(Z_SCORES))
-        for at, index in enumerate(INDEXES):
-            margin, start = margin + terms[start + F.col(index)], start + F.col("levels")[at]
-        models = Lookup.of_stored(self.fits.select(*_KEY, "levels", "trial"))
-        scored = models.attach(self.encoded, _KEY, "inner").withColumn("prediction", sigmoid(margin))
-        label = predicted_label(F.col("prediction")).alias("predicted_label")
-        return scored.select(*_KEY, ID, LABEL, "prediction", label)
+        """The label of each flight that was fitted on, and the score of its origin's model."""
+
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                pairs = [newton.fit_and_block(row) for row in batch.to_dict("records")]
+                yield batch[_KEY].assign(
+                    label=[block.labels for _, block in pairs],
+                    margin=[fit.margins(block) for fit, block in pairs],
+                )
+
+        with_fits = Lookup.of_stored(self.fits).attach(self.blocks, _KEY, "inner")
+        return (
+            with_fits.mapInPandas(score, "origin string, label array<bigint>, margin array<double>")
+            .select(*_KEY, F.inline(F.arrays_zip(F.col("label").alias(LABEL), "margin")))
+            .withColumn("prediction", sigmoid(F.col("margin")))
+            .withColumn("predicted_label", predicted_label(F.col("prediction")))
+        )
 
     def summary(self) -> DataFrame:
         """Each origin's size, width and ROC area on its training rows."""
@@ -92,14 +96,14 @@ def fit_per_origin(features: DataFrame, c: float = 1.0, block_rows: int = BLOCK_
     if most_blocks > 1:
         large = starts.where(F.col("n_blocks") > 1).drop("n_blocks")
         fits = fits.union(_fit_across_blocks(blocks, large, most_blocks))
-    return OriginModels(encoded, designs.rows, pin(fits))
+    return OriginModels(blocks, designs.rows, pin(fits))
 
 
 def _designs(rows: DataFrame) -> DataFrame:
     """Per origin: its size, the scales of its numbers, and its category values with their counts."""
     counts = pin(pool_rare_counts(category_counts(rows, CATEGORICAL_FEATURES, _KEY)))
-    if counts.groupBy(_KEY).count().where(F.col("count") > NEWTON_MAX_FEATURES).take(1):
-        raise ValueError(f"An origin has more than {NEWTON_MAX_FEATURES} category values")
+    if counts.groupBy(_KEY).count().where(F.col("count") > newton.MAX_FEATURES).take(1):
+        raise ValueError(f"An origin has more than {newton.MAX_FEATURES} category values")
 
     def common_first(name: str) -> Column:
         counted = F.when(F.col("column_name") == name, F.struct("n", "value"))
@@ -172,8 +176,7 @@ def _fit_single_blocks(blocks: DataFrame, fits: DataFrame) -> DataFrame:
         for batch in batches:
             solved = []
             for row in batch.to_dict("records"):
-                fit = newton.Fit(*map(row.get, _FIT_COLUMNS))
-                block = newton.Block(row["matrix"].reshape(-1, _ROW_WIDTH), fit.levels)
+                fit, block = newton.fit_and_block(row)
                 solved.append({"origin": row["origin"], **asdict(fit.solve(block))})
             yield pd.DataFrame(solved)
 
@@ -183,17 +186,14 @@ def _fit_single_blocks(blocks: DataFrame, fits: DataFrame) -> DataFrame:
 def _fit_across_blocks(blocks: DataFrame, fits: DataFrame, most_blocks: int) -> DataFrame:
     def block_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums = []
-            for row in batch.to_dict("records"):
-                fit = newton.Fit(*map(row.get, _FIT_COLUMNS))
-                sums.append(fit.sums(newton.Block(row["matrix"].reshape(-1, _ROW_WIDTH), fit.levels)))
-            yield batch[[*_KEY, "part"]].assign(sums=sums)
+            pairs = map(newton.fit_and_block, batch.to_dict("records"))
+            yield batch[[*_KEY, "part"]].assign(sums=[fit.sums(block) for fit, block in pairs])
 
     def advance(state: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         if parts.empty:
             return state
         (row,) = state.to_dict("records")
-        fit = newton.Fit(*map(row.get, _FIT_COLUMNS)).advance(sum(parts["sums"]))
+        fit = newton.Fit.from_row(row).advance(sum(parts["sums"]))
         return pd.DataFrame([{"origin": row["origin"], **asdict(fit)}])
 
     for _ in range(newton.MAX_PASSES):

@@ -7,7 +7,6 @@ index per category, and the dense row, a sparse vector or a linear score follow
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -19,7 +18,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import any_of, constant_array, total
+from gatecast.functions.general import any_of, constant_array, total
 from gatecast.ml.categories import (
     NULL_NAME,
     RARE_BELOW,
@@ -39,7 +38,9 @@ ENCODED = (*Z_SCORES, *INDEXES)
 
 # Fitted state is held in memory, like the models that are fitted on it.
 MAX_INDICATORS = 1 << 16
-_TRAINING_ROWS_PER_TASK = 500_000
+
+_FEWEST_ROWS_PER_TASK = 2000
+_MOST_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -233,28 +234,24 @@ class TrainingSet:
     class_sizes: dict[int, int]
 
     @classmethod
-    def of(cls, features: DataFrame, preprocessor: Preprocessor | None = None) -> TrainingSet:
-        """Prepare training rows, fitting the preprocessor unless one is given.
-
-        Rows are dealt to tasks by id, which evens out the work and lets a seeded model come out
-        the same however the input is stored.
-        """
-        spark = features.sparkSession
+    def of(cls, features: DataFrame) -> TrainingSet:
+        """Fit the preparation on the complete feature rows, and apply it to them."""
         training = complete_rows(features)
         preprocessor, sizes = concurrently(
-            spark,
-            [
-                lambda: preprocessor or Preprocessor.fit(training),
-                lambda: class_sizes(training),
-            ],
-        )
-        tasks = max(
-            spark.sparkContext.defaultParallelism,
-            math.ceil(sum(sizes.values()) / _TRAINING_ROWS_PER_TASK),
+            features.sparkSession, [lambda: Preprocessor.fit(training), lambda: class_sizes(training)]
         )
-        dealt = cap_wind(training).select(ID, LABEL, *MODEL_INPUTS).repartition(tasks, ID)
-        encoded = preprocessor.encode(dealt).select(ID, LABEL, *ENCODED).sortWithinPartitions(ID)
-        return cls(pin(encoded), preprocessor, sizes)
+        return cls.of_encoded(preprocessor.encode(cap_wind(training)), preprocessor, sizes)
+
+    @classmethod
+    def of_encoded(
+        cls, encoded: DataFrame, preprocessor: Preprocessor, sizes: dict[int, int]
+    ) -> TrainingSet:
+        """Deal rows to tasks by id, so that a seeded model does not depend on how they were stored."""
+        n_rows = sum(sizes.values())
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK + 1)
+        dealt = encoded.select(ID, LABEL, *ENCODED).repartition(tasks, ID).sortWithinPartitions(ID)
+        return cls(pin(dealt), preprocessor, sizes)
 
     def where(self, condition: Column) -> TrainingSet:
         """Some of the rows, prepared as they are."""

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
+from gatecast.ml import newton, passes
 from gatecast.ml.preparation import TrainingSet
 from gatecast.schemas import ID, LABEL
 
@@ -16,10 +17,27 @@ def component_names(k: int = DEFAULT_COMPONENTS) -> list[str]:
     return [f"pc{at + 1}" for at in range(k)]
 
 
+def covariance(training: TrainingSet) -> np.ndarray:
+    """The covariance of the design matrix from one pass, where Spark ML's PCA takes three.
+
+    At zero coefficients every row's logistic curvature is a quarter. With a cost of 4, the Hessian
+    is therefore the matrix of plain products, and its intercept row holds the sums.
+    """
+    means, deviations = training.preprocessor.encoded_scales
+    at_zero = newton.Fit.start(training.preprocessor.levels, means, deviations, np.full(2, 4.0))
+    _, products = at_zero.gradient_and_hessian(passes.total_sums({0: at_zero}, training.rows)[0])
+    moments = products / max(products[0, 0], 1)
+    centred = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+    return centred / np.outer(deviations, deviations)
+
+
 def principal_directions(training: TrainingSet, k: int = DEFAULT_COMPONENTS) -> np.ndarray:
     """The ``k`` unit directions of greatest variance, each with its largest loading positive."""
-    vectors = training.preprocessor.with_sparse_features(training.rows)
-    directions = PCA(k=k, inputCol="features").fit(vectors).pc.toArray().T
+    if len(training.preprocessor.feature_names) > newton.MAX_FEATURES:
+        vectors = training.preprocessor.with_sparse_features(training.rows)
+        directions = PCA(k=k, inputCol="features").fit(vectors).pc.toArray().T
+    else:
+        directions = np.linalg.eigh(covariance(training)).eigenvectors.T[::-1][:k]
     largest = directions[np.arange(k), np.abs(directions).argmax(axis=1)]
     return directions * np.sign(largest)[:, None]
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import capped
+from gatecast.functions.general import capped
 
 # In the stored units; higher readings are spikes or "not measured" codes.
 WIND_CAP = 350.0

@@ -24,12 +24,6 @@ def length_rules(text_limits: Mapping[str, int]) -> dict[str, Column]:
     return {f"{name}_too_long": F.length(name) > limit for name, limit in text_limits.items()}
 
 
-def broken_rules(rules: Mapping[str, Column]) -> Column:
-    """The names of the rules that a row breaks, joined by commas, or null for a sound row."""
-    names = F.concat_ws(",", *[F.when(broken, rule) for rule, broken in rules.items()])
-    return F.nullif(names, F.lit(""))
-
-
 def count_violations(
     rows: DataFrame, key: str | None = None, text_limits: Mapping[str, int] | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from gatecast.functions.arithmetic import any_of
+from gatecast.functions.general import any_of
 from gatecast.schemas import Table
 
 _CATEGORICAL = "categorical"

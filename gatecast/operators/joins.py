@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gatecast.functions.arithmetic import constant_array, total
+from gatecast.functions.general import constant_array, total
 from gatecast.session import pin
 
 BROADCAST_LIMIT_SETTING = "spark.gatecast.broadcastBytes"
@@ -18,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # Keys are hashed into this many buckets to measure their load, which bounds what is collected.
 _LOAD_BUCKETS = 1 << 15
+# Pieces are hashed to tasks, so it takes several per task to even them out.
+_PIECES_PER_TASK = 8
 _WORD_BYTES = 8
 
 
@@ -85,10 +87,10 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def _fan_outs(facts: DataFrame, bucket: Column) -> list[int]:
-    """For each bucket, the pieces it takes to keep every piece under half a task's fair share."""
+    """For each bucket, the pieces it takes to keep every piece well under a task's fair share."""
     loads = dict(facts.groupBy(bucket).count().collect())
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(1.0, sum(loads.values()) / min(2 * tasks, _LOAD_BUCKETS // 2))
+    piece = max(1.0, sum(loads.values()) / min(_PIECES_PER_TASK * tasks, _LOAD_BUCKETS // 2))
     return [max(1, math.ceil(loads.get(at, 0) / piece)) for at in range(_LOAD_BUCKETS)]
 
 

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions import schedule
-from gatecast.operators.joins import look_up
+from gatecast.operators.joins import Lookup, look_up
 from gatecast.schemas import READINGS
 from gatecast.session import pin
 
 SLOT = ("station", "flight_date", "dep_hour")
 OBSERVATION = ("observed_at", *READINGS)
 
+# An observation's hour, relative to the hour of departure.
+SAME_HOUR = (0,)
+ADJACENT_HOURS = (-1, 1)
+NEAR_HOURS = (-1, 0, 1)
+
 
 def with_slot(flights: DataFrame) -> DataFrame:
     """Add the station and the hour that a flight looks for."""
@@ -40,12 +45,12 @@ def usable_observations(weather: DataFrame) -> DataFrame:
     return weather.where(known).withColumnRenamed("date", "observed_at")
 
 
-def _offers(
-    observations: DataFrame, offsets: Iterable[int], clock: str = "observed_at"
+def offers(
+    weather: DataFrame, offsets: Iterable[int] = NEAR_HOURS, clock: str = "observed_at"
 ) -> DataFrame:
     """Each observation once per slot it can serve; ``hour_offset`` is its hour minus the slot's."""
-    spread = observations.withColumn("hour_offset", F.explode(F.lit(list(offsets))))
-    return spread.withColumns(
+    copies = usable_observations(weather).withColumn("hour_offset", F.explode(F.lit(list(offsets))))
+    return copies.withColumns(
         {
             "flight_date": F.col(clock).cast("date"),
             "dep_hour": F.hour(clock) - F.col("hour_offset"),
@@ -54,19 +59,14 @@ def _offers(
     )
 
 
-def offers_within(weather: DataFrame, tolerance: int = 1) -> DataFrame:
-    """Each observation once per slot at most ``tolerance`` hours away."""
-    return _offers(usable_observations(weather), range(-tolerance, tolerance + 1))
-
-
 def _best(*carried: str) -> Column:
     """The nearest hour wins, then the earliest time, then the lowest readings, nulls first."""
     return F.min(F.struct("hour_gap", *OBSERVATION, *carried)).alias("best")
 
 
-def best_offers(offers: DataFrame, *carried: str) -> DataFrame:
+def best_offers(offered: DataFrame, *carried: str) -> DataFrame:
     """One observation per slot. The result can be merged with further offers and reduced again."""
-    return offers.groupBy(*SLOT).agg(_best(*carried)).select(*SLOT, "best.*")
+    return offered.groupBy(*SLOT).agg(_best(*carried)).select(*SLOT, "best.*")
 
 
 def match_slots(flights: DataFrame, slots: DataFrame, how: str = "inner") -> DataFrame:
@@ -74,12 +74,21 @@ def match_slots(flights: DataFrame, slots: DataFrame, how: str = "inner") -> Dat
     return look_up(with_slot(flights), slots, SLOT, how).drop("station")
 
 
-def match_nearest_hour(flights: DataFrame, weather: DataFrame, tolerance: int = 1) -> DataFrame:
+def match_nearest_hour(
+    flights: DataFrame, weather: DataFrame, offsets: Iterable[int] = NEAR_HOURS
+) -> DataFrame:
     """Give each flight the earliest observation of its hour, else of the nearest hours around it.
 
-    Flights without any observation within ``tolerance`` hours are dropped.
+    Only the hours at ``offsets`` from its own count. Flights that find nothing there are dropped.
     """
-    return match_slots(flights, best_offers(offers_within(weather, tolerance)))
+    return match_slots(flights, best_offers(offers(weather, offsets)))
+
+
+def without_observation(
+    flights: DataFrame, weather: DataFrame, offsets: Iterable[int] = NEAR_HOURS
+) -> DataFrame:
+    """The flights that :func:`match_nearest_hour` drops."""
+    return match_slots(flights, offers(weather, offsets).select(*SLOT).distinct(), "left_anti")
 
 
 def pair_by_hour(flights: DataFrame, weather: DataFrame, offsets: Iterable[int]) -> DataFrame:
@@ -88,14 +97,13 @@ def pair_by_hour(flights: DataFrame, weather: DataFrame, offsets: Iterable[int])
     Both sides go straight from scan to shuffle, which is the shape in which adaptive execution
     splits a heavy slot, on either side, over several tasks.
     """
-    offers = _offers(usable_observations(weather), offsets)
-    return with_slot(flights).join(offers, list(SLOT)).drop("station")
+    return with_slot(flights).join(offers(weather, offsets), list(SLOT)).drop("station")
 
 
 def match_fallbacks(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The flights that have weather only in an adjacent hour, with how many rows competed."""
     slots = (
-        offers_within(weather)
+        offers(weather)
         .groupBy(*SLOT)
         .agg(F.count("*").alias("n_candidates"), _best())
         .select(*SLOT, "n_candidates", "best.*")
@@ -108,17 +116,13 @@ def match_every_fallback(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
     ``rows_for_flight`` above 1 shows where the choice of a fallback matters.
     """
-    readings = pin(
-        offers_within(weather)
-        .groupBy(*SLOT, "hour_gap", *READINGS)
-        .agg(F.min("observed_at").alias("observed_at"))
-    )
-    slots = pin(readings.groupBy(*SLOT).agg(_best(), F.count("*").alias("rows_for_flight")))
-    same_hour = slots.where(F.col("best.hour_gap") == 0).select(
-        *SLOT, "best.*", F.lit(1).cast("bigint").alias("rows_for_flight")
-    )
-    fallback_slots = slots.where(F.col("best.hour_gap") > 0).drop("best")
-    matches = same_hour.unionByName(look_up(readings, fallback_slots, SLOT, "inner"))
+    slots = pin(best_offers(offers(weather)))
+    same_hour = slots.where(F.col("hour_gap") == 0).withColumn("rows_for_flight", F.lit(1))
+    unobserved = Lookup.of_stored(slots.where(F.col("hour_gap") > 0).select(*SLOT))
+    adjacent = offers(weather, ADJACENT_HOURS).select(*SLOT, "hour_gap", *READINGS)
+    readings = pin(unobserved.attach(adjacent, SLOT, "left_semi").distinct())
+    counts = readings.groupBy(*SLOT).agg(F.count("*").alias("rows_for_flight"))
+    matches = look_up(readings, counts, SLOT).unionByName(same_hour.drop("observed_at"))
     kind = F.when(F.col("hour_gap") == 0, "same_hour").otherwise("adjacent")
     return match_slots(flights, matches.withColumn("match_kind", kind))
 
@@ -126,7 +130,7 @@ def match_every_fallback(flights: DataFrame, weather: DataFrame) -> DataFrame:
 def match_coverage(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Per airport and day, the flights matched in their hour, by fallback, or not at all."""
     demand = with_slot(flights).groupBy("origin", *SLOT).agg(F.count("*").alias("n"))
-    supply = offers_within(weather).groupBy(*SLOT).agg(F.min("hour_gap").alias("hour_gap"))
+    supply = offers(weather).groupBy(*SLOT).agg(F.min("hour_gap").alias("hour_gap"))
 
     def flights_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -147,11 +151,11 @@ def match_coverage(flights: DataFrame, weather: DataFrame) -> DataFrame:
 def match_local_time(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Match by nearest hour after moving the UTC observations to their station's own clock."""
     zones = stations.where(F.col("time_zone").isNotNull()).select("station", "time_zone")
-    local = look_up(usable_observations(weather), zones, ["station"], "inner").withColumn(
-        "observed_local", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "observed_at")
+    local = look_up(weather, zones, ["station"], "inner").withColumn(
+        "observed_local", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "date")
     )
-    offers = _offers(local, (-1, 0, 1), clock="observed_local")
-    return match_slots(flights, best_offers(offers, "observed_local"))
+    offered = offers(local, clock="observed_local")
+    return match_slots(flights, best_offers(offered, "observed_local"))
 
 
 def match_prior(flights: DataFrame, weather: DataFrame, max_age_minutes: int = 60) -> DataFrame:
@@ -164,37 +168,42 @@ def match_prior(flights: DataFrame, weather: DataFrame, max_age_minutes: int = 6
     departures = flights.withColumns(
         {
             "station": schedule.airport_station(F.col("origin")),
-            "scheduled_at": schedule.time_on(F.col("flight_date"), minutes),
-            "_hour": schedule.hour_number(F.col("flight_date"), F.floor(minutes / 60)),
+            "_minute": schedule.hour_number(F.col("flight_date"), F.lit(0)) * 60 + minutes,
         }
-    )
+    ).withColumn("_hour", F.floor(F.col("_minute") / 60))
     candidates = _recent_observations_by_hour(weather, max_age_minutes)
-    latest = F.col("scheduled_at")
-    earliest = latest - F.make_dt_interval(mins=F.lit(max_age_minutes))
-    in_time = F.filter("_candidates", lambda row: row["observed_at"].between(earliest, latest))
+    in_time = F.filter("_candidates", lambda row: F.col("_minute").between(row["first"], row["last"]))
     return (
         look_up(departures, candidates, ["station", "_hour"])
-        .withColumn("_latest", F.array_max(in_time))
-        .select(*flights.columns, "scheduled_at", "_latest.*")
+        .withColumn("_latest", F.get(in_time, 0))
+        .select(
+            *flights.columns,
+            schedule.time_on(F.col("flight_date"), minutes).alias("scheduled_at"),
+            *[f"_latest.{name}" for name in OBSERVATION],
+        )
     )
 
 
 def _recent_observations_by_hour(weather: DataFrame, max_age_minutes: int) -> DataFrame:
-    """Per station and hour, at most ``60 + max_age_minutes`` observations that it may use."""
+    """Per station and hour, at most ``60 + max_age_minutes`` observations, the latest first.
+
+    Each has the ``first`` and the ``last`` minute, counted from 1970, at which it may be used.
+    """
     time = F.col("observed_at")
     seconds = F.date_part(F.lit("second"), time)
-    hour = schedule.hour_number(time.cast("date"), F.hour(time))
-    known_from = hour * 60 + F.minute(time) + (seconds > 0).cast("int")
-    seconds_early = F.pmod(-seconds, 60).alias("seconds_early")
+    minute = schedule.hour_number(time.cast("date"), F.hour(time)) * 60 + F.minute(time)
+    first, last = minute + (seconds > 0).cast("int"), minute + max_age_minutes
+    latest = F.min(F.struct(F.pmod(-seconds, 60), *OBSERVATION, last.alias("last")))
     per_minute = (
         usable_observations(weather)
-        .groupBy("station", known_from.alias("minute"))
-        .agg(F.min(F.struct(seconds_early, *OBSERVATION)).dropFields("seconds_early").alias("row"))
+        .groupBy("station", first.alias("first"))
+        .agg(latest.alias("latest"))
+        .select("station", "first", "latest.*")
     )
-    minute = F.col("minute")
-    hours_served = F.sequence(F.floor(minute / 60), F.floor((minute + max_age_minutes) / 60))
+    hours_served = F.sequence(F.floor(F.col("first") / 60), F.floor(F.col("last") / 60))
+    candidates = F.collect_list(F.struct("first", "last", *OBSERVATION))
     return (
         per_minute.withColumn("_hour", F.explode(hours_served))
         .groupBy("station", "_hour")
-        .agg(F.collect_list("row").alias("_candidates"))
+        .agg(F.sort_array(candidates, asc=False).alias("_candidates"))
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import ratio_or_zero
+from gatecast.functions.general import ratio_or_zero
 from gatecast.operators.joins import Lookup
 from gatecast.operators.ordering import running_totals
 from gatecast.schemas import LABEL
@@ -155,7 +155,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def approx_roc_auc(scored: DataFrame, groups: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """The ROC area of each group from a histogram of its scores, off by at most ``tolerance``.
 
-    Only pairs that share a bin can be misjudged, so the histogram bounds its own error. A group
+    Only pairs that share a bin can be miscounted, so the histogram bounds its own error. A group
     whose scores crowd into too few bins for that bound is computed exactly instead.
     """
     score = F.col("prediction")

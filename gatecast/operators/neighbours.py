@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import constant_array, total
+from gatecast.functions.general import constant_array, total
 from gatecast.operators.joins import Lookup, look_up
 from gatecast.operators.profile import class_balance
 from gatecast.operators.sampling import stratified_sample
 from gatecast.schemas import DEFAULT_SEED, ID, LABEL
-from gatecast.session import pin
+from gatecast.session import pin, spread
 
 _LEVELS = 24
 # Widens a radius beyond any error of floating-point arithmetic.
@@ -39,7 +39,7 @@ def nearest_neighbours(
     # Of the points in one spot only the first k + 1 can be anyone's neighbours.
     spot = Window.partitionBy(*axes).orderBy(ID)
     ranked = points.withColumn("_rank", F.row_number().over(spot))
-    candidates = pin(ranked.where(F.col("_rank") <= k + 1).drop("_rank"))
+    candidates = spread(pin(ranked.where(F.col("_rank") <= k + 1).drop("_rank")))
 
     balls = pin(_search_balls(candidates, probes, axes, k))
     cell_sizes = [row.cell_size for row in balls.select("cell_size").distinct().collect()]

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import constant_array
+from gatecast.functions.general import constant_array
 from gatecast.session import pin
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
@@ -52,36 +52,42 @@ def running_totals(
 
     ``order`` must not tie within a group, as is the case for rows aggregated by it.
     """
-    ranged = pin(
-        rows.repartitionByRange(*groups, *order).withColumn(
-            "_piece", F.struct(F.spark_partition_id().alias("_range"), *groups)
-        )
+    ranged = pin(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    n_ranges = max(1, ranged.rdd.getNumPartitions())
+    piece = Window.partitionBy("_range", *groups).orderBy(*order)
+    sums = _sums(amounts, piece, so_far_ends=Window.currentRow)
+    within = ranged.repartitionById(n_ranges, "_range").withColumns(sums)
+    if n_ranges == 1:
+        return within.drop("_range")
+
+    # Only the first and last group of a range can reach into another: two rows per range at most.
+    carried = F.broadcast(_amounts_in_other_ranges(ranged, groups, amounts)).alias("carried")
+    same_piece = [F.col(f"within.{key}").eqNullSafe(F.col(f"carried.{key}")) for key in ("_range", *groups)]
+    return within.alias("within").join(carried, same_piece, "left").select(
+        *[f"within.{name}" for name in rows.columns],
+        *[(F.col(f"within.{name}") + F.zeroifnull(f"carried.{name}")).alias(name) for name in sums],
     )
-    piece = Window.partitionBy("_piece").orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
-    for name in amounts:
-        before, elsewhere = F.zeroifnull(f"_{name}_before"), F.zeroifnull(f"_{name}_elsewhere")
-        sums.append((F.sum(name).over(so_far) + before).alias(f"{name}_so_far"))
-        sums.append((F.sum(name).over(whole) + elsewhere).alias(f"{name}_total"))
-    # Only the first and last group of a range can reach into another: two rows per partition.
-    carried = F.broadcast(_amounts_in_other_ranges(ranged, groups, amounts))
-    return ranged.join(carried, "_piece", "left").select(*rows.columns, *sums)
+
+
+def _sums(amounts: Sequence[str], window: WindowSpec, so_far_ends: int) -> dict[str, Column]:
+    frames = {"so_far": so_far_ends, "total": Window.unboundedFollowing}
+    return {
+        f"{name}_{frame}": F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, end))
+        for name in amounts
+        for frame, end in frames.items()
+    }
 
 
 def _amounts_in_other_ranges(
     ranged: DataFrame, groups: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
     """For each piece of a group that spans ranges, what its earlier and its other pieces hold."""
-    pieces = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in amounts])
-    group = F.col("_piece").withField("_range", F.lit(0))
-    ranges = Window.partitionBy(group).orderBy("_piece._range")
-    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.select(
-        "_piece",
-        F.count("*").over(whole).alias("_pieces"),
-        *[F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts],
-        *[(F.sum(name).over(whole) - F.col(name)).alias(f"_{name}_elsewhere") for name in amounts],
-    ).where(F.col("_pieces") > 1)
+    pieces = ranged.groupBy("_range", *groups).agg(*[F.sum(name).alias(name) for name in amounts])
+    # A group has at most one piece per range, so this window is short.
+    ranges = Window.partitionBy(*groups).orderBy("_range")
+    spans_ranges = F.coalesce(F.lag("_range").over(ranges), F.lead("_range").over(ranges)).isNotNull()
+    return (
+        pieces.withColumns({**_sums(amounts, ranges, so_far_ends=-1), "_spans": spans_ranges})
+        .where("_spans")
+        .withColumns({f"{name}_total": F.col(f"{name}_total") - F.col(name) for name in amounts})
+    )

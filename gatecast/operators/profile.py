@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import any_of
+from gatecast.functions.general import any_of
 from gatecast.operators.frames import long_form
 from gatecast.operators.ordering import running_totals
 from gatecast.schemas import LABEL

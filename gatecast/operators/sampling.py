@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import any_of, total
+from gatecast.functions.general import any_of, total
 from gatecast.schemas import DEFAULT_SEED, ID, LABEL
 
 TRAIN, TEST, VALIDATION = SPLITS = ("train", "test", "validation")

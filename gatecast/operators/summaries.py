@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.arithmetic import band_start
+from gatecast.functions.general import band_start
 from gatecast.functions.schedule import delay_flag
 from gatecast.schemas import DELAY_CAUSES, LABEL
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gatecast.ml.base import Model
 from gatecast.ml.persistence import load_model
 from gatecast.ml.preparation import is_complete
-from gatecast.operators.constraints import broken_rules
 from gatecast.operators.predictions import latest_scores, merge_scores
 from gatecast.schemas import ID, MODEL_INPUTS, PREDICTIONS, Table
 from gatecast.session import pin
@@ -35,7 +34,7 @@ def write_predictions(store: Store, model_folder: str, features: DataFrame) -> D
 
 def append_scores(change: Transaction, features: DataFrame, model: Model) -> DataFrame:
     """Log the scores with the time of writing, and list the flights that lack a feature."""
-    nulls = broken_rules({name: F.col(name).isNull() for name in MODEL_INPUTS})
+    nulls = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in MODEL_INPUTS])
     unscored = features.where(~is_complete()).withColumn("null_columns", nulls)
     scores = model.score(features.select(ID, *MODEL_INPUTS))
     return change.append_each((PREDICTIONS, scores), (UNSCORED, unscored))[0]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from gatecast.ml.explanations import compare_explanations, explain_scores
 from gatecast.ml.logistic import Logistic, LogisticModel
 from gatecast.ml.per_origin import fit_per_origin
 from gatecast.ml.persistence import save_model
-from gatecast.ml.preparation import Preprocessor, TrainingSet, is_complete
-from gatecast.ml.trees import Forest
+from gatecast.ml.preparation import Preprocessor, TrainingSet, class_sizes, is_complete
+from gatecast.ml.trees import Forest, SparkModel
 from gatecast.operators.metrics import Evaluation
 from gatecast.operators.profile import class_balance
 from gatecast.operators.sampling import TRAIN, VALIDATION
@@ -32,7 +32,7 @@ EXPLANATION_COMPARISON = "explanation_comparison"
 
 @dataclass(frozen=True)
 class Splits:
-    """Rows to fit on, and feature rows to judge on. The test split has no place here."""
+    """Rows to fit on, and feature rows to validate on. The test split has no place here."""
 
     training: TrainingSet
     validation: DataFrame | None = None
@@ -41,13 +41,11 @@ class Splits:
     def load(cls, prepared: Store) -> Splits:
         """Read the splits that the preparation job wrote, and the state that it saved."""
         snapshot = prepared.snapshot()
-        rows = snapshot.read(PREPARED)
-        training, validation = [
-            rows.where(F.col("split") == split).select(ID, LABEL, *MODEL_INPUTS)
-            for split in (TRAIN, VALIDATION)
-        ]
+        rows = snapshot.read(PREPARED).where(is_complete())
+        training = rows.where(F.col("split") == TRAIN)
+        validation = rows.where(F.col("split") == VALIDATION).select(ID, LABEL, *MODEL_INPUTS)
         preprocessor = Preprocessor.load(prepared.spark, snapshot.location(PREPROCESSOR))
-        return cls(TrainingSet.of(training, preprocessor), validation)
+        return cls(TrainingSet.of_encoded(training, preprocessor, class_sizes(training)), validation)
 
     def evaluate(self, models: Mapping[str, Model]) -> Evaluation:
         """Score each split with each model, and evaluate them all together."""
@@ -64,10 +62,12 @@ class Splits:
         return Evaluation.of(reduce(DataFrame.unionByName, scored), ["model", "split"])
 
 
-def train_and_evaluate(prepared: Store, output: Store, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_evaluate(
+    prepared: Store, output: Store, seed: int = DEFAULT_SEED, forest: Forest = Forest()
+) -> DataFrame:
     """Fit the logistic model and the forest on the prepared splits, and return their metrics."""
     splits = Splits.load(prepared)
-    classifiers = {"logistic": Logistic(), "forest": Forest(seed=seed)}
+    classifiers = {"logistic": Logistic(), "forest": replace(forest, seed=seed)}
     fits = [partial(classifier.fit, splits.training) for classifier in classifiers.values()]
     models = dict(zip(classifiers, concurrently(output.spark, fits)))
     rows = prepared.read(PREPARED).where(F.col("split").isin(TRAIN, VALIDATION))
@@ -127,12 +127,11 @@ def train_per_origin(features: DataFrame, output: Store) -> DataFrame:
 
 
 def explain_forest(
-    training: TrainingSet, features: DataFrame, output: Store, forest: Forest = Forest()
+    forest: SparkModel, training: TrainingSet, features: DataFrame, output: Store
 ) -> DataFrame:
-    """Fit a forest, publish the explanation of every flight, and return how the views compare."""
-    model = forest.fit(training)
-    explanations = explain_scores(model, training, features)
+    """Publish the explanation of every flight's score, and return how the three views compare."""
+    explanations = explain_scores(forest, training, features)
     with output.transaction() as change:
         written = change.replace(Table.of("explanations", explanations), explanations)
-        change.replace_reports({EXPLANATION_COMPARISON: compare_explanations(written, model)})
+        change.replace_reports({EXPLANATION_COMPARISON: compare_explanations(written, forest)})
     return output.read(EXPLANATION_COMPARISON)

@@ -1,4 +1,4 @@
-"""Judge the scores in the prediction log by what really happened."""
+"""Compare the scores in the prediction log with what really happened."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators import features, matching
-from gatecast.operators.matching import OBSERVATION
+from gatecast.operators.matching import ADJACENT_HOURS, OBSERVATION, SAME_HOUR
 from gatecast.operators.weather import observation_gaps
 from gatecast.schemas import FLIGHT_KEY, FLIGHTS, ID, READINGS, WEATHER
 from gatecast.sources.tables import read_table
@@ -62,7 +62,7 @@ FLIGHT_IDS_SQL = f"SELECT flight_id, {FLIGHT_SQL}, destination, arr_delay FROM (
 
 def join_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with every observation of its airport in the hour of departure."""
-    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), offsets=[0])
+    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), SAME_HOUR)
     return pairs.select(*_FLIGHT, "dep_hour", *OBSERVATION)
 
 
@@ -74,7 +74,7 @@ SAME_HOUR_PAIRS_SQL = f"""
 
 def join_adjacent_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with every observation of its airport an hour before or after departure."""
-    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), offsets=[-1, 1])
+    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), ADJACENT_HOURS)
     return pairs.select(*_FLIGHT, "dep_hour", "hour_offset", *OBSERVATION)
 
 
@@ -96,6 +96,33 @@ NEAREST_HOUR_MATCHES_SQL = f"""
 """
 
 
+def first_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict match: each flight with the earliest observation of its own hour, no fallback."""
+    matched = matching.match_nearest_hour(*flights_and_weather(spark, data_dir), SAME_HOUR)
+    return matched.select(*_FLIGHT, "dep_hour", *OBSERVATION)
+
+
+SAME_HOUR_MATCHES_SQL = f"""
+    SELECT {FLIGHT_SQL}, dep_hour, observed_at, {READINGS_SQL}
+    FROM ({nearest_hour_sql()}) WHERE hour_offset = 0
+"""
+
+
+def anti_join_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that the strict match loses, having no observation in their own hour."""
+    lost = matching.without_observation(*flights_and_weather(spark, data_dir), SAME_HOUR)
+    return lost.select(*_FLIGHT, "dep_hour")
+
+
+FLIGHTS_WITHOUT_SAME_HOUR_SQL = f"""
+    SELECT {FLIGHT_SQL}, dep_hour FROM ({_numbered_sql()})
+    WHERE NOT EXISTS (
+        SELECT 1 FROM weather_raw
+        WHERE station = 'K' || origin AND date::DATE = flight_date AND hour(date) = dep_hour
+    )
+"""
+
+
 def fallback_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights without weather in their own hour, each with the best from an adjacent one."""
     matched = matching.match_fallbacks(*flights_and_weather(spark, data_dir))

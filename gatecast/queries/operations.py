@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators import rates, summaries
+from gatecast.operators.features import DiversionRates
 from gatecast.queries.features import feature_history
-from gatecast.schemas import DELAY_CAUSES, FLIGHTS
+from gatecast.schemas import DELAY_CAUSES, FLIGHT_KEY, FLIGHTS
 from gatecast.sources.tables import read_table
 
 RATE_FIGURES_SQL = """
@@ -45,6 +46,21 @@ CARRIER_RATES_SQL = f"""
 """
 
 
+def join_rate_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored flight, with weather or without, beside its airport's and its carrier's rate."""
+    flights = read_table(spark, data_dir, FLIGHTS.name)
+    return DiversionRates.of(flights).attach(flights.select(*FLIGHT_KEY, "diverted"))
+
+
+FLIGHTS_WITH_RATES_SQL = f"""
+    SELECT flight_date, carrier_code, flight_number, origin, diverted,
+        diversion_rate_origin, diversion_rate_carrier
+    FROM flights_raw
+    LEFT JOIN ({ORIGIN_RATES_SQL}) USING (origin)
+    LEFT JOIN ({CARRIER_RATES_SQL}) USING (carrier_code)
+"""
+
+
 def prior_diversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's and carrier's diversion rate as it was known before each day."""
     return rates.prior_diversion_rates(read_table(spark, data_dir, FLIGHTS.name))

@@ -20,6 +20,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints and the statistics of tree models go through this serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
+    # The JVM leaves longer methods uncompiled, so Spark had better split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -62,6 +69,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small scan among all cores before costly work per row. A large one stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of fitted state or settings as a DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.csv_fields import split_fields, unquote
+from gatecast.functions.general import computed_once
 from gatecast.operators.flight_feed import type_flights
 from gatecast.operators.joins import look_up
-from gatecast.schemas import FLIGHT_FEED_FIELDS
+from gatecast.schemas import FLIGHT_FEED, FLIGHT_FEED_FIELDS
 from gatecast.session import pin
 
 LINE_KEY = ("file_name", "line_no")
@@ -23,7 +24,7 @@ REPORT_FIELDS = ("station", "date", "wnd", "vis", "tmp", "rem")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at ``path``.
+    """The numbered lines of the text files at ``path``, with the time each file was written.
 
     A task numbers the lines of its block of a file; the blocks' sizes then give the offsets.
     """
@@ -33,6 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         )
     )
     blocks = lines.groupBy("file_name", "block").agg(
@@ -41,10 +43,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
     offsets = blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("offset"))
     return look_up(lines, offsets, ["file_name", "block"]).select(
-        "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text"
+        "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line_text", "delivered_at"
     )
 
 
+def read_flight_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered flight files as feed rows that know their file, line and time of delivery."""
+    rows = scan_fields(read_lines(spark, path), FLIGHT_FEED_FIELDS)
+    return rows.withColumnRenamed("file_name", "source_file").select(FLIGHT_FEED.names)
+
+
 def _is_header() -> Column:
     return F.col("line_no") == 1
 
@@ -61,23 +69,23 @@ def _header_names(header: Column) -> Column:
 
 def scan_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named fields of each record as text: null if empty, cut off or not in the header."""
-    header = _header_names(F.col("line_text")).alias("header")
-    positions = F.transform(
-        F.lit(list(names)), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
+    positions = [F.array_position("header", name) for name in names]
     layouts = (
         lines.where(_is_header())
-        .select("file_name", header)
-        .select("file_name", positions.alias("positions"))
+        .withColumn("header", _header_names(F.col("line_text")))
+        .select("file_name", F.array(*positions).cast("array<int>").alias("positions"))
     )
     records = look_up(lines.where(_is_record()), layouts, ["file_name"], "inner")
-    split = records.select(*LINE_KEY, "positions", split_fields(F.col("line_text")).alias("fields"))
-    picked = split.select(
-        *LINE_KEY,
-        *[F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(names)],
-    )
-    return picked.withColumns(
-        {name: F.when(~F.col(name).isin("", '""'), unquote(F.col(name))) for name in names}
+
+    def value_at(position: Column) -> Column:
+        field = F.get("fields", position - 1)
+        return F.when(~field.isin("", '""'), unquote(field))
+
+    named = [f"picked[{at}] AS `{name}`" for at, name in enumerate(names)]
+    return (
+        records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .withColumn("picked", computed_once(F.transform("positions", value_at)))
+        .selectExpr(*lines.drop("line_text").columns, *named)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -25,6 +26,7 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so exports are kept short.
 _ROWS_PER_FILE = 1_000_000
+_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,7 +61,7 @@ def read_delivery(
         scan = (
             spark.read.options(**_DIALECT, multiLine=multiline)
             .schema(", ".join(f"field_{at} string" for at in range(len(fields))))
-            .csv(path if len(layouts) == 1 else files)
+            .csv(path if len(layouts) == 1 else [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files])
         )
         scans.append(scan.select([f"field_{at}" for at in positions]).toDF(*names))
     if not scans:

@@ -39,9 +39,3 @@ def stream_files(
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table as a stream. A glob lets the source take a single file as well as a folder."""
     return stream_files(spark, table_path(data_dir, f"{{{table.name}}}"), table)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly work per row. Large ones stay as is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

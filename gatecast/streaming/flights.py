@@ -32,7 +32,7 @@ def load_deliveries(store: Store, feed: DataFrame, every: str | None = None) ->
     """
 
     def append_unseen(change: Transaction, batch: DataFrame) -> None:
-        vetted = flight_feed.vet(batch, flight_feed.storable_rules())
+        vetted = flight_feed.vet(batch, flight_feed.overlong_text())
         arrived = pin(flight_feed.type_flights(vetted.sound))
         stored = change.read(FLIGHTS, partitions_of(arrived, FLIGHTS))
         unseen = (

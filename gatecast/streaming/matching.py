@@ -52,7 +52,7 @@ def _revise_matches(change: Transaction, batch: DataFrame) -> None:
         return partitions_of(arrived, DEPARTURES)
 
     def improve_slots() -> set[str]:
-        offers = matching.offers_within(batch.where(~is_flight).select(WEATHER.names))
+        offers = matching.offers(batch.where(~is_flight).select(WEATHER.names))
         return change.merge(SLOT_WEATHER, pin(matching.best_offers(offers)), matching.best_offers)
 
     days = set.union(*concurrently(batch.sparkSession, [remember_flights, improve_slots]))
