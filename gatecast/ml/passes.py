@@ -57,7 +57,8 @@ def total_sums(
         n_parts=rows.rdd.getNumPartitions(),
         at_most=max(1, _NUMBERS_COLLECTED_PER_PASS // (len(fits) * any_fit.n_sums)),
     )
-    return {at: sum(parts) for at, parts in partials.toArrow().to_pandas().groupby("fit")["sums"]}
+    parts = partials.toArrow().to_pandas()
+    return {at: sum(parts["sums"][parts["fit"] == at], np.zeros(any_fit.n_sums)) for at in fits}
 
 
 def combine_parts(partials: DataFrame, key: str, n_parts: int, at_most: int = FAN_IN) -> DataFrame:

@@ -73,7 +73,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     """A shuffle join in which a key gets as many tasks as its share of ``facts`` calls for.
 
     Only the rows of ``table`` that hash like a heavy key are copied, so an even input pays for
-    nothing but one pass over its key columns.
+    nothing but one pass over its key columns. The salt is a hash of the whole row, so select the
+    columns that you need first.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _LOAD_BUCKETS)
     fan_outs = _fan_outs(facts, bucket)

@@ -19,8 +19,8 @@ from gatecast.ml.preparation import Preprocessor, TrainingSet, class_sizes, is_c
 from gatecast.ml.trees import Forest, SparkModel
 from gatecast.operators.metrics import Evaluation
 from gatecast.operators.profile import class_balance
-from gatecast.operators.sampling import TRAIN, VALIDATION
-from gatecast.plans.preparation import PREPARED, PREPROCESSOR
+from gatecast.operators.sampling import TEST, TRAIN, VALIDATION
+from gatecast.plans.preparation import PREPARED, PREPROCESSOR, SPLIT_REPORT
 from gatecast.schemas import DEFAULT_SEED, ID, LABEL, MODEL_INPUTS, Table
 from gatecast.session import concurrently
 from gatecast.sources.store import Store
@@ -70,9 +70,13 @@ def train_and_evaluate(
     classifiers = {"logistic": Logistic(), "forest": replace(forest, seed=seed)}
     fits = [partial(classifier.fit, splits.training) for classifier in classifiers.values()]
     models = dict(zip(classifiers, concurrently(output.spark, fits)))
-    rows = prepared.read(PREPARED).where(F.col("split").isin(TRAIN, VALIDATION))
-    balance = class_balance(rows.withColumn("used", is_complete()), ["split", "used"])
-    publish_models(output, models, {**splits.evaluate(models).reports(), "class_balance": balance})
+    in_use = F.col("split") != TEST
+    reports = {
+        **splits.evaluate(models).reports(),
+        "class_balance": class_balance(prepared.read(PREPARED).where(in_use & is_complete()), ["split"]),
+        "rows_left_out": prepared.read(SPLIT_REPORT).where(in_use).select("split", "incomplete_rows"),
+    }
+    publish_models(output, models, reports)
     return output.read(METRICS)
 
 

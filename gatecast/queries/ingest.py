@@ -21,6 +21,7 @@ from gatecast.schemas import (
     WEATHER,
     WEATHER_FEED_FIELDS,
 )
+from gatecast.session import spread
 from gatecast.sources import archives
 from gatecast.sources.files import delivery_id
 from gatecast.sources.store import Store
@@ -100,6 +101,10 @@ def _named_fields_sql(table: str, names: tuple[str, ...]) -> str:
     """
 
 
+def _flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "flight_feed"))
+
+
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a store that has only the two raw tables, and list its four tables."""
     return setup.ensure_tables(store_with(spark, data_dir, FLIGHTS, WEATHER))
@@ -201,7 +206,7 @@ VIOLATIONS_SQL = " UNION ALL ".join(
 
 def feed_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed column, the values that are missing and those that a load would turn into null."""
-    return flight_feed.parse_report(read_table(spark, data_dir, "flight_feed"))
+    return flight_feed.parse_report(_flight_feed(spark, data_dir))
 
 
 PARSE_REPORT_SQL = " UNION ALL ".join(
@@ -218,8 +223,7 @@ PARSE_REPORT_SQL = " UNION ALL ".join(
 
 def publish_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each delivered flight file all or nothing, and give the verdict on each."""
-    feed = read_table(spark, data_dir, "flight_feed")
-    return loading.publish_validated_files(Store.scratch(spark), feed)
+    return loading.publish_validated_files(Store.scratch(spark), _flight_feed(spark, data_dir))
 
 
 _HAS_UNREADABLE_NUMBER_SQL = " OR ".join(
@@ -242,7 +246,7 @@ def load_flights_all_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed into a table laid out by year and month, and read it back."""
     store = Store.scratch(spark)
     delivery = delivery_id(spark, table_path(data_dir, "flight_feed"))
-    loading.load_flights(store, read_table(spark, data_dir, "flight_feed"), delivery)
+    loading.load_flights(store, _flight_feed(spark, data_dir), delivery)
     return store.read(FLIGHTS)
 
 
@@ -254,7 +258,7 @@ LOADED_FLIGHTS_SQL = f"""
 def upsert_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flights after the feed's newest versions are merged in, with each row's fate."""
     store = store_with(spark, data_dir, FLIGHTS)
-    loading.merge_corrections(store, read_table(spark, data_dir, "flight_feed"))
+    loading.merge_corrections(store, _flight_feed(spark, data_dir))
     return loading.flights_with_outcome(store)
 
 

@@ -51,6 +51,11 @@ def flights_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, FLIGHTS.name), read_table(spark, data_dir, WEATHER.name)
 
 
+def _departures_and_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    flights, weather = flights_and_weather(spark, data_dir)
+    return flights.select(*_FLIGHT), weather
+
+
 def assign_flight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored flight with its running number in order of scheduled departure."""
     flights = read_table(spark, data_dir, FLIGHTS.name)
@@ -62,7 +67,7 @@ FLIGHT_IDS_SQL = f"SELECT flight_id, {FLIGHT_SQL}, destination, arr_delay FROM (
 
 def join_same_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with every observation of its airport in the hour of departure."""
-    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), SAME_HOUR)
+    pairs = matching.pair_by_hour(*_departures_and_weather(spark, data_dir), SAME_HOUR)
     return pairs.select(*_FLIGHT, "dep_hour", *OBSERVATION)
 
 
@@ -74,7 +79,7 @@ SAME_HOUR_PAIRS_SQL = f"""
 
 def join_adjacent_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with every observation of its airport an hour before or after departure."""
-    pairs = matching.pair_by_hour(*flights_and_weather(spark, data_dir), ADJACENT_HOURS)
+    pairs = matching.pair_by_hour(*_departures_and_weather(spark, data_dir), ADJACENT_HOURS)
     return pairs.select(*_FLIGHT, "dep_hour", "hour_offset", *OBSERVATION)
 
 
@@ -86,7 +91,7 @@ ADJACENT_HOUR_PAIRS_SQL = f"""
 
 def join_nearest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the one observation that its features take, and the hours between them."""
-    matched = matching.match_nearest_hour(*flights_and_weather(spark, data_dir))
+    matched = matching.match_nearest_hour(*_departures_and_weather(spark, data_dir))
     return matched.select(*_FLIGHT, "dep_hour", "hour_gap", *OBSERVATION)
 
 
@@ -98,7 +103,7 @@ NEAREST_HOUR_MATCHES_SQL = f"""
 
 def first_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict match: each flight with the earliest observation of its own hour, no fallback."""
-    matched = matching.match_nearest_hour(*flights_and_weather(spark, data_dir), SAME_HOUR)
+    matched = matching.match_nearest_hour(*_departures_and_weather(spark, data_dir), SAME_HOUR)
     return matched.select(*_FLIGHT, "dep_hour", *OBSERVATION)
 
 
@@ -110,7 +115,7 @@ SAME_HOUR_MATCHES_SQL = f"""
 
 def anti_join_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that the strict match loses, having no observation in their own hour."""
-    lost = matching.without_observation(*flights_and_weather(spark, data_dir), SAME_HOUR)
+    lost = matching.without_observation(*_departures_and_weather(spark, data_dir), SAME_HOUR)
     return lost.select(*_FLIGHT, "dep_hour")
 
 
@@ -125,7 +130,7 @@ FLIGHTS_WITHOUT_SAME_HOUR_SQL = f"""
 
 def fallback_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights without weather in their own hour, each with the best from an adjacent one."""
-    matched = matching.match_fallbacks(*flights_and_weather(spark, data_dir))
+    matched = matching.match_fallbacks(*_departures_and_weather(spark, data_dir))
     return matched.select(*_FLIGHT, "dep_hour", "n_candidates", *OBSERVATION)
 
 
@@ -157,7 +162,7 @@ EVERY_FALLBACK_SQL = f"""
 
 def weather_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport and day, the flights matched in their hour, by fallback, or dropped."""
-    return matching.match_coverage(*flights_and_weather(spark, data_dir))
+    return matching.match_coverage(*_departures_and_weather(spark, data_dir))
 
 
 MATCH_COVERAGE_SQL = f"""
@@ -173,7 +178,7 @@ MATCH_COVERAGE_SQL = f"""
 
 def match_prior_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with the latest observation of the hour before its scheduled departure."""
-    matched = matching.match_prior(*flights_and_weather(spark, data_dir))
+    matched = matching.match_prior(*_departures_and_weather(spark, data_dir))
     return matched.select(*_FLIGHT, "scheduled_at", *OBSERVATION)
 
 
@@ -193,7 +198,7 @@ PRIOR_WEATHER_SQL = f"""
 def match_weather_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with its weather after the observations are moved to the airport's clock."""
     stations = read_table(spark, data_dir, "stations")
-    matched = matching.match_local_time(*flights_and_weather(spark, data_dir), stations)
+    matched = matching.match_local_time(*_departures_and_weather(spark, data_dir), stations)
     return matched.select(*_FLIGHT, "dep_hour", "observed_at", "observed_local", *READINGS)
 
 
@@ -210,7 +215,7 @@ LOCAL_TIME_MATCHES_SQL = f"""
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's runs of hours without an observation, with the flights scheduled in them."""
-    return observation_gaps(*flights_and_weather(spark, data_dir))
+    return observation_gaps(*_departures_and_weather(spark, data_dir))
 
 
 WEATHER_GAPS_SQL = f"""
