@@ -29,15 +29,16 @@ def write_predictions(store: Store, model_folder: str, features: DataFrame) -> D
     """Append the scores of a saved model to the prediction log, and return the appended rows."""
     model = load_model(store.spark, model_folder)
     with store.transaction() as change:
-        return append_scores(change, features, model)
+        append_scores(change, features, model)
+    return change.last_written(PREDICTIONS)
 
 
-def append_scores(change: Transaction, features: DataFrame, model: Model) -> DataFrame:
+def append_scores(change: Transaction, features: DataFrame, model: Model) -> None:
     """Log the scores with the time of writing, and list the flights that lack a feature."""
     nulls = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in MODEL_INPUTS])
     unscored = features.where(~is_complete()).withColumn("null_columns", nulls)
     scores = model.score(features.select(ID, *MODEL_INPUTS))
-    return change.append_each((PREDICTIONS, scores), (UNSCORED, unscored))[0]
+    change.append_each((PREDICTIONS, scores), (UNSCORED, unscored))
 
 
 def merge_current_scores(store: Store, log_rows: DataFrame, piece: str) -> None:

@@ -21,12 +21,13 @@ from gatecast.operators.metrics import Evaluation
 from gatecast.operators.profile import class_balance
 from gatecast.operators.sampling import TEST, TRAIN, VALIDATION
 from gatecast.plans.preparation import PREPARED, PREPROCESSOR, SPLIT_REPORT
-from gatecast.schemas import DEFAULT_SEED, ID, LABEL, MODEL_INPUTS, Table
+from gatecast.schemas import DEFAULT_SEED, ID, LABEL, MODEL_INPUTS
 from gatecast.session import concurrently
 from gatecast.sources.store import Store
 
 METRICS = "metrics"
 ORIGIN_MODELS = "origin_models"
+EXPLANATIONS = "explanations"
 EXPLANATION_COMPARISON = "explanation_comparison"
 
 
@@ -134,8 +135,8 @@ def explain_forest(
     forest: SparkModel, training: TrainingSet, features: DataFrame, output: Store
 ) -> DataFrame:
     """Publish the explanation of every flight's score, and return how the three views compare."""
-    explanations = explain_scores(forest, training, features)
     with output.transaction() as change:
-        written = change.replace(Table.of("explanations", explanations), explanations)
-        change.replace_reports({EXPLANATION_COMPARISON: compare_explanations(written, forest)})
+        change.replace_reports({EXPLANATIONS: explain_scores(forest, training, features)})
+        comparison = compare_explanations(change.read(EXPLANATIONS), forest)
+        change.replace_reports({EXPLANATION_COMPARISON: comparison})
     return output.read(EXPLANATION_COMPARISON)

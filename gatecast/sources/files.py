@@ -47,7 +47,8 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
             self._fs.delete(draft, False)
-            raise FileExistsError(self / name)
+            error = FileExistsError if self.exists(name) else OSError
+            raise error(f"Cannot create {self / name}")
 
 
 def delivery_id(spark: SparkSession, path: str) -> str:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.operators import flight_feed, rates
 from gatecast.plans.loading import SET_ASIDE
 from gatecast.schemas import FLIGHTS, Table
-from gatecast.session import pin
+from gatecast.session import pin, spread
 from gatecast.sources.store import Store, Transaction, clustered, partitions_of
 from gatecast.streaming.sink import start_into
 
@@ -33,15 +32,8 @@ def load_deliveries(store: Store, feed: DataFrame, every: str | None = None) ->
 
     def append_unseen(change: Transaction, batch: DataFrame) -> None:
         vetted = flight_feed.vet(batch, flight_feed.overlong_text())
-        arrived = pin(flight_feed.type_flights(vetted.sound))
-        stored = change.read(FLIGHTS, partitions_of(arrived, FLIGHTS))
-        unseen = (
-            arrived.withColumn("stored", F.lit(False))
-            .union(stored.withColumn("stored", F.lit(True)))
-            .groupBy(FLIGHTS.names)
-            .agg(F.max("stored").alias("stored"))
-            .where(~F.col("stored"))
-        )
+        arrived = pin(flight_feed.type_flights(spread(vetted.sound)))
+        unseen = flight_feed.unseen_flights(arrived, change.read(FLIGHTS, partitions_of(arrived, FLIGHTS)))
         change.append_each((FLIGHTS, clustered(unseen, FLIGHTS)), (SET_ASIDE, vetted.set_aside))
 
     return start_into(store, "load_deliveries", feed, append_unseen, every)
@@ -56,7 +48,7 @@ def track_diversion_rates(
     def upsert(change: Transaction, batch: DataFrame) -> None:
         changed = pin(batch)
         unchanged = change.read(DIVERSION_RATES).join(changed, key, "left_anti")
-        change.replace(DIVERSION_RATES, clustered(unchanged.unionByName(changed), DIVERSION_RATES))
+        change.replace(DIVERSION_RATES, unchanged.unionByName(changed).hint("rebalance"))
 
     running = rates.diversion_rates(rates.by_origin_and_carrier(flights), *key)
     return start_into(store, DIVERSION_RATES.name, running, upsert, every, output_mode="update")

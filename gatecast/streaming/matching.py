@@ -16,7 +16,7 @@ from gatecast.operators import matching
 from gatecast.operators.joins import Lookup
 from gatecast.schemas import FLIGHT_KEY, FLIGHTS, LABEL, READINGS, WEATHER, Table
 from gatecast.session import concurrently, pin
-from gatecast.sources.store import Store, Transaction, clustered, partitions_of
+from gatecast.sources.store import Store, Transaction, clustered
 from gatecast.streaming.sink import start_into
 
 _FLIGHT = FLIGHTS.types_of(*FLIGHT_KEY, "scheduled_dep_time")
@@ -48,8 +48,7 @@ def _revise_matches(change: Transaction, batch: DataFrame) -> None:
     is_flight = F.col(LABEL).isNotNull()
 
     def remember_flights() -> set[str]:
-        arrived = change.append(DEPARTURES, clustered(batch.where(is_flight), DEPARTURES))
-        return partitions_of(arrived, DEPARTURES)
+        return change.append(DEPARTURES, clustered(batch.where(is_flight), DEPARTURES))
 
     def improve_slots() -> set[str]:
         offers = matching.offers(batch.where(~is_flight).select(WEATHER.names))
@@ -59,4 +58,6 @@ def _revise_matches(change: Transaction, batch: DataFrame) -> None:
     if days:
         slots = Lookup.of_stored(change.read(SLOT_WEATHER, days))
         departures = matching.with_slot(change.read(DEPARTURES, days))
-        change.replace(MATCHES, slots.attach(departures, matching.SLOT, "inner"), days)
+        matches = slots.attach(departures, matching.SLOT, "inner")
+        # A broadcast join leaves the flights as they are stored, by day.
+        change.replace(MATCHES, matches if slots.fits_broadcast else clustered(matches, MATCHES), days)
