@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.general import any_of
+from gatecast.functions.general import any_of, constant_array
 from gatecast.operators.frames import long_form
 from gatecast.operators.ordering import running_totals
 from gatecast.schemas import LABEL
@@ -141,15 +141,18 @@ def correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame
     and not from a variance, which need not come out as zero.
     """
     pairs = list(pairs)
-    cells = [
-        F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")).alias(str(at))
-        for at, (a, b) in enumerate(pairs)
-    ]
+    columns = sorted({name for pair in pairs for name in pair})
+
+    def side(which: int) -> Column:
+        positions = constant_array([columns.index(pair[which]) for pair in pairs], "int")
+        return F.col("values")[positions[F.col("pair")]]
+
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     figures = (
-        rows.unpivot([], cells, "pair", "cell")
-        .select(F.col("pair").cast("int").alias("pair"), "cell.*")
+        rows.select(F.array(*columns).cast("array<double>").alias("values"))
+        .withColumn("pair", F.explode(constant_array(range(len(pairs)), "int")))
+        .select("pair", side(0).alias("x"), side(1).alias("y"))
         .dropna()
         .groupBy("pair")
         .agg(F.count("*").alias("n_pairs"), F.when(varies, r).alias("r"))
