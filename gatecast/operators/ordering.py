@@ -63,7 +63,8 @@ def running_totals(
     # Only the first and last group of a range can reach into another: two rows per range at most.
     carried = F.broadcast(_amounts_in_other_ranges(ranged, groups, amounts)).alias("carried")
     same_piece = [F.col(f"within.{key}").eqNullSafe(F.col(f"carried.{key}")) for key in ("_range", *groups)]
-    return within.alias("within").join(carried, same_piece, "left").select(
+    joined = within.alias("within").join(carried, same_piece, "left")
+    return joined.select(
         *[f"within.{name}" for name in rows.columns],
         *[(F.col(f"within.{name}") + F.zeroifnull(f"carried.{name}")).alias(name) for name in sums],
     )

@@ -23,9 +23,8 @@ from gatecast.schemas import (
 )
 from gatecast.session import spread
 from gatecast.sources import archives
-from gatecast.sources.files import delivery_id
 from gatecast.sources.store import Store
-from gatecast.sources.tables import read_table, store_with, table_path
+from gatecast.sources.tables import read_table, store_with
 
 _MISSING = "('', 'NaN', 'nan', 'NA', 'N/A', 'NULL', 'null')"
 _FLIGHT_COLUMNS = ", ".join(FLIGHTS.names)
@@ -245,8 +244,7 @@ FILE_VERDICTS_SQL = f"""
 def load_flights_all_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed into a table laid out by year and month, and read it back."""
     store = Store.scratch(spark)
-    delivery = delivery_id(spark, table_path(data_dir, "flight_feed"))
-    loading.load_flights(store, _flight_feed(spark, data_dir), delivery)
+    loading.load_flights(store, _flight_feed(spark, data_dir))
     return store.read(FLIGHTS)
 
 

@@ -18,6 +18,7 @@ from gatecast.operators.flight_feed import type_flights
 from gatecast.operators.joins import look_up
 from gatecast.schemas import FLIGHT_FEED, FLIGHT_FEED_FIELDS
 from gatecast.session import pin
+from gatecast.sources.files import file_identity
 
 LINE_KEY = ("file_name", "line_no")
 REPORT_FIELDS = ("station", "date", "wnd", "vis", "tmp", "rem")
@@ -28,13 +29,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A task numbers the lines of its block of a file; the blocks' sizes then give the offsets.
     """
+    file_name, delivered_at = file_identity()
     lines = pin(
         spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+            delivered_at,
         )
     )
     blocks = lines.groupBy("file_name", "block").agg(

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.operators.frames import column_positions
+from gatecast.schemas import DELIVERY_COLUMNS, Table
 from gatecast.session import small_table
+from gatecast.sources.files import FILE_KEY, file_identity, path_of_file
 
 # Quotes are doubled and outer spaces belong to the value, as RFC 4180 has it.
 _DIALECT = {
@@ -26,7 +26,6 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so exports are kept short.
 _ROWS_PER_FILE = 1_000_000
-_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -44,16 +43,21 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFr
 
 
 def read_delivery(
-    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    names: Sequence[str],
+    multiline: bool = False,
+    with_source: bool = False,
 ) -> DataFrame:
-    """The named columns of the CSV files at ``path``, as text.
+    """The named columns of the CSV files at ``path``, as text, and ``with_source`` their ``FILE_KEY``.
 
     Spark binds CSV columns by position, so the files are grouped by header and each layout gets a
     scan of its own. Order, case and further columns do not matter; a file that lacks a name is
     refused before any row is parsed. Set ``multiline`` if quoted fields may hold line breaks, at
     the price that a file can no longer be split among tasks.
     """
-    layouts = _files_by_header(spark, path)
+    source = dict(zip(FILE_KEY, file_identity())) if with_source else {}
+    layouts = _files_by_header(spark, path) if path else {}
     scans = []
     for header, files in layouts.items():
         fields = next(csv.reader([header]))
@@ -61,15 +65,16 @@ def read_delivery(
         scan = (
             spark.read.options(**_DIALECT, multiLine=multiline)
             .schema(", ".join(f"field_{at} string" for at in range(len(fields))))
-            .csv(path if len(layouts) == 1 else [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files])
+            .csv(path if len(layouts) == 1 else files)
         )
-        scans.append(scan.select([f"field_{at}" for at in positions]).toDF(*names))
+        scans.append(scan.select(*[f"field_{at}" for at in positions], *source.values()))
     if not scans:
-        return small_table(spark, [], ", ".join(f"`{name}` string" for name in names))
-    return reduce(DataFrame.union, scans)
+        columns = {**dict.fromkeys(names, "string"), **{name: DELIVERY_COLUMNS[name] for name in source}}
+        return small_table(spark, [], Table("nothing", columns).schema)
+    return reduce(DataFrame.union, scans).toDF(*names, *source)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """File names by first line: one entry per file, like the listing that Spark plans from."""
     first_lines = (
         spark.read.text(path)
@@ -79,5 +84,5 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     )
     layouts = defaultdict(list)
     for file, header in first_lines.collect():
-        layouts[header].append(unquote(file))
+        layouts[header].append(path_of_file(file))
     return layouts

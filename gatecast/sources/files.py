@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file that is written again under the same name is another delivery.
+FILE_KEY = ("source_file", "delivered_at")
+
+_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
+
 
 class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to it."""
@@ -51,8 +58,24 @@ class Folder:
             raise error(f"Cannot create {self / name}")
 
 
+def file_identity() -> list[Column]:
+    """For rows of a file scan, the columns of ``FILE_KEY``: the file's URI and its time in UTC."""
+    age = F.unix_millis("_metadata.file_modification_time") * F.expr("INTERVAL 1 MILLISECOND")
+    identity = [F.col("_metadata.file_path"), F.expr("TIMESTAMP_NTZ '1970-01-01'") + age]
+    return [column.alias(name) for column, name in zip(identity, FILE_KEY)]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_KEY`` of each file that a file name, folder or glob stands for. None is opened."""
+    return spark.read.format("binaryFile").load(path).select(file_identity())
+
+
 def delivery_id(spark: SparkSession, path: str) -> str:
-    """Identify the files at ``path`` by their names, sizes and times, without reading them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+    """A digest that changes when a file at ``path`` is added, removed or rewritten."""
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*FILE_KEY))))
+    return list_files(spark, path).agg(digest).first()[0]
+
+
+def path_of_file(uri: str) -> str:
+    """What a reader must be given to open exactly the file with this URI."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
