@@ -203,8 +203,7 @@ def _train_per_origin(store: Store, given: Arguments) -> DataFrame:
 def _explain(store: Store, given: Arguments) -> DataFrame:
     """Explain the trained forest's score of every flight."""
     forest = load_model(store.spark, store.location("forest"))
-    background = training.Splits.load(store).training
-    return training.explain_forest(forest, background, _features(store, given), store)
+    return training.explain_forest(forest, _features(store, given), store)
 
 
 @_command("score", "model", "features")
@@ -261,6 +260,12 @@ def _tables(store: Store, given: Arguments) -> None:
     print(*sorted(store.snapshot().tables), sep="\n")
 
 
+@_command("compact", "table")
+def _compact(store: Store, given: Arguments) -> None:
+    """Merge the small files of a table that is appended to often."""
+    setup.compact(store, given.table)
+
+
 @_command("unused-folders")
 def _unused_folders(store: Store, given: Arguments) -> None:
     """List the folders that no table uses any more."""

@@ -1,7 +1,7 @@
 """Shapley values and local surrogate weights of a forest, in closed form.
 
 Both ask what the forest would say if some of a flight's inputs were kept and the others drawn at
-random from the training rows. A leaf is a box, with one condition per input, so it is then reached
+random from all the flights. A leaf is a box, with one condition per input, so it is then reached
 with a probability that is a product over the inputs. If each input is kept with chance ``t``, the
 effect of keeping input ``j`` follows from that product. Its mean over all ``t`` is the Shapley value
 (Owen, 1972). At one particular ``t`` it is the weight that a linear model gets when fitted to all
@@ -34,7 +34,7 @@ class Leaves:
     """All leaves of a forest, over inputs that are cut into bins.
 
     ``values`` is what each leaf adds to the score. ``admits[j][leaf, bin]`` says whether a bin of
-    input ``j`` meets the leaf's condition, and ``chances[leaf, j]`` how often a training row does.
+    input ``j`` meets the leaf's condition, and ``chances[leaf, j]`` how often a flight does.
     """
 
     values: np.ndarray

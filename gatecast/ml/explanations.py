@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.general import constant_array
 from gatecast.ml.attribution import Leaves
-from gatecast.ml.preparation import INDEXES, Z_SCORES, TrainingSet, complete_rows
+from gatecast.ml.preparation import INDEXES, Z_SCORES, complete_rows
 from gatecast.ml.trees import SparkModel
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, MODEL_INPUTS, NUMERIC_FEATURES
 from gatecast.session import scratch_folder, spread
@@ -23,11 +23,12 @@ INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 _Nodes = dict[tuple[int, int], Row]
 
 
-def explain_scores(forest: SparkModel, training: TrainingSet, features: DataFrame) -> DataFrame:
+def explain_scores(forest: SparkModel, features: DataFrame) -> DataFrame:
     """Per complete flight and input, its ``shapley_value`` and its ``surrogate_weight``.
 
-    The indicators of a category count as one input. Every row also has the flight's ``prediction``
-    and the ``base_value`` from which its Shapley values lead there.
+    A flight is explained against all of ``features``, and the indicators of a category count as one
+    input. Every row also has the flight's ``prediction``, and the ``base_value`` from which its
+    Shapley values lead there.
     """
     nodes = _nodes(forest)
     thresholds = [
@@ -36,7 +37,8 @@ def explain_scores(forest: SparkModel, training: TrainingSet, features: DataFram
     ]
     bins = F.array(*map(_bin, map(F.col, Z_SCORES), thresholds), *INDEXES).alias("bins")
     n_bins = [1 + n for n in (*map(len, thresholds), *forest.preprocessor.levels)]
-    shares = _bin_shares(training.rows.select(bins), n_bins)
+    encoded = forest.preprocessor.encode(spread(complete_rows(features).select(ID, *MODEL_INPUTS)))
+    shares = _bin_shares(encoded.select(bins), n_bins)
     leaves = _leaves(nodes, thresholds, _input_of_feature(forest), shares)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,8 +46,7 @@ def explain_scores(forest: SparkModel, training: TrainingSet, features: DataFram
             shapley, surrogate = leaves.explain(np.stack(batch.pop("bins")))
             yield batch.assign(shapley_value=list(shapley), surrogate_weight=list(surrogate))
 
-    rows = spread(complete_rows(features).select(ID, *MODEL_INPUTS))
-    scored = forest.with_probability(forest.preprocessor.encode(rows))
+    scored = forest.with_probability(encoded)
     explained = scored.select(ID, "prediction", bins).mapInPandas(
         explain,
         f"{ID} bigint, prediction double, shapley_value array<double>, surrogate_weight array<double>",

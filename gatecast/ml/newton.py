@@ -2,7 +2,7 @@
 
 The loss, its gradient and its Hessian are sums over rows. Tasks compute them for their blocks with
 :meth:`Fit.sums`, Spark adds them up, and :meth:`Fit.advance` takes one step. About five such passes
-reach the optimum, where a gradient method needs hundreds on collinear indicators.
+reach the optimum, or some fifteen if a category value occurs in one class only.
 
 Coefficients here are the intercept, the slopes of the z-scores, and one term per category value for
 its plain 0/1 indicator. Standardising the indicators only changes how each term is penalised, so a
@@ -99,9 +99,9 @@ class Fit:
         return 1 + (1 + self._spans()[0].start) * len(self.trial) + pairs
 
     def margins(self, block: Block) -> np.ndarray:
-        """The log odds of each row."""
-        terms = (self.trial[span][index] for span, index in zip(self._spans(), block.indexes))
-        return sum(terms, self.trial[: len(block.dense)] @ block.dense)
+        """The log odds of each row. Adding term by term makes equal rows tie exactly."""
+        numbers = sum(slope * values for slope, values in zip(self.trial, block.dense))
+        return numbers + sum(self.trial[span][index] for span, index in zip(self._spans(), block.indexes))
 
     def sums(self, block: Block) -> np.ndarray:
         """A block's loss, gradient and the Hessian's cells that can differ from zero, end to end."""

@@ -17,7 +17,7 @@ from gatecast.ml.preparation import ENCODED
 from gatecast.schemas import LABEL
 
 FAN_IN = 32
-_NUMBERS_COLLECTED_PER_PASS = 16_000_000
+_NUMBERS_COLLECTED_PER_PASS = 2_000_000
 
 
 def converge(fits: Sequence[newton.Fit], rows: DataFrame, folds: int = 0) -> list[newton.Fit]:

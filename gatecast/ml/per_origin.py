@@ -112,12 +112,11 @@ def _designs(rows: DataFrame) -> DataFrame:
     def indicator_names(name: str) -> Column:
         return F.transform(common_first(name)["value"], lambda value: F.concat(F.lit(f"{name}_"), value))
 
+    feature_names = F.concat(F.lit(list(NUMERIC_FEATURES)), *map(indicator_names, CATEGORICAL_FEATURES))
     vocabularies = counts.groupBy(_KEY).agg(
         *[common_first(name)["value"].alias(to) for name, to in zip(CATEGORICAL_FEATURES, _VALUES)],
         F.concat(*[common_first(name)["n"] for name in CATEGORICAL_FEATURES]).alias("counts"),
-        F.concat(F.lit(list(NUMERIC_FEATURES)), *map(indicator_names, CATEGORICAL_FEATURES)).alias(
-            "feature_names"
-        ),
+        feature_names.alias("feature_names"),
     )
     scales = rows.groupBy(_KEY).agg(
         F.count("*").alias("n_rows"),

@@ -22,7 +22,7 @@ from gatecast.operators.profile import class_balance
 from gatecast.operators.sampling import TEST, TRAIN, VALIDATION
 from gatecast.plans.preparation import PREPARED, PREPROCESSOR, SPLIT_REPORT
 from gatecast.schemas import DEFAULT_SEED, ID, LABEL, MODEL_INPUTS
-from gatecast.session import concurrently
+from gatecast.session import concurrently, spread
 from gatecast.sources.store import Store
 
 METRICS = "metrics"
@@ -52,7 +52,7 @@ class Splits:
         """Score each split with each model, and evaluate them all together."""
         encoded = self.training.rows.withColumn("split", F.lit(TRAIN))
         if self.validation is not None:
-            validation = self.training.preprocessor.encode(self.validation.where(is_complete()))
+            validation = self.training.preprocessor.encode(spread(self.validation.where(is_complete())))
             encoded = encoded.union(
                 validation.withColumn("split", F.lit(VALIDATION)).select(encoded.columns)
             )
@@ -131,12 +131,10 @@ def train_per_origin(features: DataFrame, output: Store) -> DataFrame:
     return output.read(ORIGIN_MODELS)
 
 
-def explain_forest(
-    forest: SparkModel, training: TrainingSet, features: DataFrame, output: Store
-) -> DataFrame:
+def explain_forest(forest: SparkModel, features: DataFrame, output: Store) -> DataFrame:
     """Publish the explanation of every flight's score, and return how the three views compare."""
     with output.transaction() as change:
-        change.replace_reports({EXPLANATIONS: explain_scores(forest, training, features)})
+        change.replace_reports({EXPLANATIONS: explain_scores(forest, features)})
         comparison = compare_explanations(change.read(EXPLANATIONS), forest)
         change.replace_reports({EXPLANATION_COMPARISON: comparison})
     return output.read(EXPLANATION_COMPARISON)

@@ -25,7 +25,9 @@ SESSION_SETTINGS = {
     "spark.kryoserializer.buffer.max": "512m",
     # The JVM leaves longer methods uncompiled, so Spark had better split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Iterative fits and streams repeat their plans, and need more classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -72,9 +74,7 @@ def pin(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among all cores before costly work per row. A large one stays as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gatecast.operators.frames import column_positions
 from gatecast.schemas import DELIVERY_COLUMNS, Table
@@ -64,16 +65,23 @@ def read_delivery(
         positions = column_positions(fields, names, source=files[0])
         scan = (
             spark.read.options(**_DIALECT, multiLine=multiline)
-            .schema(", ".join(f"field_{at} string" for at in range(len(fields))))
+            .schema(_text_schema(fields))
             .csv(path if len(layouts) == 1 else files)
         )
-        scans.append(scan.select(*[f"field_{at}" for at in positions], *source.values()))
+        scans.append(scan.select(*[scan[at] for at in positions], *source.values()))
     if not scans:
         columns = {**dict.fromkeys(names, "string"), **{name: DELIVERY_COLUMNS[name] for name in source}}
         return small_table(spark, [], Table("nothing", columns).schema)
     return reduce(DataFrame.union, scans).toDF(*names, *source)
 
 
+def _text_schema(fields: Sequence[str]) -> StructType:
+    """A header's columns as text. Unnamed and repeated ones go by their position."""
+    lowered = [field.lower() for field in fields]
+    names = [name if name and lowered.index(name) == at else f"_c{at}" for at, name in enumerate(lowered)]
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """File names by first line: one entry per file, like the listing that Spark plans from."""
     first_lines = (

@@ -18,8 +18,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # Many short queries spend their time compiling, so compile once and keep little history.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests run many short queries: share compiled code, and keep little history.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",

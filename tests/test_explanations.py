@@ -9,6 +9,7 @@ from gatecast.ml.attribution import KERNEL_WIDTH, Leaves
 from gatecast.ml.preparation import TrainingSet, complete_rows
 from gatecast.ml.trees import Forest
 from gatecast.plans.training import explain_forest
+from gatecast.queries.preparation import is_training
 
 
 def test_closed_forms_equal_their_definitions():
@@ -42,9 +43,8 @@ def test_closed_forms_equal_their_definitions():
 
 
 def test_every_flights_shapley_values_add_up_to_the_forests_own_score(history, store):
-    training = TrainingSet.of(history)
-    forest = Forest(n_trees=10, max_depth=6).fit(training)
-    comparison = explain_forest(forest, training, history, store).toPandas().set_index("feature")
+    forest = Forest(n_trees=10, max_depth=6).fit(TrainingSet.of(history.where(is_training())))
+    comparison = explain_forest(forest, history, store).toPandas().set_index("feature")
     flights = store.read("explanations").toPandas().groupby("flight_id")
     assert flights.ngroups == complete_rows(history).count()
     np.testing.assert_allclose(
