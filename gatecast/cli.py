@@ -35,6 +35,8 @@ from gatecast.streaming import weather as weather_streams
 from gatecast.streaming.matching import match_flights_to_weather
 from gatecast.streaming.scoring import score_flights
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 # A command works on a store, and may return a small table to be shown.
 Command = Callable[[Store, Arguments], DataFrame | None]
@@ -104,12 +106,15 @@ def _setup(store: Store, given: Arguments) -> DataFrame:
 def _clean_weather(store: Store, given: Arguments) -> None:
     """Decode station reports into a cleaned weather file, and print its folder."""
     print(weather.clean_weather(given.reports, store, given.month, given.station))
+    if undated := store.read(weather.UNDATED_REPORTS).count():
+        log.warning("%d reports have no readable date; see %s", undated, weather.UNDATED_REPORTS.name)
 
 
 @_command("load", "flights", "weather", "origin", "multiline")
-def _load(store: Store, given: Arguments) -> None:
-    """Load flight files and a cleaned weather file, both or neither."""
+def _load(store: Store, given: Arguments) -> DataFrame:
+    """Load flight files and cleaned weather, both or neither, and show why rows were set aside."""
     loading.load_raw_tables(store, given.flights, given.weather, given.origin, given.multiline)
+    return store.read(loading.SET_ASIDE).groupBy("reason").count()
 
 
 @_command("publish-files", "flights")

@@ -55,6 +55,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
 
 
+def empty_text_to_null(rows: DataFrame) -> DataFrame:
+    """For CSV that goes to other tools, few of which can tell the two apart."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+
+
 def from_origin(flights: DataFrame, origin: str | None) -> DataFrame:
     """The flights that leave one airport, or all of them for ``None``."""
     return flights if origin is None else flights.where(F.col("origin") == origin)

@@ -25,6 +25,9 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# With a null marker that no text holds, a bare empty field reads as null and a quoted one as empty.
+_READING = {**_DIALECT, "nullValue": "\0null\0"}
+
 # A file whose fields may hold line breaks is read by one task, so exports are kept short.
 _ROWS_PER_FILE = 1_000_000
 
@@ -35,11 +38,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFrame:
-    """Read what :func:`write_csv` wrote, failing on any header or value that does not fit.
-
-    CSV cannot tell empty text from null, so both come back as null.
-    """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    """Read what :func:`write_csv` wrote, failing on any header or value that does not fit."""
+    reader = spark.read.options(**_READING, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.option("lineSep", "\n").schema(schema).csv(paths)
 
 
@@ -64,7 +64,7 @@ def read_delivery(
         fields = next(csv.reader([header]))
         positions = column_positions(fields, names, source=files[0])
         scan = (
-            spark.read.options(**_DIALECT, multiLine=multiline)
+            spark.read.options(**_READING, multiLine=multiline)
             .schema(_text_schema(fields))
             .csv(path if len(layouts) == 1 else files)
         )

@@ -37,11 +37,16 @@ def test_empty_text_is_exported_as_null(spark, store):
 def test_delivered_files_are_read_by_name_whatever_their_layout(spark, tmp_path):
     write_csv_file(tmp_path / "one file.csv", ["A", "B", ""], [{"a": "1,2", "b": " x"}])
     write_csv_file(tmp_path / "two[1].csv", ["extra", "b", "a"], [{"extra": "p\nq", "a": "3", "b": 'y"'}])
-    (tmp_path / "marked.csv").write_text("﻿a,b\n4\n5,z,surplus\n", encoding="utf-8")
+    (tmp_path / "marked.csv").write_text("\ufeffa,b\n4\n5,z,surplus\n", encoding="utf-8")
     delivered = read_delivery(spark, str(tmp_path), ["a", "b"], multiline=True)
     assert_rows(delivered, [("1,2", " x"), ("3", 'y"'), ("4", None), ("5", "z")])
 
 
+def test_a_quoted_empty_field_is_text_and_a_bare_one_is_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n"",\n')
+    assert_rows(read_delivery(spark, str(tmp_path), ["a", "b"]), [("", None)])
+
+
 def test_a_delivered_file_without_a_column_is_refused_by_name(spark, tmp_path):
     write_csv_file(tmp_path / "short.csv", ["a"], [{"a": "1"}])
     with pytest.raises(MissingColumnsError, match="short.csv lacks required columns: b, c"):
