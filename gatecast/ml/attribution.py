@@ -24,7 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The kernel's width, per square root of the number of inputs.
 KERNEL_WIDTH = 0.75
+# Few enough for the working arrays to stay in the processor's cache.
 _LEAVES_AT_ONCE = 16
+_ROWS_AT_ONCE = 2048
 # Stands in for zero, so that a product can be divided by any of its factors.
 _LEAST_CHANCE = 1e-30
 
@@ -54,11 +56,14 @@ class Leaves:
         for start in range(0, len(self.values), _LEAVES_AT_ONCE):
             some = slice(start, start + _LEAVES_AT_ONCE)
             patterns = sum(
-                (admits[some].astype(np.uint16) << j).take(column, axis=1)
+                np.ascontiguousarray(admits[some].T.astype(np.uint16) << j).take(column, axis=0)
                 for j, (admits, column) in enumerate(zip(self.admits, columns))
             )
-            for effects, pattern in zip(self._effects_by_pattern(some), patterns):
-                totals += effects.take(pattern, axis=0)
+            effects_by_leaf = self._effects_by_pattern(some)
+            for first in range(0, len(bins), _ROWS_AT_ONCE):
+                rows = slice(first, first + _ROWS_AT_ONCE)
+                for effects, pattern in zip(effects_by_leaf, patterns[rows].T):
+                    totals[rows] += effects.take(pattern, axis=0)
         return totals[:, :n_inputs], totals[:, n_inputs:]
 
     def _effects_by_pattern(self, some: slice) -> np.ndarray:

@@ -5,7 +5,7 @@ Every profile covers all its columns in one pass and returns a long-form table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -95,6 +95,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def value_conversions(rows: DataFrame, column: str, **conversions: Callable[[Column], Column]) -> DataFrame:
+    """Each value of a column, null included, with its rows and what the named conversions make of it."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("n_rows"))
+    return counts.withColumns({name: convert(F.col(column)) for name, convert in conversions.items()})
+
+
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different non-null values in each column."""
     counts = rows.agg(*[F.count_distinct(name).alias(name) for name in columns])

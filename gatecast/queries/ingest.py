@@ -30,7 +30,7 @@ _MISSING = "('', 'NaN', 'nan', 'NA', 'N/A', 'NULL', 'null')"
 _FLIGHT_COLUMNS = ", ".join(FLIGHTS.names)
 
 
-def _typed_sql(name: str) -> str:
+def typed_sql(name: str) -> str:
     """How a feed field reads as the flight column ``name``."""
     text = FEED_NAME[name]
     number = (
@@ -46,7 +46,7 @@ def _typed_sql(name: str) -> str:
     }[FLIGHTS.types[name]]
 
 
-TYPED_FLIGHT_COLUMNS_SQL = ", ".join(f"{_typed_sql(name)} AS {name}" for name in FLIGHTS.names)
+TYPED_FLIGHT_COLUMNS_SQL = ", ".join(f"{typed_sql(name)} AS {name}" for name in FLIGHTS.names)
 
 FEED_TEXT_FITS_SQL = """
     coalesce(length(op_unique_carrier), 0) <= 10 AND coalesce(length(origin), 0) <= 5
@@ -54,7 +54,7 @@ FEED_TEXT_FITS_SQL = """
 """
 
 
-def _packed_sql(field: str, part: int) -> str:
+def packed_sql(field: str, part: int) -> str:
     text = f"string_split({field}, ',')[{part}]"
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]{{1,9}} *') THEN trim({text})::DOUBLE END"
 
@@ -63,8 +63,8 @@ _UNPACKED_REPORTS_SQL = f"""
     SELECT * FROM (
         SELECT station,
             CASE WHEN length(date) = 19 THEN try_strptime(date, '%Y-%m-%dT%H:%M:%S') END AS date,
-            {_packed_sql("tmp", 1)} AS tmp, {_packed_sql("wnd", 4)} AS wnd,
-            {_packed_sql("vis", 1)} AS vis
+            {packed_sql("tmp", 1)} AS tmp, {packed_sql("wnd", 4)} AS wnd,
+            {packed_sql("vis", 1)} AS vis
         FROM weather_feed
     ) WHERE date IS NOT NULL
 """
@@ -212,8 +212,8 @@ PARSE_REPORT_SQL = " UNION ALL ".join(
     f"""
     SELECT '{field}' AS column_name,
         count(*) FILTER ({field} IS NULL OR {field} IN {_MISSING}) AS n_missing,
-        count(*) FILTER ({field} NOT IN {_MISSING} AND {_typed_sql(name)} IS NULL) AS n_unreadable,
-        count({_typed_sql(name)}) AS n_valid
+        count(*) FILTER ({field} NOT IN {_MISSING} AND {typed_sql(name)} IS NULL) AS n_unreadable,
+        count({typed_sql(name)}) AS n_valid
     FROM flight_feed
     """
     for name, field in FEED_NAME.items()
@@ -226,7 +226,7 @@ def publish_validated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _HAS_UNREADABLE_NUMBER_SQL = " OR ".join(
-    f"({FEED_NAME[name]} NOT IN {_MISSING} AND {_typed_sql(name)} IS NULL)"
+    f"({FEED_NAME[name]} NOT IN {_MISSING} AND {typed_sql(name)} IS NULL)"
     for name, kind in FLIGHTS.types.items()
     if kind in ("int", "double", "boolean")
 )

@@ -10,7 +10,17 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from gatecast.queries import evaluation, features, ingest, matching, operations, preparation, profile, streams
+from gatecast.queries import (
+    audits,
+    evaluation,
+    features,
+    ingest,
+    matching,
+    operations,
+    preparation,
+    profile,
+    streams,
+)
 from tests.comparing import assert_matches_sql
 
 SQL_OF = {
@@ -63,6 +73,13 @@ SQL_OF = {
     profile.iqr_outliers: profile.OUTLYING_VALUES_SQL,
     profile.histogram: profile.HISTOGRAMS_SQL,
     profile.boxplot_stats: profile.BOX_PLOTS_SQL,
+    audits.decode_temperature: audits.TEMPERATURE_DECODINGS_SQL,
+    audits.decode_wind_speed: audits.WIND_DECODINGS_SQL,
+    audits.decode_visibility: audits.VISIBILITY_DECODINGS_SQL,
+    audits.parse_flight_date: audits.DATE_SPELLINGS_SQL,
+    audits.hhmm_to_hour: audits.DEPARTURE_CLOCKS_SQL,
+    audits.station_key: audits.ORIGIN_STATIONS_SQL,
+    audits.filter_any_null: audits.ROWS_WITHOUT_DELAY_SQL,
     preparation.cap_and_scale: preparation.SCALED_NUMBERS_SQL,
     preparation.group_rare_destinations: preparation.DESTINATION_GROUPS_SQL,
     preparation.one_hot_encode: preparation.INDICATORS_SQL,
