@@ -2,7 +2,7 @@
 
 The loss, its gradient and its Hessian are sums over rows. Tasks compute them for their blocks with
 :meth:`Fit.sums`, Spark adds them up, and :meth:`Fit.advance` takes one step. About five such passes
-reach the optimum, or some fifteen if a category value occurs in one class only.
+reach the optimum.
 
 Coefficients here are the intercept, the slopes of the z-scores, and one term per category value for
 its plain 0/1 indicator. Standardising the indicators only changes how each term is penalised, so a
@@ -29,7 +29,7 @@ MAX_PASSES = 100
 # A fit ends with the step that moves no standardised coefficient further than this. Convergence is
 # quadratic, so what is left then is far smaller.
 _LAST_STEP = 1e-4
-# The objective is a long sum, and may seem to rise by this share when it has not.
+# The objective is a long sum. A change by less than this share of it, up or down, means nothing.
 _OBJECTIVE_NOISE = 1e-12
 # With very many rows the penalty drowns in floating-point error; steps keep at least this much.
 _LEAST_RELATIVE_PENALTY = 1e-10
@@ -129,16 +129,19 @@ class Fit:
         objective = sums[0] + penalty @ self.trial**2 / 2
         if objective > self.best_objective * (1 + _OBJECTIVE_NOISE):
             return replace(self, trial=(self.trial + self.best) / 2)
-        gradient, hessian = self.gradient_and_hessian(sums)
-        gradient = gradient + penalty * self.trial
-        hessian += np.diag(penalty * max(1.0, _LEAST_RELATIVE_PENALTY * hessian[0, 0]))
-        step = np.linalg.solve(hessian, gradient)
+        loss_gradient, hessian = self.gradient_and_hessian(sums)
+        gradient = loss_gradient + penalty * self.trial
+        damping = np.diag(penalty * max(1.0, _LEAST_RELATIVE_PENALTY * hessian[0, 0]))
+        step = np.linalg.solve(hessian + damping, gradient)
+        if not self.trial.any():
+            step = self._lengthen_first_step(step, gradient, hessian[0], penalty)
+        moved = np.abs([step[0] + step[1:] @ self.means, *(step[1:] * self.deviations)]).max()
         return replace(
             self,
             trial=self.trial - step,
             best=self.trial,
             best_objective=objective,
-            converged=bool(np.abs(step * [1.0, *self.deviations]).max() <= _LAST_STEP),
+            converged=bool(moved <= _LAST_STEP or gradient @ step <= _OBJECTIVE_NOISE * objective),
         )
 
     def solve(self, block: Block) -> Fit:
@@ -165,6 +168,23 @@ class Fit:
             at += cells.size
         return gradient, upper + np.triu(upper, 1).T
 
+    def _lengthen_first_step(
+        self, step: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray
+    ) -> np.ndarray:
+        """Send the term of a category value that occurs in one class only straight towards its end.
+
+        Newton's method would move it by about 1 per pass, until ``cost * exp(-term)`` has fallen to
+        ``penalty * term``. At zero, such a value's gradient is half its rows' cost, its curvature a
+        quarter.
+        """
+        one_class = np.isclose(np.abs(gradient), 2 * curvature, rtol=1e-9, atol=0)
+        one_class[: self._spans()[0].start] = False
+        reach = np.log1p(4 * curvature[one_class] / penalty[one_class])
+        lengthened = step.copy()
+        lengthened[one_class] = np.sign(gradient[one_class]) * (reach - np.log1p(reach))
+        # Halving can only mend a step that starts downhill.
+        return lengthened if gradient @ lengthened > gradient @ step else step
+
     def _spans(self) -> list[slice]:
         """Where the terms of each category lie among the coefficients."""
         ends = len(self.trial) - sum(self.levels) + np.cumsum(self.levels)

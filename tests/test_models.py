@@ -82,6 +82,16 @@ def test_newton_steps_converge_on_separable_rows_and_at_any_weight():
         np.testing.assert_allclose(gradient, [0, *-fit.coefficients], atol=1e-3)
 
 
+def test_a_value_seen_in_one_class_only_costs_no_extra_passes():
+    index = np.arange(100_000)
+    is_rare = index < 10
+    block = newton.Block(np.column_stack([(index % 2) & ~is_rare, is_rare]), levels=[2])
+    fit = newton.Fit.start([2], np.array([0.9999, 0.0001]), np.full(2, 0.01), np.full(2, 100.0))
+    for _ in range(5):
+        fit = fit.advance(fit.sums(block))
+    assert fit.converged
+
+
 def test_one_class_cannot_be_learned(spark):
     with pytest.raises(ValueError, match="punctual and delayed"):
         Logistic().fit(
