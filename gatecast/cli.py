@@ -64,7 +64,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "origin": {"type": _or_all(str), "default": DEFAULT_ORIGIN, "help": "airport code, or 'all'"},
     "month": {"type": _or_all(int), "default": DEFAULT_MONTH, "help": "1 to 12, or 'all'"},
     "station": {"help": "name to give to the reporting station"},
-    "multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
+    "multiline": {
+        "action": "store_true",
+        "help": "allow line breaks in quoted fields; files cannot be split",
+    },
     "seed": {"type": int, "default": DEFAULT_SEED},
     "complete-only": {"action": "store_true", "help": "leave out rows with a null feature"},
     "encoded-only": {"action": "store_true", "help": "do not spell out the design matrix"},
@@ -102,10 +105,10 @@ def _setup(store: Store, given: Arguments) -> DataFrame:
     return setup.ensure_tables(store)
 
 
-@_command("clean-weather", "reports", "month", "station")
+@_command("clean-weather", "reports", "month", "station", "multiline")
 def _clean_weather(store: Store, given: Arguments) -> None:
     """Decode station reports into a cleaned weather file, and print its folder."""
-    print(weather.clean_weather(given.reports, store, given.month, given.station))
+    print(weather.clean_weather(given.reports, store, given.month, given.station, given.multiline))
     if undated := store.read(weather.UNDATED_REPORTS).count():
         log.warning("%d reports have no readable date; see %s", undated, weather.UNDATED_REPORTS.name)
 
@@ -131,10 +134,10 @@ def _merge_corrections(store: Store, given: Arguments) -> DataFrame:
     return store.read(loading.LAST_MERGE).groupBy("outcome").count()
 
 
-@_command("append-weather", "reports")
+@_command("append-weather", "reports", "multiline")
 def _append_weather(store: Store, given: Arguments) -> DataFrame:
     """Add the station reports that are not stored yet."""
-    reports = read_delivery(store.spark, given.reports, WEATHER_FEED_FIELDS, multiline=True)
+    reports = read_delivery(store.spark, given.reports, WEATHER_FEED_FIELDS, given.multiline)
     return weather.append_new_observations(store, reports).groupBy().count()
 
 
