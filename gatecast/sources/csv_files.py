@@ -87,8 +87,9 @@ def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, li
     first_lines = (
         spark.read.text(path)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .groupBy("_metadata.file_path")
-        .agg(F.first("value"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "position"))
     )
     layouts = defaultdict(list)
     for file, header in first_lines.collect():
