@@ -53,7 +53,9 @@ class Lookup:
         rows = self.rows.withColumn(name, F.lit(value))
         return Lookup(rows, self.n_rows, self.n_bytes + self.n_rows * (_WORD_BYTES + len(str(value))))
 
-    def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def attach(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] | None = None
+    ) -> DataFrame:
         """Join to ``facts`` on equal keys: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast, so that ``facts`` is not shuffled at all. A large one is
@@ -61,7 +63,7 @@ class Lookup:
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+        return salted_join(facts, self.rows, keys, how, salt_by)
 
 
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -69,12 +71,14 @@ def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return Lookup.of(table).attach(facts, keys, how)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str] | None = None
+) -> DataFrame:
     """A shuffle join in which a key gets as many tasks as its share of ``facts`` calls for.
 
     Only the rows of ``table`` that hash like a heavy key are copied, so an even input pays for
-    nothing but one pass over its key columns. The salt is a hash of the whole row, so select the
-    columns that you need first.
+    nothing but one pass over its key columns. The salt is a hash of the columns in ``salt_by``, by
+    default of the whole row, and Spark cannot prune those.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _LOAD_BUCKETS)
     fan_outs = _fan_outs(facts, bucket)
@@ -82,7 +86,8 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         return facts.join(table, list(keys), how)
     fan_out = constant_array(fan_outs, "int")[bucket]
     # The partition id tells identical rows apart and is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), fan_out).cast("int")
+    salted = facts.columns if salt_by is None else salt_by
+    salt = F.pmod(F.xxhash64(*salted, F.spark_partition_id()), fan_out).cast("int")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

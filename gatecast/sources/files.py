@@ -37,6 +37,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted(status.getPath().toString().removeprefix(self / "") for status in found)
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Only for names that the caller itself made in this run."""
+        self._fs.delete(self._hadoop_path(self / name), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._hadoop_path(self / name))
         try:
