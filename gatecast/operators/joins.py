@@ -88,8 +88,17 @@ def salted_join(
     # The partition id tells identical rows apart and is the same when a task is retried.
     salted = facts.columns if salt_by is None else salt_by
     salt = F.pmod(F.xxhash64(*salted, F.spark_partition_id()), fan_out).cast("int")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
-    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    piece = unused_name(facts, "_salt")
+    copies = table.withColumn(piece, F.explode(F.sequence(F.lit(0), fan_out - 1)))
+    return facts.withColumn(piece, salt).join(copies, [*keys, piece], how).drop(piece)
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that displaces none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
 
 
 def _fan_outs(facts: DataFrame, bucket: Column) -> list[int]:
