@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 from gatecast.llm.batches import Words, offsets, slices
 from gatecast.llm.components import connected_components
 from gatecast.llm.copies import DistinctTexts
-from gatecast.llm.rows import unused_name
 from gatecast.llm.sharing import BLOCKS, Comparison, Occurrences
 from gatecast.llm.signature_tree import Nodes, similar_pairs, token_bitmaps
-from gatecast.operators.joins import Lookup, look_up
+from gatecast.operators.joins import Lookup, look_up, unused_name
 from gatecast.session import pin
 from gatecast.sources.staging import Staging
 

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.operators.joins import Lookup
+from gatecast.operators.joins import Lookup, unused_name
 
 
 def or_empty(name: str = "text") -> Column:
@@ -16,13 +16,6 @@ def or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def attach(
     rows: DataFrame,
     key: Column,
