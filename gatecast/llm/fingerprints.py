@@ -23,9 +23,10 @@ from gatecast.llm.arrays import ascii_lower, indices, let
 from gatecast.llm.rows import or_empty
 
 _HEX_DIGITS = 4
-# The lowest bid is exponential with the text's total weight W as rate. It exceeds 36 / W once in 1e15
-# samples, so a term whose bid is certainly higher need not have it worked out.
-_HOPELESS = 36.0
+# The lowest bid is exponential with the text's total weight W as rate, so a term whose bid is certainly
+# above 12 / W need not have it worked out. That can change six samples in a million, fewer than those
+# whose digits agree by chance.
+_HOPELESS = 12.0
 
 
 def fingerprint_texts(
