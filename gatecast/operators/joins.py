@@ -21,6 +21,8 @@ _LOAD_BUCKETS = 1 << 15
 # Pieces are hashed to tasks, so it takes several per task to even them out.
 _PIECES_PER_TASK = 8
 _WORD_BYTES = 8
+# A key with fewer pairs is not worth splitting, whatever its share.
+_FEWEST_PAIRS_TO_SPLIT = 20_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def salted_join(
     nothing but one pass over its key columns. The salt is a hash of the columns in ``salt_by``, by
     default of the whole row, and Spark cannot prune those.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _LOAD_BUCKETS)
+    bucket = _bucket(keys)
     fan_outs = _fan_outs(facts, bucket)
     if max(fan_outs) == 1:
         return facts.join(table, list(keys), how)
@@ -93,6 +95,46 @@ def salted_join(
     return facts.withColumn(piece, salt).join(copies, [*keys, piece], how).drop(piece)
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join in which a key gets as many tasks as its share of the *pairs* calls for.
+
+    Adaptive execution sees only the bytes that go into a join, while a key's output is the product of
+    its rows on both sides. Here a heavy key's rows are cut into a grid of pieces on both sides.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    on_left, on_right = F.count_if("_left").cast("double"), F.count_if(~F.col("_left"))
+    by_key = sides.dropna().groupBy(*keys).agg(on_left.alias("_n"), on_right.alias("_m")).where("_n * _m > 0")
+    pairs, bucket = F.col("_n") * F.col("_m"), _bucket(keys)
+    heavy = F.when(pairs >= _FEWEST_PAIRS_TO_SPLIT, bucket)
+    loads = by_key.groupBy(heavy).agg(F.sum(pairs), F.max("_n"), F.max("_m")).collect()
+
+    piece = sum(load[1] for load in loads) / (_PIECES_PER_TASK * tasks)
+    down, across = [1] * _LOAD_BUCKETS, [1] * _LOAD_BUCKETS
+    for at, n_pairs, n, m in loads:
+        if at is not None and n_pairs > piece:
+            # Pieces that are about square copy the fewest rows.
+            down[at] = math.ceil(min(n, n_pairs / piece, math.sqrt(n_pairs / piece * n / m)))
+            across[at] = math.ceil(n_pairs / piece / down[at])
+    if max(down) == max(across) == 1:
+        return left.join(right, list(keys))
+
+    def dealt(rows: DataFrame, own: str, cuts: list[int], other: str, copies: list[int]) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), constant_array(cuts, "int")[bucket])
+        every = F.explode(F.sequence(F.lit(0), constant_array(copies, "int")[bucket] - 1))
+        gridded = rows.withColumn(own, salt.cast("int")).withColumn(other, every)
+        # Naming the number of tasks keeps Spark from merging pieces that look small.
+        return gridded.repartition(tasks, *keys, "_row", "_column")
+
+    rows = dealt(left, "_row", down, "_column", across)
+    columns = dealt(right, "_column", across, "_row", down)
+    return rows.join(columns, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _LOAD_BUCKETS)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a helper column that displaces none of the caller's."""
     taken = {name.lower() for name in rows.columns}

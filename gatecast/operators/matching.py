@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions import schedule
-from gatecast.operators.joins import Lookup, look_up
+from gatecast.operators.joins import Lookup, look_up, pair_join
 from gatecast.schemas import READINGS
 from gatecast.session import pin
 
@@ -69,6 +69,16 @@ def best_offers(offered: DataFrame, *carried: str) -> DataFrame:
     return offered.groupBy(*SLOT).agg(_best(*carried)).select(*SLOT, "best.*")
 
 
+def nearest_offers(weather: DataFrame, offsets: Iterable[int] = NEAR_HOURS) -> DataFrame:
+    """The best offer for each slot. Only an hour's first observation can win, so only that is offered."""
+    time = F.col("observed_at")
+    timed = usable_observations(weather).withColumns({"flight_date": time.cast("date"), "hour": F.hour(time)})
+    firsts = timed.groupBy("station", "flight_date", "hour").agg(F.min(F.struct(*OBSERVATION)).alias("first"))
+    offered = firsts.select("*", "first.*", F.explode(F.lit(list(offsets))).alias("offset"))
+    slot = {"dep_hour": F.col("hour") - F.col("offset"), "hour_gap": F.abs("offset")}
+    return best_offers(offered.withColumns(slot))
+
+
 def match_slots(flights: DataFrame, slots: DataFrame, how: str = "inner") -> DataFrame:
     """Attach the row of each flight's slot."""
     return look_up(with_slot(flights), slots, SLOT, how).drop("station")
@@ -81,7 +91,7 @@ def match_nearest_hour(
 
     Only the hours at ``offsets`` from its own count. Flights that find nothing there are dropped.
     """
-    return match_slots(flights, best_offers(offers(weather, offsets)))
+    return match_slots(flights, nearest_offers(weather, offsets))
 
 
 def without_observation(
@@ -94,10 +104,9 @@ def without_observation(
 def pair_by_hour(flights: DataFrame, weather: DataFrame, offsets: Iterable[int]) -> DataFrame:
     """Pair each flight with every observation whose hour differs from its own by an offset.
 
-    Both sides go straight from scan to shuffle, which is the shape in which adaptive execution
-    splits a heavy slot, on either side, over several tasks.
+    A slot that makes a large share of the pairs is split over several tasks.
     """
-    return with_slot(flights).join(offers(weather, offsets), list(SLOT)).drop("station")
+    return pair_join(with_slot(flights), offers(weather, offsets), SLOT).drop("station")
 
 
 def match_fallbacks(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -116,7 +125,7 @@ def match_every_fallback(flights: DataFrame, weather: DataFrame) -> DataFrame:
 
     ``rows_for_flight`` above 1 shows where the choice of a fallback matters.
     """
-    slots = pin(best_offers(offers(weather)))
+    slots = pin(nearest_offers(weather))
     same_hour = slots.where(F.col("hour_gap") == 0).withColumn("rows_for_flight", F.lit(1))
     unobserved = Lookup.of_stored(slots.where(F.col("hour_gap") > 0).select(*SLOT))
     adjacent = offers(weather, ADJACENT_HOURS).select(*SLOT, "hour_gap", *READINGS)
