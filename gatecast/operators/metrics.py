@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.general import ratio_or_zero
+from gatecast.functions.general import constant_array, ratio_or_zero
 from gatecast.operators.joins import Lookup
 from gatecast.operators.ordering import running_totals
 from gatecast.schemas import LABEL
@@ -152,6 +152,46 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return Evaluation.of(scored, groups).summary().select(*groups, "positives", negatives, "auc")
 
 
+def roc_auc_by_ranges(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The exact ``auc`` of each group with one shuffle, for scores that are cheap to compute twice.
+
+    A first pass finds quantiles of the scores. The rows between two of them are ranked in one task.
+    Those that equal a quantile, as any very common score does, need no ranking and are salted.
+    """
+    n_ranges = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [at / n_ranges for at in range(n_ranges + 1)]
+    cuts = sorted(set(scored.approxQuantile("prediction", shares, 0.25 / n_ranges)))
+    quantiles, score, below = constant_array(cuts, "double"), F.col("prediction"), F.col("_below")
+    ranged = scored.select(*groups, LABEL, "prediction", F.lit(0).alias("_below"))
+    for step in reversed([1 << power for power in range(len(cuts).bit_length())]):
+        passes = F.get(quantiles, below + (step - 1)) < score
+        ranged = ranged.withColumn("_below", F.when(passes, below + step).otherwise(below))
+
+    tied = F.get(quantiles, below).eqNullSafe(score)
+    piece = [*groups, "_below", "_tied", "_salt"]
+    sizes = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    lost_pairs = F.col("negatives") * (F.col("positives_so_far") - F.col("positives") / 2)
+    pieces = (
+        ranged.withColumns({"_tied": tied, "_salt": F.when(tied, F.spark_partition_id())})
+        .repartition(*piece)
+        .groupBy(*piece, "prediction")
+        .agg(F.sum(LABEL).alias("positives"), F.sum(1 - F.col(LABEL)).alias("negatives"))
+        .withColumn("positives_so_far", F.sum("positives").over(Window.partitionBy(*piece).orderBy(-score)))
+        .groupBy(*piece)
+        .agg(*sizes, (F.sum(lost_pairs) - F.sum("positives") / 2 * F.sum("negatives")).alias("lead"))
+    )
+    # Each range counts as one tie, which its ``lead`` over a tie then puts right.
+    descending = Window.partitionBy(*groups).orderBy(F.desc("_below"), F.desc("_tied"))
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return (
+        pieces.groupBy(*groups, "_below", "_tied")
+        .agg(*sizes, F.sum("lead").alias("lead"))
+        .withColumn("positives_so_far", F.sum("positives").over(descending))
+        .groupBy(*groups)
+        .agg(F.try_divide(F.sum(lost_pairs + F.col("lead")), pairs).alias("auc"))
+    )
+
+
 def approx_roc_auc(scored: DataFrame, groups: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """The ROC area of each group from a histogram of its scores, off by at most ``tolerance``.
 

@@ -42,3 +42,13 @@ def test_the_estimate_holds_however_the_scores_are_spread(spark):
         rows.union(scored(spark, labels, spread * 1e9, "huge")), ["name"]
     ).collect()
     assert [row.auc for row in areas] == pytest.approx([pairwise_auc(labels, spread)] * 3, abs=0.005)
+
+
+def test_the_area_by_ranges_is_exact_with_heavy_ties(spark, as_on_a_cluster):
+    random = np.random.default_rng(4)
+    labels = random.integers(2, size=3000)
+    scores = np.where(random.random(3000) < 0.3, 0.5, (labels * 0.3 + random.random(3000)).round(2))
+    rows = scored(spark, labels, scores).union(scored(spark, labels, -scores, None))
+    areas = metrics.roc_auc_by_ranges(rows.union(scored(spark, [1], [0.5], "one class")), ["name"])
+    area = pairwise_auc(labels, scores)
+    assert_rows(areas, [("a", area), (None, 1 - area), ("one class", None)])
