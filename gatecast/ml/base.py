@@ -57,7 +57,7 @@ class Classifier(ABC):
     """The settings of a model. Subclasses are dataclasses, whose fields a search can vary.
 
     A search hands over ``candidates_at_once`` settings at a time. Kinds of model that can share
-    passes over the data between settings override the two class methods.
+    passes over the data between settings override the class methods.
     """
 
     candidates_at_once: ClassVar[int] = 4
@@ -65,12 +65,19 @@ class Classifier(ABC):
     @abstractmethod
     def fit(self, training: TrainingSet) -> Model: ...
 
+    @classmethod
+    def shared_input(cls, training: TrainingSet) -> DataFrame:
+        """What every fit on ``training`` reads; it is made once, before fits start side by side."""
+        return training.rows
+
     @classmethod
     def fit_each(
         cls, candidates: Sequence[Classifier], training: TrainingSet, folds: int = 0
     ) -> list[list[Model]]:
         """Per candidate, one model, or with ``folds`` one for each ``fold`` that is left out."""
         sets = [training.where(F.col("fold") != fold) for fold in range(folds)] or [training]
+        for rows in sets:
+            cls.shared_input(rows)
 
         def fit_all(candidate: Classifier) -> list[Model]:
             return [candidate.fit(rows) for rows in sets]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.general import constant_array
 from gatecast.ml.attribution import Leaves
+from gatecast.ml.passes import gathering
 from gatecast.ml.preparation import INDEXES, Z_SCORES, complete_rows
 from gatecast.ml.trees import SparkModel
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, MODEL_INPUTS, NUMERIC_FEATURES
@@ -19,6 +22,9 @@ from gatecast.session import scratch_folder, spread
 
 INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
+# The leaves' tables of effects are worked out once for so many flights.
+_BLOCK_ROWS = 200_000
+
 # A node by tree and number.
 _Nodes = dict[tuple[int, int], Row]
 
@@ -31,20 +37,18 @@ def explain_scores(forest: SparkModel, features: DataFrame) -> DataFrame:
     Shapley values lead there.
     """
     nodes = _nodes(forest)
-    thresholds = [
-        sorted({node.threshold for node in nodes.values() if node.feature == at})
-        for at in range(len(NUMERIC_FEATURES))
-    ]
-    bins = F.array(*map(_bin, map(F.col, Z_SCORES), thresholds), *INDEXES).alias("bins")
-    n_bins = [1 + n for n in (*map(len, thresholds), *forest.preprocessor.levels)]
+    cuts = _cuts(nodes, _input_of_feature(forest))
+    bins = _bins(cuts, _input_of_feature(forest)).alias("bins")
     encoded = forest.preprocessor.encode(spread(complete_rows(features).select(ID, *MODEL_INPUTS)))
-    shares = _bin_shares(encoded.select(bins), n_bins)
-    leaves = _leaves(nodes, thresholds, _input_of_feature(forest), shares)
+    shares = _bin_shares(encoded.select(bins), [1 + len(of_input) for of_input in cuts])
+    leaves = _leaves(nodes, cuts, _input_of_feature(forest), shares)
+    shared, in_blocks = features.sparkSession.sparkContext.broadcast(leaves), gathering(_BLOCK_ROWS)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            shapley, surrogate = leaves.explain(np.stack(batch.pop("bins")))
-            yield batch.assign(shapley_value=list(shapley), surrogate_weight=list(surrogate))
+        for batch in in_blocks(batches):
+            distinct, places = np.unique(np.stack(batch.pop("bins")), axis=0, return_inverse=True)
+            shapley, surrogate = shared.value.explain(distinct)
+            yield batch.assign(shapley_value=list(shapley[places]), surrogate_weight=list(surrogate[places]))
 
     scored = forest.with_probability(encoded)
     explained = scored.select(ID, "prediction", bins).mapInPandas(
@@ -107,8 +111,33 @@ def _input_of_feature(forest: SparkModel) -> np.ndarray:
     return np.repeat(np.arange(len(INPUTS)), widths)
 
 
-def _bin(value: Column, thresholds: list[float]) -> Column:
-    return F.size(F.filter(constant_array(thresholds, "double"), lambda cut: cut < value))
+def _cut_of(node: Row) -> float:
+    """A split's threshold if it is on a number, else the feature of its indicator."""
+    return node.threshold if node.feature < len(NUMERIC_FEATURES) else node.feature
+
+
+def _cuts(nodes: _Nodes, input_of: np.ndarray) -> list[list[float]]:
+    """Per input, the sorted cuts of all splits."""
+    cuts = [set() for _ in INPUTS]
+    for node in nodes.values():
+        if node.feature >= 0:
+            cuts[input_of[node.feature]].add(_cut_of(node))
+    return list(map(sorted, cuts))
+
+
+def _bins(cuts: list[list[float]], input_of: np.ndarray) -> Column:
+    """An encoded row's bin for each input. The category values that no split asks for share the last."""
+
+    def of_number(name: str, thresholds: list[float]) -> Column:
+        return F.size(F.filter(constant_array(thresholds, "double"), lambda cut: cut < F.col(name)))
+
+    def of_category(at: int, name: str) -> Column:
+        places = {feature: place for place, feature in enumerate(cuts[at])}
+        features = [*np.flatnonzero(input_of == at).tolist(), None]
+        return constant_array([places.get(feature, len(places)) for feature in features], "int")[F.col(name)]
+
+    categories = [of_category(*numbered) for numbered in enumerate(INDEXES, len(Z_SCORES))]
+    return F.array(*map(of_number, Z_SCORES, cuts), *categories)
 
 
 def _bin_shares(binned: DataFrame, n_bins: list[int]) -> list[np.ndarray]:
@@ -119,33 +148,32 @@ def _bin_shares(binned: DataFrame, n_bins: list[int]) -> list[np.ndarray]:
     return [by_bin / by_bin.sum() for by_bin in counts]
 
 
-def _leaves(
-    nodes: _Nodes, thresholds: list[list[float]], input_of: np.ndarray, shares: list[np.ndarray]
-) -> Leaves:
-    """Walk down each tree, narrowing the set of bins that can get there."""
+def _leaves(nodes: _Nodes, cuts: list[list[float]], input_of: np.ndarray, shares: list[np.ndarray]) -> Leaves:
+    """Walk down each tree, narrowing the set of bins that can get there.
+
+    Leaves with the same box become one, and those that add nothing to a score are left out.
+    """
     starts = list(accumulate(map(len, shares), initial=0))
 
-    def sides(node: Row) -> tuple[np.ndarray, np.ndarray]:
-        at = input_of[node.feature]
-        bins = np.arange(len(shares[at]))
-        if at < len(thresholds):
-            goes_left = bins <= thresholds[at].index(node.threshold)
-        else:
-            goes_left = bins != node.feature - np.searchsorted(input_of, at)
+    @cache
+    def sides(at: int, cut: float) -> tuple[np.ndarray, np.ndarray]:
+        bins, place = np.arange(len(shares[at])), cuts[at].index(cut)
+        goes_left = bins <= place if at < len(NUMERIC_FEATURES) else bins != place
         left, right = np.ones((2, starts[-1]), bool)
         left[starts[at] : starts[at + 1]], right[starts[at] : starts[at + 1]] = goes_left, ~goes_left
         return left, right
 
     pending = [(node, np.ones(starts[-1], bool)) for node in nodes.values() if node.id == 0]
-    n_trees, values, boxes = len(pending), [], []
+    n_trees, values = len(pending), defaultdict(float)
     while pending:
         node, box = pending.pop()
-        if node.feature < 0:
-            values.append((node.probability or 0.0) / n_trees)
-            boxes.append(box)
-        else:
+        if node.feature >= 0:
             children = [nodes[node.tree, child] for child in node.children]
-            pending += [(child, box & side) for child, side in zip(children, sides(node))]
-    admits = np.split(np.array(boxes), starts[1:-1], axis=1)
+            halves = sides(input_of[node.feature], _cut_of(node))
+            pending += [(child, box & side) for child, side in zip(children, halves)]
+        elif node.probability:
+            values[box.tobytes()] += node.probability / n_trees
+    boxes = np.frombuffer(b"".join(values), bool).reshape(-1, starts[-1])
+    admits = np.split(boxes, starts[1:-1], axis=1)
     chances = np.column_stack([admitted @ share for admitted, share in zip(admits, shares)])
-    return Leaves(np.array(values), admits, chances)
+    return Leaves(np.array(list(values.values())), admits, chances)

@@ -7,22 +7,19 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.ml import newton, passes
 from gatecast.ml.base import SCORES_BY_CANDIDATE, Classifier, Model, require_both_classes, with_fold
 from gatecast.ml.preparation import Preprocessor, TrainingSet
-from gatecast.ml.weights import BALANCED, ClassWeight, class_weights, row_weight
+from gatecast.ml.weights import BALANCED, ClassWeight, class_weights
 from gatecast.schemas import LABEL
 from gatecast.session import small_table
 from gatecast.sources.files import Folder
 
 INTERCEPT = "(intercept)"
 
-_LBFGS_MAX_ITERATIONS = 2000
-
 
 def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
@@ -37,7 +34,7 @@ class LogisticModel(Model):
     intercept: float
 
     def with_probability(self, encoded: DataFrame) -> DataFrame:
-        return encoded.withColumn("prediction", _probability([self], 0))
+        return _with_probability(encoded, [self], 0)
 
     def save_parameters(self, folder: Folder) -> None:
         parameters = {"coefficients": self.coefficients.tolist(), "intercept": self.intercept}
@@ -65,10 +62,11 @@ class LogisticModel(Model):
         return list(zip(self.preprocessor.feature_names, self.coefficients.tolist()))
 
 
-def _probability(models: Sequence[LogisticModel], which: Column | int) -> Column:
+def _with_probability(encoded: DataFrame, models: Sequence[LogisticModel], which: Column | int) -> DataFrame:
     coefficients = np.array([model.coefficients for model in models])
     intercepts = np.array([model.intercept for model in models])
-    return sigmoid(models[0].preprocessor.linear_scores(coefficients, intercepts)(which))
+    margins = models[0].preprocessor.with_linear_scores(encoded, coefficients, intercepts, {"prediction": which})
+    return margins.withColumn("prediction", sigmoid(F.col("prediction")))
 
 
 @dataclass(frozen=True)
@@ -84,35 +82,12 @@ class Logistic(Classifier):
     candidates_at_once: ClassVar[int] = 32
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        if _too_wide_for_newton(training):
-            return self.fit_by_lbfgs(training)
         return self.fit_each([self], training)[0][0]
 
-    def fit_by_lbfgs(self, training: TrainingSet) -> LogisticModel:
-        """Fit the same model with Spark ML, which takes many more passes but any width."""
-        require_both_classes(training.class_sizes)
-        weights = class_weights(self.class_weight, training.class_sizes)
-        total_weight = sum(weights[label] * size for label, size in training.class_sizes.items())
-        rows = training.preprocessor.with_sparse_features(training.rows)
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=1 / (self.c * total_weight),
-            standardization=False,
-            maxIter=_LBFGS_MAX_ITERATIONS,
-            tol=1e-9,
-        ).fit(rows.withColumn("weight", row_weight(self.class_weight, training.class_sizes)))
-        means, deviations = training.preprocessor.encoded_scales
-        coefficients = fitted.coefficients.toArray()
-        intercept = fitted.intercept + float(coefficients @ (means / deviations))
-        return LogisticModel(training.preprocessor, coefficients, intercept)
-
     @classmethod
     def fit_each(
         cls, candidates: Sequence[Logistic], training: TrainingSet, folds: int = 0
     ) -> list[list[LogisticModel]]:
-        if _too_wide_for_newton(training):
-            return super().fit_each(candidates, training, folds)
         prepared = training.preprocessor
         sizes_by_fold = _class_sizes_without_fold(training, folds)
         fits = [
@@ -136,16 +111,9 @@ class Logistic(Classifier):
         each = len(models[0])
         candidates = F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
         which = F.col("candidate") * each + F.col("fold")
-        return (
-            with_fold(encoded, each)
-            .withColumn("candidate", candidates)
-            .withColumn("prediction", _probability([m for by_fold in models for m in by_fold], which))
-            .select(*SCORES_BY_CANDIDATE)
-        )
-
-
-def _too_wide_for_newton(training: TrainingSet) -> bool:
-    return len(training.preprocessor.feature_names) > newton.MAX_FEATURES
+        rows = with_fold(encoded, each).withColumn("candidate", candidates)
+        every_model = [model for by_fold in models for model in by_fold]
+        return _with_probability(rows, every_model, which).select(*SCORES_BY_CANDIDATE)
 
 
 def _class_sizes_without_fold(training: TrainingSet, folds: int) -> list[dict[int, int]]:

@@ -6,14 +6,16 @@ reach the optimum.
 
 Coefficients here are the intercept, the slopes of the z-scores, and one term per category value for
 its plain 0/1 indicator. Standardising the indicators only changes how each term is penalised, so a
-row stays at nine non-zero entries.
+row stays at nine non-zero entries. Of the Hessian, only the cells of values that occur together are
+kept, and steps are solved by conjugate gradients, so nothing grows with the square of the width.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from itertools import combinations
 from typing import Any
 
@@ -23,8 +25,6 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A step solves a dense system as wide as the design.
-MAX_FEATURES = 4096
 MAX_PASSES = 100
 # A fit ends with the step that moves no standardised coefficient further than this. Convergence is
 # quadratic, so what is left then is far smaller.
@@ -33,20 +33,76 @@ _LAST_STEP = 1e-4
 _OBJECTIVE_NOISE = 1e-12
 # With very many rows the penalty drowns in floating-point error; steps keep at least this much.
 _LEAST_RELATIVE_PENALTY = 1e-10
+# A step is solved until its residual has shrunk to this share.
+_STEP_RESIDUAL = 1e-10
 
 
 class Block:
-    """Some rows of a matrix whose columns are the label, the z-scores and the category indexes."""
+    """Some rows of a matrix whose columns are the label, the z-scores and the category indexes.
+
+    ``cells`` are the pairs of values that occur together, and ``cell_indexes`` those of each row.
+    """
 
     def __init__(self, matrix: np.ndarray, levels: Sequence[int]):
         n_dense = matrix.shape[1] - len(levels)
         self.labels = matrix[:, 0].astype(np.intp)
         self.dense = np.vstack([np.ones(len(matrix)), matrix[:, 1:n_dense].T])
         self.indexes = np.ascontiguousarray(matrix[:, n_dense:].T, dtype=np.intp)
-        self.pair_indexes = [
-            (self.indexes[a] * levels[b] + self.indexes[b], levels[a] * levels[b])
-            for a, b in combinations(range(len(levels)), 2)
-        ]
+        *starts, width = np.cumsum([n_dense, *levels], dtype=np.int64)
+        terms = [start + index for start, index in zip(starts, self.indexes)]
+        pairs = np.array([row * width + column for row, column in combinations(terms, 2)], np.int64)
+        self.cells, self.cell_indexes = np.unique(pairs, return_inverse=True)
+
+
+@dataclass(frozen=True)
+class Sums:
+    """The loss of some rows with its gradient and Hessian, without the penalty.
+
+    ``dense`` is the Hessian's rows for the intercept and the numbers, end to end. ``cells`` (row times
+    width plus column) and ``curvatures`` are its other entries above the diagonal.
+    """
+
+    loss: float
+    gradient: np.ndarray
+    dense: np.ndarray
+    cells: np.ndarray
+    curvatures: np.ndarray
+
+    SCHEMA = (
+        "loss double, gradient array<double>, dense array<double>, "
+        "cells array<bigint>, curvatures array<double>"
+    )
+
+    @classmethod
+    def total(cls, parts: Iterable[Any]) -> Sums:
+        """Add up sums, or table rows that have the columns of ``SCHEMA``."""
+        columns = zip(*[[getattr(part, field.name) for field in fields(cls)] for part in parts])
+        losses, gradients, dense, cells, curvatures = columns
+        distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
+        merged = np.bincount(places, np.concatenate(curvatures), len(distinct))
+        return cls(sum(losses), sum(gradients), sum(dense), distinct, merged)
+
+    @cached_property
+    def dense_rows(self) -> np.ndarray:
+        return self.dense.reshape(-1, len(self.gradient))
+
+    @cached_property
+    def diagonal(self) -> np.ndarray:
+        """An indicator equals its square, so the intercept's row is also their diagonal."""
+        return np.concatenate([self.dense_rows.diagonal(), self.dense_rows[0, len(self.dense_rows) :]])
+
+    @cached_property
+    def _rows_and_columns(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(self.cells, len(self.gradient))
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the Hessian and a vector."""
+        (rows, columns), n_dense = self._rows_and_columns, len(self.dense_rows)
+        product = self.diagonal * vector + vector[:n_dense] @ self.dense_rows
+        product += np.bincount(rows, self.curvatures * vector[columns], len(vector))
+        product += np.bincount(columns, self.curvatures * vector[rows], len(vector))
+        product[:n_dense] = self.dense_rows @ vector
+        return product
 
 
 @dataclass(frozen=True)
@@ -93,18 +149,12 @@ class Fit:
         """On the standardised scale."""
         return float(self.trial[0] + self.trial[1:] @ self.means)
 
-    @property
-    def n_sums(self) -> int:
-        pairs = sum(a * b for a, b in combinations(self.levels, 2))
-        return 1 + (1 + self._spans()[0].start) * len(self.trial) + pairs
-
     def margins(self, block: Block) -> np.ndarray:
         """The log odds of each row. Adding term by term makes equal rows tie exactly."""
         numbers = sum(slope * values for slope, values in zip(self.trial, block.dense))
         return numbers + sum(self.trial[span][index] for span, index in zip(self._spans(), block.indexes))
 
-    def sums(self, block: Block) -> np.ndarray:
-        """A block's loss, gradient and the Hessian's cells that can differ from zero, end to end."""
+    def sums(self, block: Block) -> Sums:
         margins = self.margins(block)
         costs = self.costs[block.labels]
         softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
@@ -115,26 +165,24 @@ class Fit:
             [np.bincount(index, factor, n) for factor in factors]
             for index, n in zip(block.indexes, self.levels)
         ]
-        return np.concatenate(
-            [
-                [costs @ (softplus - block.labels * margins)],
-                np.hstack([factors @ block.dense.T, *by_value]).ravel(),
-                *[np.bincount(index, curvature, n) for index, n in block.pair_indexes],
-            ]
-        )
-
-    def advance(self, sums: np.ndarray) -> Fit:
+        table = np.hstack([factors @ block.dense.T, *by_value])
+        by_cell = np.zeros(len(block.cells))
+        for index in block.cell_indexes:
+            by_cell += np.bincount(index, curvature, len(by_cell))
+        loss = costs @ (softplus - block.labels * margins)
+        return Sums(loss, table[0], table[1:].ravel(), block.cells, by_cell)
+
+    def advance(self, sums: Sums) -> Fit:
         """Take a Newton step from the sums over all rows, or halve a step that went too far."""
         penalty = np.concatenate([[0.0], self.deviations**2])
-        objective = sums[0] + penalty @ self.trial**2 / 2
+        objective = sums.loss + penalty @ self.trial**2 / 2
         if objective > self.best_objective * (1 + _OBJECTIVE_NOISE):
             return replace(self, trial=(self.trial + self.best) / 2)
-        loss_gradient, hessian = self.gradient_and_hessian(sums)
-        gradient = loss_gradient + penalty * self.trial
-        damping = np.diag(penalty * max(1.0, _LEAST_RELATIVE_PENALTY * hessian[0, 0]))
-        step = np.linalg.solve(hessian + damping, gradient)
+        gradient = sums.gradient + penalty * self.trial
+        damping = penalty * max(1.0, _LEAST_RELATIVE_PENALTY * sums.diagonal[0])
+        step = _conjugate_gradients(lambda x: sums.times(x) + damping * x, sums.diagonal + damping, gradient)
         if not self.trial.any():
-            step = self._lengthen_first_step(step, gradient, hessian[0], penalty)
+            step = self._lengthen_first_step(step, gradient, sums.dense_rows[0], penalty)
         moved = np.abs([step[0] + step[1:] @ self.means, *(step[1:] * self.deviations)]).max()
         return replace(
             self,
@@ -153,21 +201,6 @@ class Fit:
                 return fit
         raise not_converged()
 
-    def gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the loss alone, without the penalty."""
-        width, spans = len(self.trial), self._spans()
-        n_dense = spans[0].start
-        at = 1 + (1 + n_dense) * width
-        gradient, *dense_rows = sums[1:at].reshape(-1, width)
-        # An indicator equals its square, so the intercept's row is also their diagonal.
-        upper = np.diag(dense_rows[0])
-        upper[:n_dense] = np.triu(dense_rows)
-        for rows, columns in combinations(spans, 2):
-            cells = upper[rows, columns]
-            cells[:] = sums[at : at + cells.size].reshape(cells.shape)
-            at += cells.size
-        return gradient, upper + np.triu(upper, 1).T
-
     def _lengthen_first_step(
         self, step: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray
     ) -> np.ndarray:
@@ -191,6 +224,26 @@ class Fit:
         return [slice(end - n, end) for end, n in zip(ends, self.levels)]
 
 
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system that is known by its products and its diagonal."""
+    solution, residual, direction = np.zeros_like(target), target.copy(), target / diagonal
+    size = first_size = residual @ direction
+    # Exact arithmetic would end within the width. Any earlier end still gives a step downhill.
+    for _ in range(10 * len(target)):
+        if size <= _STEP_RESIDUAL**2 * first_size:
+            break
+        image = times(direction)
+        length = size / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        scaled = residual / diagonal
+        size, before = residual @ scaled, size
+        direction = scaled + size / before * direction
+    return solution
+
+
 def fit_and_block(row: Mapping[str, Any]) -> tuple[Fit, Block]:
     """From a table row that has a fit's columns, and a block's rows end to end as ``matrix``."""
     fit = Fit.from_row(row)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from gatecast.ml.preparation import ENCODED
 from gatecast.schemas import LABEL
 
 FAN_IN = 32
-_NUMBERS_COLLECTED_PER_PASS = 2_000_000
+_TERMS_COLLECTED_PER_PASS = 50_000
+_BLOCK_ROWS = 50_000
 
 
 def converge(fits: Sequence[newton.Fit], rows: DataFrame, folds: int = 0) -> list[newton.Fit]:
@@ -32,44 +33,61 @@ def converge(fits: Sequence[newton.Fit], rows: DataFrame, folds: int = 0) -> lis
     raise newton.not_converged()
 
 
-def total_sums(
-    fits: Mapping[int, newton.Fit], rows: DataFrame, folds: int = 0
-) -> dict[int, np.ndarray]:
+def total_sums(fits: Mapping[int, newton.Fit], rows: DataFrame, folds: int = 0) -> dict[int, newton.Sums]:
     """Each fit's sums over all rows. With ``folds``, fit ``i`` leaves out fold ``i % folds``."""
-    any_fit = next(iter(fits.values()))
+    any_fit, in_blocks = next(iter(fits.values())), gathering(_BLOCK_ROWS)
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {at: np.zeros(fit.n_sums) for at, fit in fits.items()}
-        for batch in batches:
+        totals = {}
+        for batch in in_blocks(batches):
             fold = batch.pop("fold").to_numpy()
             values = batch.to_numpy(float)
             subsets = [values[fold != left_out] for left_out in range(folds)] or [values]
             blocks = [newton.Block(subset, any_fit.levels) for subset in subsets]
             for at, fit in fits.items():
-                totals[at] += fit.sums(blocks[at % len(blocks)])
-        part = TaskContext.get().partitionId()
-        yield pd.DataFrame({"fit": list(totals), "part": part, "sums": list(totals.values())})
+                sums = fit.sums(blocks[at % len(blocks)])
+                totals[at] = newton.Sums.total([totals[at], sums]) if at in totals else sums
+        if totals:
+            part = TaskContext.get().partitionId()
+            yield pd.DataFrame([{"fit": at, "part": part, **asdict(sums)} for at, sums in totals.items()])
 
     matrix = with_fold(rows, folds).select("fold", LABEL, *ENCODED)
     partials = combine_parts(
-        matrix.mapInPandas(add_up, "fit int, part int, sums array<double>"),
+        matrix.mapInPandas(add_up, f"fit int, part int, {newton.Sums.SCHEMA}"),
         "fit",
         n_parts=rows.rdd.getNumPartitions(),
-        at_most=max(1, _NUMBERS_COLLECTED_PER_PASS // (len(fits) * any_fit.n_sums)),
+        at_most=max(1, _TERMS_COLLECTED_PER_PASS // (len(fits) * len(any_fit.trial))),
     )
-    parts = partials.toArrow().to_pandas()
-    return {at: sum(parts["sums"][parts["fit"] == at], np.zeros(any_fit.n_sums)) for at in fits}
+    by_fit = partials.toArrow().to_pandas().groupby("fit")
+    return {at: newton.Sums.total(parts.itertuples()) for at, parts in by_fit}
+
+
+def gathering(n_rows: int) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that joins a task's batches until they have ``n_rows``; it travels with the task."""
+
+    def gather(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= n_rows:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+        if held:
+            yield pd.concat(held, ignore_index=True)
+
+    return gather
 
 
 def combine_parts(partials: DataFrame, key: str, n_parts: int, at_most: int = FAN_IN) -> DataFrame:
-    """Reduce rows of ``key``, ``part`` and ``sums`` until no key has more than ``at_most``.
+    """Reduce rows of ``key``, ``part`` and sums until no key has more than ``at_most``.
 
     Parts are numbered below ``n_parts``. They are added in levels, ``FAN_IN`` at a time, so that no
     task has to receive something from every other.
     """
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        return parts.head(1).assign(sums=[sum(parts["sums"])])
+    def add(group: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        sums = newton.Sums.total(parts.itertuples())
+        return pd.DataFrame([{key: group[0], "part": group[1], **asdict(sums)}])
 
     while n_parts > at_most:
         n_parts = math.ceil(n_parts / FAN_IN)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from gatecast.ml import newton
 from gatecast.ml.base import predicted_label
-from gatecast.ml.categories import OTHER, category_counts, pool_rare_counts
+from gatecast.ml.categories import GROUPED_COLUMN, OTHER, category_counts, pool_rare_counts
 from gatecast.ml.logistic import INTERCEPT, sigmoid
 from gatecast.ml.passes import combine_parts
-from gatecast.ml.preparation import ENCODED, complete_rows
+from gatecast.ml.preparation import ENCODED, INDEXES, complete_rows
 from gatecast.ml.scaling import cap_wind, scale_figures
 from gatecast.operators.joins import Lookup, look_up
 from gatecast.operators.metrics import roc_auc
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
-from gatecast.session import pin
+from gatecast.session import concurrently, pin
 
 BLOCK_ROWS = 16_384
 
@@ -85,25 +86,22 @@ def fit_per_origin(features: DataFrame, c: float = 1.0, block_rows: int = BLOCK_
     """Fit a class-balanced model on the complete rows of each origin."""
     rows = cap_wind(complete_rows(features)).select(*_KEY, ID, LABEL, *MODEL_INPUTS)
     n_blocks = F.ceil(F.col("n_rows") / block_rows).cast("int")
-    designs = Lookup.of(_designs(rows).withColumn("n_blocks", n_blocks))
-    encoded = _encode(designs.attach(rows, _KEY, "inner"))
-    has_both_classes = F.col("positives").between(1, F.col("n_rows") - 1)
-    blocks = pin(_pack(encoded.where(has_both_classes)))
-    starts = _starting_fits(designs.rows.where(has_both_classes), c)
+    designs = pin(_designs(rows).withColumn("n_blocks", n_blocks))
+    with_both_classes = designs.where(F.col("positives").between(1, F.col("n_rows") - 1))
+    blocks = pin(_pack(_encode(rows, with_both_classes)))
+    starts = _starting_fits(with_both_classes, c)
 
     fits = _fit_single_blocks(blocks, starts.where(F.col("n_blocks") == 1).drop("n_blocks"))
     most_blocks = starts.agg(F.max("n_blocks")).first()[0] or 1
     if most_blocks > 1:
         large = starts.where(F.col("n_blocks") > 1).drop("n_blocks")
         fits = fits.union(_fit_across_blocks(blocks, large, most_blocks))
-    return OriginModels(blocks, designs.rows, pin(fits))
+    return OriginModels(blocks, designs, pin(fits))
 
 
 def _designs(rows: DataFrame) -> DataFrame:
     """Per origin: its size, the scales of its numbers, and its category values with their counts."""
-    counts = pin(pool_rare_counts(category_counts(rows, CATEGORICAL_FEATURES, _KEY)))
-    if counts.groupBy(_KEY).count().where(F.col("count") > newton.MAX_FEATURES).take(1):
-        raise ValueError(f"An origin has more than {newton.MAX_FEATURES} category values")
+    counts = pool_rare_counts(category_counts(rows, CATEGORICAL_FEATURES, _KEY))
 
     def common_first(name: str) -> Column:
         counted = F.when(F.col("column_name") == name, F.struct("n", "value"))
@@ -126,21 +124,26 @@ def _designs(rows: DataFrame) -> DataFrame:
     return scales.join(vocabularies, _KEY)
 
 
-def _encode(rows: DataFrame) -> DataFrame:
-    """Encode rows that carry their origin's design. A value that it does not list was pooled."""
+def _encode(rows: DataFrame, designs: DataFrame) -> DataFrame:
+    """Encode the rows of the origins in ``designs``. A value that a design does not list was pooled."""
+    pooled = (F.array_position(f"{GROUPED_COLUMN}_values", OTHER) - 1).cast("int").alias("pooled")
+    figures = designs.select(*_KEY, "n_blocks", pooled, *[f"{name}_scale" for name in NUMERIC_FEATURES])
+    vocabularies = [
+        designs.select(*_KEY, F.posexplode(values).alias(index, name))
+        for name, values, index in zip(CATEGORICAL_FEATURES, _VALUES, INDEXES)
+    ]
+    measuring = [partial(Lookup.of_stored, table) for table in (figures, *vocabularies)]
+    by_origin, *by_value = concurrently(rows.sparkSession, measuring)
+    joined = by_origin.attach(rows, _KEY, "inner")
+    for name, vocabulary in zip(CATEGORICAL_FEATURES, by_value):
+        joined = vocabulary.attach(joined, [*_KEY, name])
 
     def z_score(name: str) -> Column:
         scale = F.col(f"{name}_scale")
         return (F.col(name) - scale["mean"]) / scale["deviation"]
 
-    def index(name: str, values: str) -> Column:
-        listed = F.nullifzero(F.array_position(values, F.col(name).cast("string")))
-        return F.coalesce(listed, F.array_position(values, OTHER)).cast("int") - 1
-
-    encoded = [*map(z_score, NUMERIC_FEATURES), *map(index, CATEGORICAL_FEATURES, _VALUES)]
-    return rows.withColumns(dict(zip(ENCODED, encoded))).select(
-        *_KEY, ID, LABEL, *ENCODED, "n_rows", "positives", "n_blocks"
-    )
+    encoded = [*map(z_score, NUMERIC_FEATURES), *[F.coalesce(index, "pooled") for index in INDEXES]]
+    return joined.withColumns(dict(zip(ENCODED, encoded))).select(*_KEY, ID, LABEL, *ENCODED, "n_blocks")
 
 
 def _pack(encoded: DataFrame) -> DataFrame:
@@ -186,13 +189,14 @@ def _fit_across_blocks(blocks: DataFrame, fits: DataFrame, most_blocks: int) ->
     def block_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = map(newton.fit_and_block, batch.to_dict("records"))
-            yield batch[[*_KEY, "part"]].assign(sums=[fit.sums(block) for fit, block in pairs])
+            sums = pd.DataFrame([asdict(fit.sums(block)) for fit, block in pairs], batch.index)
+            yield batch[[*_KEY, "part"]].join(sums)
 
     def advance(state: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
         if parts.empty:
             return state
         (row,) = state.to_dict("records")
-        fit = newton.Fit.from_row(row).advance(sum(parts["sums"]))
+        fit = newton.Fit.from_row(row).advance(newton.Sums.total(parts.itertuples()))
         return pd.DataFrame([{"origin": row["origin"], **asdict(fit)}])
 
     for _ in range(newton.MAX_PASSES):
@@ -200,7 +204,7 @@ def _fit_across_blocks(blocks: DataFrame, fits: DataFrame, most_blocks: int) ->
         if not unfinished.n_rows:
             return fits
         partials = unfinished.attach(blocks, _KEY, "inner").mapInPandas(
-            block_sums, "origin string, part int, sums array<double>"
+            block_sums, f"origin string, part int, {newton.Sums.SCHEMA}"
         )
         totals = combine_parts(partials, "origin", most_blocks).groupBy(_KEY)
         fits = pin(fits.groupBy(_KEY).cogroup(totals).applyInPandas(advance, _FIT_SCHEMA))

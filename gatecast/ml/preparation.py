@@ -7,7 +7,8 @@ index per category, and the dense row, a sparse vector or a linear score follow
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -28,18 +29,17 @@ from gatecast.ml.categories import (
 )
 from gatecast.ml.scaling import Scale, cap_wind, fit_scales
 from gatecast.operators.frames import number_columns
-from gatecast.schemas import CATEGORICAL_FEATURES, ID, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
-from gatecast.session import concurrently, pin
+from gatecast.operators.joins import Lookup
+from gatecast.schemas import CATEGORICAL_FEATURES, FEATURES, ID, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
+from gatecast.session import concurrently, pin, small_table
 from gatecast.sources.files import Folder
 
 Z_SCORES = tuple(f"{name}_z" for name in NUMERIC_FEATURES)
 INDEXES = tuple(f"{name}_index" for name in CATEGORICAL_FEATURES)
 ENCODED = (*Z_SCORES, *INDEXES)
 
-# Fitted state is held in memory, like the models that are fitted on it.
-MAX_INDICATORS = 1 << 16
-
-_FEWEST_ROWS_PER_TASK = 2000
+# Training rows are dealt to the square root of so many times fewer tasks, or to more if those overflow.
+_ROWS_PER_SQUARED_TASK = 1600
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -55,14 +55,14 @@ class Category:
         n_rows = sum(self.counts)
         return [Scale.of_indicator(count / n_rows) for count in self.counts]
 
-    def index(self, value: Column) -> Column:
-        """The value's place in ``values``, or one past the end for a value not seen in training."""
-        unseen = len(self.values)
-        filled = [at for at, known in enumerate(self.values) if known is not None]
-        common_first = sorted(filled, key=lambda at: -self.counts[at])
-        texts = constant_array([str(self.values[at]) for at in common_first], "string")
-        found = F.array_position(texts, value.cast("string"))
-        return F.coalesce(constant_array([unseen, *common_first], "int")[found], F.lit(len(filled)))
+    def with_index(self, rows: DataFrame, name: str, output: str) -> DataFrame:
+        """Add the place in ``values`` of column ``name``, or one past the end for an unseen value."""
+        filled = [(value, at) for at, value in enumerate(self.values) if value is not None]
+        table = small_table(rows.sparkSession, filled, f"{name} {FEATURES.types[name]}, {output} int")
+        n_bytes = sum(16 + len(str(value).encode()) for value, _ in filled)
+        indexed = Lookup(table, len(filled), n_bytes).attach(rows, [name])
+        unlisted = F.when(F.isnull(name), len(filled)).otherwise(len(self.values))
+        return indexed.withColumn(output, F.coalesce(output, unlisted))
 
     def indicators(self, index: Column) -> Column:
         """The standardised indicators: a constant row in which at most one entry is exchanged."""
@@ -74,7 +74,10 @@ class Category:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The fitted preparation: scales, category values and rare destinations."""
+    """The fitted preparation: scales, category values and rare destinations.
+
+    Like the models that are fitted on it, it has an entry per feature, however many those are.
+    """
 
     numbers: dict[str, Scale]
     categories: dict[str, Category]
@@ -93,12 +96,10 @@ class Preprocessor:
         pooled, rare = concurrently(
             training.sparkSession,
             [
-                pool_rare_counts(counts, below=rare_below).limit(MAX_INDICATORS + 1).collect,
+                pool_rare_counts(counts, below=rare_below).collect,
                 lambda: RareValues.from_counts(counts, below=rare_below),
             ],
         )
-        if len(pooled) > MAX_INDICATORS:
-            raise ValueError(f"The categories have more than {MAX_INDICATORS} values to encode")
 
         def category(name: str) -> Category:
             read = int if name in number_columns(training) else str
@@ -157,8 +158,10 @@ class Preprocessor:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Group rare destinations, and add the ``ENCODED`` columns. Nothing is capped here."""
         z_scores = [scale.apply(F.col(name)) for name, scale in self.numbers.items()]
-        indexes = [category.index(F.col(name)) for name, category in self.categories.items()]
-        return self.rare.group(rows).withColumns(dict(zip(ENCODED, [*z_scores, *indexes])))
+        encoded = self.rare.group(rows).withColumns(dict(zip(Z_SCORES, z_scores)))
+        for (name, category), output in zip(self.categories.items(), INDEXES):
+            encoded = category.with_index(encoded, name, output)
+        return encoded.select(*rows.columns, *ENCODED)
 
     def dense_features(self) -> Column:
         """The design matrix row of an encoded row. Null numbers stay null."""
@@ -191,29 +194,34 @@ class Preprocessor:
             rows = stage.transform(rows)
         return rows.drop("_unscaled", *blocks)
 
-    def linear_scores(
-        self, coefficients: np.ndarray, intercepts: np.ndarray
-    ) -> Callable[[Column | int], Column]:
-        """For linear models on the design matrix, one per row: a model's score of an encoded row.
-
-        Indicators are folded into a table of one term per category value, so a score takes eight
-        lookups however wide the matrix is.
+    def with_linear_scores(
+        self,
+        encoded: DataFrame,
+        coefficients: np.ndarray,
+        intercepts: np.ndarray,
+        models: Mapping[str, Column | int],
+    ) -> DataFrame:
+        """Add named scores of linear models on the design matrix, each by its row in ``coefficients``.
+
+        Indicators are folded into a table of one term per category value and model, so a score takes
+        four joins and eight lookups however wide the matrix is.
         """
         means, deviations = self.encoded_scales
         slopes = coefficients / deviations
-        block_ends = list(accumulate(self.levels, initial=len(self.numbers)))[1:]
-        with_unseen = np.insert(slopes, block_ends, 0.0, axis=1)
-        table = np.column_stack([intercepts - slopes @ means, with_unseen])
-        terms = constant_array(table.ravel().tolist(), "double")
-        starts = list(accumulate((n + 1 for n in self.levels), initial=1 + len(self.numbers)))
+        starts = list(accumulate(self.levels[:-1], initial=len(self.numbers)))
+        of_numbers, *of_categories = np.split(slopes, starts, axis=1)
+        joined = encoded
+        for name, block in zip(INDEXES, of_categories):
+            table = small_table(self.spark, enumerate(block.T), f"{name} int, {name}_terms array<double>")
+            joined = Lookup(table, block.shape[1], block.nbytes + 32 * block.shape[1]).attach(joined, [name])
+        offsets, *factors = [constant_array(row, "double") for row in (intercepts - slopes @ means, *of_numbers.T)]
 
         def score(model: Column | int) -> Column:
-            row = model * table.shape[1]
-            numbers = [terms[row + at] * F.col(name) for at, name in enumerate(Z_SCORES, start=1)]
-            categories = [terms[F.col(name) + (row + at)] for at, name in zip(starts, INDEXES)]
-            return total([terms[row], *numbers, *categories])
+            numbers = [factor[model] * F.col(name) for factor, name in zip(factors, Z_SCORES)]
+            categories = [F.zeroifnull(F.col(f"{name}_terms")[model]) for name in INDEXES]
+            return total([offsets[model], *numbers, *categories])
 
-        return score
+        return joined.select(*encoded.columns, *[score(model).alias(name) for name, model in models.items()])
 
 
 def is_complete() -> Column:
@@ -246,13 +254,21 @@ class TrainingSet:
     def of_encoded(
         cls, encoded: DataFrame, preprocessor: Preprocessor, sizes: dict[int, int]
     ) -> TrainingSet:
-        """Deal rows to tasks by id, so that a seeded model does not depend on how they were stored."""
+        """Deal rows to tasks by id and row count alone.
+
+        Spark seeds its samples per task, so a seeded model then depends neither on how the rows were
+        stored nor on the machines that fit it.
+        """
         n_rows = sum(sizes.values())
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK + 1)
+        tasks = math.ceil(max(1, math.sqrt(n_rows / _ROWS_PER_SQUARED_TASK), n_rows / _MOST_ROWS_PER_TASK))
         dealt = encoded.select(ID, LABEL, *ENCODED).repartition(tasks, ID).sortWithinPartitions(ID)
         return cls(pin(dealt), preprocessor, sizes)
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """Labels and sparse ``features`` for Spark ML, built once for all models of a search."""
+        return pin(self.preprocessor.with_sparse_features(self.rows).select(LABEL, "features"))
+
     def where(self, condition: Column) -> TrainingSet:
         """Some of the rows, prepared as they are."""
         rows = self.rows.where(condition)

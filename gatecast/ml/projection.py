@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.sql import DataFrame
 
 from gatecast.ml import newton, passes
@@ -12,38 +14,74 @@ from gatecast.schemas import ID, LABEL
 
 DEFAULT_COMPONENTS = 3
 
+# The eigenvector search: directions beyond the wanted ones, products per restart, and when to end.
+_SPARE_DIRECTIONS = 3
+_KRYLOV_STEPS = 20
+_MAX_RESTARTS = 1000
+_RESIDUAL = 1e-11
+
+# A symmetric matrix, known by its product with a vector.
+Operator = Callable[[np.ndarray], np.ndarray]
+
 
 def component_names(k: int = DEFAULT_COMPONENTS) -> list[str]:
     return [f"pc{at + 1}" for at in range(k)]
 
 
-def covariance(training: TrainingSet) -> np.ndarray:
-    """The covariance of the design matrix from one pass, where Spark ML's PCA takes three.
+def covariance(training: TrainingSet) -> Operator:
+    """The covariance of the design matrix, from the sparse products that one pass adds up.
 
     At zero coefficients every row's logistic curvature is a quarter. With a cost of 4, the Hessian
     is therefore the matrix of plain products, and its intercept row holds the sums.
     """
     means, deviations = training.preprocessor.encoded_scales
     at_zero = newton.Fit.start(training.preprocessor.levels, means, deviations, np.full(2, 4.0))
-    _, products = at_zero.gradient_and_hessian(passes.total_sums({0: at_zero}, training.rows)[0])
-    moments = products / max(products[0, 0], 1)
-    centred = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
-    return centred / np.outer(deviations, deviations)
+    products = passes.total_sums({0: at_zero}, training.rows).get(0)
+    if products is None:
+        return np.zeros_like
+    n_rows, totals = products.dense_rows[0, 0], products.dense_rows[0, 1:]
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        scaled = vector / deviations
+        centred = np.concatenate([[-(totals @ scaled) / n_rows], scaled])
+        return products.times(centred)[1:] / (n_rows * deviations)
+
+    return times
+
+
+def leading_eigenvectors(times: Operator, width: int, k: int) -> np.ndarray:
+    """The ``k`` eigenvectors of greatest value, as rows, by restarted block Lanczos iteration."""
+    random = np.random.default_rng(0)
+    block = random.normal(size=(k + _SPARE_DIRECTIONS, width))
+    for _ in range(_MAX_RESTARTS):
+        basis = images = np.empty((0, width))
+        for _ in range(min(_KRYLOV_STEPS, math.ceil(width / len(block)))):
+            block = block[: width - len(basis)]
+            for _ in range(2):
+                block = np.linalg.qr((block - block @ basis.T @ basis).T).Q.T
+            image = np.array([times(vector) for vector in block])
+            basis, images = np.vstack([basis, block]), np.vstack([images, image])
+            # A trace of noise gives new directions where the products lead back into the basis.
+            block = image + random.normal(size=image.shape) * 1e-13 / math.sqrt(width)
+        values, vectors = np.linalg.eigh(basis @ images.T)
+        best = vectors.T[::-1][: k + _SPARE_DIRECTIONS]
+        block = best @ basis
+        residuals = best[:k] @ images - values[::-1][:k, None] * block[:k]
+        if np.abs(residuals).max() <= _RESIDUAL * max(1.0, values[-1]):
+            return block[:k]
+    raise ArithmeticError("The principal components did not converge")
 
 
 def principal_directions(training: TrainingSet, k: int = DEFAULT_COMPONENTS) -> np.ndarray:
     """The ``k`` unit directions of greatest variance, each with its largest loading positive."""
-    if len(training.preprocessor.feature_names) > newton.MAX_FEATURES:
-        vectors = training.preprocessor.with_sparse_features(training.rows)
-        directions = PCA(k=k, inputCol="features").fit(vectors).pc.toArray().T
-    else:
-        directions = np.linalg.eigh(covariance(training)).eigenvectors.T[::-1][:k]
+    directions = leading_eigenvectors(covariance(training), len(training.preprocessor.feature_names), k)
     largest = directions[np.arange(k), np.abs(directions).argmax(axis=1)]
     return directions * np.sign(largest)[:, None]
 
 
 def project(training: TrainingSet, k: int = DEFAULT_COMPONENTS) -> DataFrame:
     """Each training row's id, label and centred coordinates ``pc1`` to ``pc<k>``."""
-    coordinate = training.preprocessor.linear_scores(principal_directions(training, k), np.zeros(k))
-    axes = [coordinate(at).alias(name) for at, name in enumerate(component_names(k))]
-    return training.rows.select(ID, LABEL, *axes)
+    axes = {name: at for at, name in enumerate(component_names(k))}
+    directions = principal_directions(training, k)
+    points = training.preprocessor.with_linear_scores(training.rows, directions, np.zeros(k), axes)
+    return points.select(ID, LABEL, *axes)

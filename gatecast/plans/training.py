@@ -23,6 +23,7 @@ from gatecast.operators.sampling import TEST, TRAIN, VALIDATION
 from gatecast.plans.preparation import PREPARED, PREPROCESSOR, SPLIT_REPORT
 from gatecast.schemas import DEFAULT_SEED, ID, LABEL, MODEL_INPUTS
 from gatecast.session import concurrently, spread
+from gatecast.sources.files import Folder
 from gatecast.sources.store import Store
 
 METRICS = "metrics"
@@ -33,10 +34,14 @@ EXPLANATION_COMPARISON = "explanation_comparison"
 
 @dataclass(frozen=True)
 class Splits:
-    """Rows to fit on, and feature rows to validate on. The test split has no place here."""
+    """Rows to fit on, and feature rows to validate on. The test split has no place here.
+
+    ``fingerprint`` names exactly these rows, and lets a search on them resume after a stop.
+    """
 
     training: TrainingSet
     validation: DataFrame | None = None
+    fingerprint: str | None = None
 
     @classmethod
     def load(cls, prepared: Store) -> Splits:
@@ -46,7 +51,14 @@ class Splits:
         training = rows.where(F.col("split") == TRAIN)
         validation = rows.where(F.col("split") == VALIDATION).select(ID, LABEL, *MODEL_INPUTS)
         preprocessor = Preprocessor.load(prepared.spark, snapshot.location(PREPROCESSOR))
-        return cls(TrainingSet.of_encoded(training, preprocessor, class_sizes(training)), validation)
+        dealt = TrainingSet.of_encoded(training, preprocessor, class_sizes(training))
+        return cls(dealt, validation, snapshot.fingerprint(PREPARED.name))
+
+    def progress(self, output: Store, search: str) -> Folder | None:
+        """Where a search on these rows saves the score of each finished point."""
+        if self.fingerprint is None:
+            return None
+        return Folder(output.spark, output.root / f"_searches/{search}-{self.fingerprint}")
 
     def evaluate(self, models: Mapping[str, Model]) -> Evaluation:
         """Score each split with each model, and evaluate them all together."""
@@ -85,7 +97,8 @@ def tune_on_holdout(
     name: str, classifier: Classifier, grid: tuning.Grid, splits: Splits, output: Store
 ) -> tuning.Search:
     """Search by validation AUC, and publish the winner as ``name`` with reports ``<name>_...``."""
-    search = tuning.holdout_search(classifier, grid, splits.training, splits.validation)
+    progress = splits.progress(output, f"{name}-holdout")
+    search = tuning.holdout_search(classifier, grid, splits.training, splits.validation, progress)
     _publish_search(name, search, "val_auc", splits, output)
     return search
 
@@ -99,7 +112,8 @@ def tune_by_cross_validation(
     seed: int = DEFAULT_SEED,
 ) -> tuning.Search:
     """Search by mean AUC over five folds, and publish the refitted winner with its reports."""
-    search = tuning.cross_validated_search(classifier, grid, splits.training, seed=seed)
+    progress = splits.progress(output, f"{name}-folds{seed}")
+    search = tuning.cross_validated_search(classifier, grid, splits.training, seed=seed, progress=progress)
     _publish_search(name, search, "mean_auc", splits, output)
     return search
 

@@ -9,7 +9,10 @@ from gatecast.ml.attribution import KERNEL_WIDTH, Leaves
 from gatecast.ml.preparation import TrainingSet, complete_rows
 from gatecast.ml.trees import Forest
 from gatecast.plans.training import explain_forest
+from gatecast.queries.features import feature_history
+from gatecast.queries.models import compare_model_explanations
 from gatecast.queries.preparation import is_training
+from gatecast.schemas import MODEL_INPUTS
 
 
 def test_closed_forms_equal_their_definitions():
@@ -53,3 +56,19 @@ def test_every_flights_shapley_values_add_up_to_the_forests_own_score(history, s
     assert comparison.importance.sum() == pytest.approx(1)
     assert sorted(comparison.shapley_rank) == list(range(1, 9))
     assert (comparison.local_correlation > 0.9).all()
+
+
+def test_the_comparison_of_the_standard_forest_covers_every_input_and_flight(spark, small_tables):
+    features = feature_history(spark, small_tables)
+    forest = Forest().fit(TrainingSet.of(features.where(is_training())))
+    shares = forest.ranked_importances().toPandas()
+    found = compare_model_explanations(spark, small_tables).toPandas().set_index("feature")
+    assert sorted(found.index) == sorted(MODEL_INPUTS)
+    assert (found.n_flights == complete_rows(features).count()).all()
+    for name, share in found.importance.items():
+        assert share == pytest.approx(shares.importance[shares.feature.str.startswith(name)].sum())
+    views = {"importance": "importance", "shapley": "mean_abs_shapley", "surrogate": "mean_abs_surrogate"}
+    for view, column in views.items():
+        assert list(found[f"{view}_rank"]) == list(found[column].rank(ascending=False))
+    used = found[found.importance > 0]
+    assert used.local_correlation.between(0.9, 1).all() and used.sign_agreement.between(0.8, 1).all()

@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gatecast.operators.sampling import stratified_split
+from gatecast.operators.sampling import stratified_folds, stratified_split
 from gatecast.queries import models, preparation, profile, streams
-from gatecast.schemas import MODEL_INPUTS
+from gatecast.schemas import CATEGORICAL_FEATURES, MODEL_INPUTS, NUMERIC_FEATURES
 from tests import brute_force
 from tests.comparing import assert_rows
 
@@ -104,3 +104,109 @@ def test_training_reports_the_logistic_optimum_and_leaves_the_test_split_out(spa
         assert found.n_rows == metrics.n_rows["forest", name] == len(rows)
         assert found.tp == rows.delay_flag[scores > 0.5].sum()
         assert found.auc == pytest.approx(brute_force.pairwise_auc(rows.delay_flag, scores))
+
+
+def schema_of(rows) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+def test_prepared_rows_keep_their_nulls_and_the_split_its_sizes(spark, medium_tables, history):
+    split = preparation.stratified_split(spark, medium_tables)
+    prepared = preparation.prepare_training_set(spark, medium_tables)
+    assert schema_of(split) == "flight_id bigint, delay_flag int, split string"
+    assert schema_of(prepared) == (
+        "flight_id bigint, split string, delay_flag int, destination string, features array<double>"
+    )
+    assert_rows(prepared.select(split.columns), split.collect())
+    rows = history.toPandas().merge(prepared.toPandas(), on="flight_id", suffixes=("", "_out"), validate="1:1")
+    held_out = -(-history.count() // 5)
+    validation = -(-held_out // 5)
+    sizes = {"train": history.count() - held_out, "test": held_out - validation, "validation": validation}
+    for name, members in rows.groupby("split"):
+        assert len(members) == sizes[name]
+        assert members.delay_flag.sum() == pytest.approx(rows.delay_flag.mean() * len(members), abs=1.01)
+
+    train = rows.split == "train"
+    rows["wind_speed_kph"] = rows.wind_speed_kph.mask(train & (rows.wind_speed_kph > 350), 350)
+    seen = rows.destination.map(rows.destination[train].value_counts())
+    rows["destination"] = rows.destination.mask(seen < 100, "Other")
+    assert rows.destination.equals(rows.destination_out)
+    columns = [rows[name] for name in NUMERIC_FEATURES]
+    for name in CATEGORICAL_FEATURES:
+        columns += [rows[name] == value for value in sorted(rows[name][train].dropna().unique())]
+        columns += [rows[name].isna()] * bool(rows[name][train].isna().any())
+    matrix = pd.concat(columns, axis=1, ignore_index=True).astype(float)
+    assert matrix.isna().any(axis=None)
+    expected = (matrix - matrix[train].mean()) / matrix[train].std(ddof=0)
+    np.testing.assert_allclose(np.array(list(rows.features), float), expected, atol=1e-9)
+
+
+def test_principal_components_and_the_overlap_of_the_classes_on_them(spark, small_tables, flights):
+    (matrix,) = brute_force.design_matrices(flights.sort_index())
+    directions = np.linalg.svd(matrix, full_matrices=False).Vh[:3]
+    points = (matrix @ (directions.T * np.sign([max(one, key=abs) for one in directions]))).to_numpy()
+    labels = flights.delay_flag.sort_index().to_numpy()
+    projected = preparation.pca_project(spark, small_tables)
+    assert schema_of(projected) == "flight_id bigint, delay_flag int, pc1 double, pc2 double, pc3 double"
+    assert_rows(projected, zip(matrix.index, labels.tolist(), *points.T.tolist()), 1e-7)
+
+    nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort(kind="stable")[:, 1:16]
+    shares = (labels[nearest] == labels[:, None]).mean(axis=1)
+    classes = enumerate([labels == 0, labels == 1])
+    assert_rows(
+        preparation.class_separability(spark, small_tables),
+        [(label, int(own.sum()), own.mean(), shares[own].mean()) for label, own in classes],
+    )
+
+
+def test_the_summary_of_each_origins_model(spark, small_tables, flights):
+    expected = []
+    for origin, rows in flights.groupby("origin"):
+        (x,), y, area = brute_force.design_matrices(rows), rows.delay_flag, None
+        if y.nunique() == 2:
+            area = brute_force.pairwise_auc(y, brute_force.probabilities(x, balanced_optimum(rows)))
+        expected.append((origin, len(y), int(y.sum()), x.shape[1], area))
+    found = models.logistic_per_origin(spark, small_tables)
+    assert schema_of(found) == "origin string, n_rows bigint, positives bigint, n_features int, train_auc double"
+    assert_rows(found, expected, 1e-4)
+
+
+def test_all_twenty_points_on_five_folds(spark, small_tables, flights):
+    (x,), y = brute_force.design_matrices(flights), flights.delay_flag
+    folds = stratified_folds(spark.createDataFrame(y.reset_index()), 5).toPandas().set_index("flight_id").fold
+
+    def area(held_out: pd.Series, c: float, weight: int) -> float:
+        optimum = brute_force.logistic_optimum(x[~held_out], y[~held_out], c * np.where(y[~held_out], weight, 1))
+        return brute_force.pairwise_auc(y[held_out], brute_force.probabilities(x[held_out], optimum))
+
+    found = models.tune_logistic_cv(spark, small_tables)
+    assert schema_of(found) == "c double, positive_weight int, mean_auc double, is_best boolean"
+    results = found.collect()
+    assert [row[:2] for row in results] == [(c, w) for c in (0.01, 0.1, 1, 10, 100) for w in (1, 2, 3, 4)]
+    assert [row for row in results if row.is_best] == [max(results, key=lambda row: row.mean_auc)]
+    for row in results:
+        areas = [area(folds[y.index] == fold, *row[:2]) for fold in range(5)]
+        assert row.mean_auc == pytest.approx(np.mean(areas), abs=1e-4)
+
+
+def test_forest_importances_cover_every_feature(spark, small_tables, flights):
+    found = models.forest_feature_importance(spark, small_tables)
+    assert schema_of(found) == "feature string, importance double, importance_rank int"
+    ranked = found.toPandas().sort_values(["importance", "feature"], ascending=[False, True])
+    assert sorted(ranked.feature) == sorted(brute_force.design_matrices(flights)[0].columns)
+    assert list(ranked.importance_rank) == list(range(1, len(ranked) + 1))
+    assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.min() >= 0
+    assert {"visibility_km", "wind_speed_kph"} < set(ranked.feature[:5])
+
+
+def test_each_month_is_scored_by_the_optimum_of_the_months_before_it(spark, small_tables, flights):
+    expected = []
+    for start, month in list(flights.groupby(flights.flight_date.map(lambda day: day.replace(day=1))))[1:]:
+        before, y = flights[flights.flight_date < start], month.delay_flag
+        _, x = brute_force.design_matrices(before, month)
+        scores = brute_force.probabilities(x, balanced_optimum(before))
+        quality = brute_force.pairwise_auc(y, scores), ((scores - y) ** 2).mean()
+        expected.append((start, len(before), x.shape[1], len(y), int(y.sum()), *quality))
+    found = models.backtest_by_month(spark, small_tables)
+    assert found.columns == ["month_start", "n_train", "n_features", "n_rows", "positives", "auc", "brier_score"]
+    assert_rows(found, expected, 1e-5)

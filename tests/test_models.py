@@ -1,10 +1,11 @@
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from gatecast.ml import newton, tuning
@@ -67,9 +68,32 @@ def test_logistic_coefficients_are_the_optimum(logistic, optimum):
     )
 
 
-def test_a_design_too_wide_for_newton_reaches_the_same_model(splits, optimum, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_FEATURES", 0)
-    assert_rows(Logistic().fit(splits.training).named_coefficients(), optimum.items(), tolerance=5e-3)
+def test_a_seeded_forest_does_not_depend_on_the_number_of_cores(history, monkeypatch):
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = Forest(n_trees=10, max_depth=4).fit(TrainingSet.of(history.repartition(cores)))
+        scores.append(model.score(history).select("flight_id", "prediction"))
+    assert_rows(scores[0], scores[1].collect())
+
+
+def test_a_stopped_search_fits_only_the_points_that_are_left(splits, store, monkeypatch):
+    fitted, fit_each = [], Logistic.fit_each
+
+    def stopping_once(candidates, *arguments):
+        fitted.append(candidates[0].c)
+        if len(fitted) == 2:
+            raise OSError("made-up failure")
+        return fit_each(candidates, *arguments)
+
+    monkeypatch.setattr(Logistic, "candidates_at_once", 1)
+    monkeypatch.setattr(Logistic, "fit_each", staticmethod(stopping_once))
+    arguments = "best", Logistic(), {"c": [0.01, 100]}, replace(splits, fingerprint="rows"), store
+    with pytest.raises(OSError):
+        tune_on_holdout(*arguments)
+    search = tune_on_holdout(*arguments)
+    # The saved point wins, and only for that is it fitted once more.
+    assert fitted == [0.01, 100, 100, 0.01] and search.best_point == {"c": 0.01}
 
 
 def test_newton_steps_converge_on_separable_rows_and_at_any_weight():
@@ -78,8 +102,7 @@ def test_newton_steps_converge_on_separable_rows_and_at_any_weight():
         fit = newton.Fit.start(
             [2], np.array([0, 0.25, 0.75]), np.ones(3), np.array([cost, 5 * cost])
         ).solve(block)
-        gradient, _ = fit.gradient_and_hessian(fit.sums(block))
-        np.testing.assert_allclose(gradient, [0, *-fit.coefficients], atol=1e-3)
+        np.testing.assert_allclose(fit.sums(block).gradient, [0, *-fit.coefficients], atol=1e-3)
 
 
 def test_a_value_seen_in_one_class_only_costs_no_extra_passes():

@@ -14,7 +14,7 @@ from gatecast.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, look_up
 from gatecast.operators.ordering import number_rows, running_totals
 from gatecast.operators.rates import diversion_rates
 from gatecast.queries.matching import flights_and_weather
-from gatecast.session import small_table
+from gatecast.session import pin, small_table
 from tests.building import session_settings
 from tests.comparing import assert_rows
 
@@ -75,22 +75,33 @@ def test_running_totals_carry_across_ranges(spark, as_on_a_cluster, skewed_facts
 
 
 def test_partial_sums_are_added_in_levels(spark):
-    partials = spark.range(200).selectExpr("id % 2 AS model", "id DIV 2 AS part", "array(1D, id) AS sums")
-    combined = combine_parts(partials, "model", n_parts=100, at_most=1)
-    assert_rows(combined, [(0, 0, [100.0, 9900.0]), (1, 0, [100.0, 10000.0])])
-
-
-def test_pairing_lets_spark_split_a_heavy_slot(spark, as_on_a_cluster, medium_tables, capsys):
-    flights, weather = flights_and_weather(spark, medium_tables)
-    one_slot = {"origin": F.lit("ATL"), "flight_date": F.lit("2024-03-05").cast("date")}
-    crowd = flights.withColumns({**one_slot, "scheduled_dep_time": F.lit(835)})
-    thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, thresholds):
-        pairs = matching.pair_by_hour(flights.union(crowd).union(crowd), weather, matching.SAME_HOUR)
-        assert "skew=true" in final_plan(pairs.select("flight_number", "distance", "arr_delay"), capsys)
+    partials = spark.range(200).selectExpr(
+        "id % 2 AS model",
+        "id DIV 2 AS part",
+        "1D AS loss",
+        "array(double(id)) AS gradient",
+        "array(2D) AS dense",
+        "array(id % 4) AS cells",
+        "array(1D) AS curvatures",
+    )
+    assert_rows(
+        combine_parts(partials, "model", n_parts=100, at_most=1),
+        [(at, 0, 100.0, [9900.0 + 100 * at], [200.0], [at, at + 2], [50.0, 50.0]) for at in (0, 1)],
+    )
+
+
+def test_no_task_makes_a_quarter_of_the_pairs_of_a_slot_heavy_on_both_sides(spark):
+    airport = "if(id % 3 = 0, 'ATL', string(id % 100))"
+    flights = spark.range(6000).selectExpr(
+        "id", f"{airport} AS origin", "DATE '2024-03-05' AS flight_date", "835 AS scheduled_dep_time"
+    )
+    weather = spark.range(300).selectExpr(
+        "id AS temp_c", f"'K' || {airport} AS station", "TIMESTAMP_NTZ '2024-03-05 08:10' AS date"
+    )
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = matching.pair_by_hour(pin(flights), pin(weather), matching.SAME_HOUR)
+        assert largest_partition_share(pairs) < 0.25
+        assert pairs.count() == pairs.select("id", "temp_c").distinct().count() == 2000 * 100 + 4000 * 2
 
 
 def test_rates_read_two_columns_and_aggregate_before_the_shuffle(spark, small_tables, capsys):
