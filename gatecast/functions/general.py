@@ -42,6 +42,17 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A hash of columns that, unlike ``xxhash64`` alone, depends on which of them are null."""
+    return F.xxhash64(*[part for name in names for part in (F.isnull(name), F.col(name))])
+
+
+def digest_of(hashes: str) -> Column:
+    """An aggregate of row hashes that ignores their order but not their repeats, and cannot overflow."""
+    parts = [F.shiftrightunsigned(hashes, shift).bitwiseAND(0xFFFF) for shift in range(0, 64, 16)]
+    return F.xxhash64(*map(F.sum, parts))
+
+
 def constant_array(values: Iterable, kind: str) -> Column:
     """A constant array that reaches the JVM in one call, where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.plans import features
+from gatecast.plans import features, updates
+from gatecast.queries.ingest import APPENDED_OBSERVATIONS_SQL, MERGED_FLIGHTS_SQL
 from gatecast.queries.matching import READINGS_SQL, flights_and_weather, nearest_hour_sql
 from gatecast.schemas import DEFAULT_ORIGIN, FEATURES, FLIGHTS, ID, WEATHER
-from gatecast.sources.database import Database, embedded_options, options_from_environment
+from gatecast.session import spread
+from gatecast.sources.database import Database
 from gatecast.sources.store import Store
 from gatecast.sources.tables import read_table, store_with
 
 FIRST_NEW_DAY = date(2024, 3, 1)
+FIRST_PROMPT_DELIVERY = date(2025, 3, 3)
 
 
 def feature_table_sql(flights: str, weather: str, condition: str = "true") -> str:
@@ -81,6 +84,21 @@ REFRESHED_FEATURES_SQL = f"""
 """
 
 
+def apply_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's feature table after newer flight files, then older ones, then late weather."""
+    store = store_with(spark, data_dir, FLIGHTS, WEATHER)
+    features.build_feature_table(store, origin=None)
+    feed = spread(read_table(spark, data_dir, "flight_feed"))
+    is_prompt = F.col("delivered_at") >= F.lit(FIRST_PROMPT_DELIVERY)
+    updates.apply_flight_delivery(store, feed.where(is_prompt))
+    updates.apply_flight_delivery(store, feed.where(~is_prompt))
+    updates.apply_weather_delivery(store, read_table(spark, data_dir, "weather_feed"))
+    return store.read(FEATURES)
+
+
+CORRECTED_FEATURES_SQL = feature_table_sql(f"({MERGED_FLIGHTS_SQL})", f"({APPENDED_OBSERVATIONS_SQL})")
+
+
 def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as it reads back from a CSV export."""
     return features.export_features(feature_history(spark, data_dir), Store.scratch(spark))
@@ -100,7 +118,7 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``GATECAST_JDBC_`` variables name the database. Without them, a session on one machine uses
     one inside its own process.
     """
-    database = Database(spark, options_from_environment() or embedded_options(spark))
+    database = Database.configured_or_embedded(spark)
     database.append(FEATURES, feature_history(spark, data_dir))
     return database.read_table(FEATURES)
 

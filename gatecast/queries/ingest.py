@@ -12,7 +12,6 @@ from gatecast.operators.constraints import count_violations
 from gatecast.operators.weather import decode_true_units
 from gatecast.plans import loading, setup, weather
 from gatecast.schemas import (
-    ALL_STATION_WEATHER,
     FEATURES,
     FEED_NAME,
     FLIGHT_FEED_FIELDS,
@@ -296,8 +295,8 @@ TRUE_UNITS_SQL = f"""
 
 def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations after new and late reports are added, none of them twice."""
-    store = store_with(spark, data_dir, ALL_STATION_WEATHER)
-    before = store.read(ALL_STATION_WEATHER)
+    store = store_with(spark, data_dir, WEATHER)
+    before = store.read(WEATHER)
     added = weather.append_new_observations(store, read_table(spark, data_dir, "weather_feed"))
     return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 

@@ -13,20 +13,29 @@ _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration: SQL types by column name, its rules and its layout on disk."""
+    """A table's declaration: SQL types by column name, its rules and its layout on disk.
+
+    ``hidden`` columns are optional bookkeeping that a store keeps with each row and shows only on request.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
-    format: str = "parquet"
+    hidden: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, name: str, rows: DataFrame, **layout) -> Table:
         """Declare a table with the columns that ``rows`` has."""
         return cls(name, dict(rows.dtypes), **layout)
 
+    @property
+    def with_hidden(self) -> Table:
+        """The same table with its hidden columns shown."""
+        optional = {**self.defaults, **dict.fromkeys(self.hidden, "NULL")}
+        return replace(self, columns={**self.columns, **self.hidden}, defaults=optional, hidden={})
+
     @property
     def names(self) -> list[str]:
         return list(self.columns)
@@ -49,6 +58,9 @@ class Table:
         return {name: self.types[name] for name in names}
 
 
+# Where a feed row stood, and when its file came.
+DELIVERY_COLUMNS = {"source_file": "string", "line_no": "bigint", "delivered_at": "timestamp_ntz"}
+
 FLIGHTS = Table(
     "flights_raw",
     {
@@ -78,12 +90,14 @@ FLIGHTS = Table(
         "late_aircraft_delay": "double",
     },
     partition_by=("year", "month"),
+    hidden=DELIVERY_COLUMNS,
 )
 
 WEATHER = Table(
     "weather_raw",
     {
-        "station": "varchar(5)",
+        # Feeds include stations at no airport, whose ids may be of any length.
+        "station": "string",
         "date": "timestamp_ntz",
         "temp_c": "double",
         "wind_speed_kph": "double",
@@ -128,9 +142,6 @@ PREDICTIONS = Table(
 
 STORE_TABLES = (FLIGHTS, WEATHER, FEATURES, PREDICTIONS)
 
-# Network-wide feeds include stations at no airport, whose ids may be of any length.
-ALL_STATION_WEATHER = replace(WEATHER, columns={**WEATHER.columns, "station": "string"})
-
 # Flight columns that go by another name in the header of a delivered file.
 _HEADER_NAMES = {
     "flight_date": "fl_date",
@@ -146,8 +157,6 @@ FEED_NAME = {name: _HEADER_NAMES.get(name, name) for name in FLIGHTS.names}
 FLIGHT_FEED_FIELDS = tuple(FEED_NAME.values())
 WEATHER_FEED_FIELDS = ("station", "date", "tmp", "wnd", "vis")
 
-# Where a feed row stood, and when its file came.
-DELIVERY_COLUMNS = {"source_file": "string", "line_no": "bigint", "delivered_at": "timestamp_ntz"}
 FLIGHT_FEED = Table(
     "flight_feed", {**dict.fromkeys(FLIGHT_FEED_FIELDS, "string"), **DELIVERY_COLUMNS}
 )

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatecast.functions.csv_fields import split_fields, unquote
+from gatecast.functions.csv_fields import header_names, split_fields, unquote
 from gatecast.functions.general import computed_once
-from gatecast.operators.flight_feed import type_flights
+from gatecast.operators.flight_feed import HEADER_FAULTS, type_flights
 from gatecast.operators.joins import look_up
 from gatecast.schemas import FLIGHT_FEED, FLIGHT_FEED_FIELDS
 from gatecast.session import pin
@@ -50,9 +50,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flight_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered flight files as feed rows that know their file, line and time of delivery."""
-    rows = scan_fields(read_lines(spark, path), FLIGHT_FEED_FIELDS)
-    return rows.withColumnRenamed("file_name", "source_file").select(FLIGHT_FEED.names)
+    """Delivered flight files as feed rows that know their file, line and time of delivery.
+
+    ``HEADER_FAULTS`` names the columns that a row's file lacks, for which a load sets the row aside.
+    """
+    lines = read_lines(spark, path)
+    lacking = F.array_except(F.lit(list(FLIGHT_FEED_FIELDS)), header_names(F.col("line_text")))
+    faults = F.transform(lacking, lambda name: F.concat(name, F.lit("_missing"))).alias(HEADER_FAULTS)
+    headers = lines.where(_is_header()).select("file_name", faults)
+    rows = look_up(scan_fields(lines, FLIGHT_FEED_FIELDS), headers, ["file_name"])
+    return rows.withColumnRenamed("file_name", "source_file").select(*FLIGHT_FEED.names, HEADER_FAULTS)
 
 
 def _is_header() -> Column:
@@ -63,18 +70,12 @@ def _is_record() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def _header_names(header: Column) -> Column:
-    """The lower-case names in a header line; none if it is absent or empty."""
-    names = F.transform(split_fields(header), lambda field: F.lower(unquote(field)))
-    return F.when(header != "", names).otherwise(F.array())
-
-
 def scan_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named fields of each record as text: null if empty, cut off or not in the header."""
     positions = [F.array_position("header", name) for name in names]
     layouts = (
         lines.where(_is_header())
-        .withColumn("header", _header_names(F.col("line_text")))
+        .withColumn("header", header_names(F.col("line_text")))
         .select("file_name", F.array(*positions).cast("array<int>").alias("positions"))
     )
     records = look_up(lines.where(_is_record()), layouts, ["file_name"], "inner")
@@ -106,7 +107,7 @@ def check_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     files = lines.groupBy("file_name").agg(F.count_if(_is_record()).alias("n_lines"))
     headers = lines.where(_is_header()).select("file_name", "line_text")
     named = files.join(headers, "file_name", "left").withColumn(
-        "names", _header_names(F.col("line_text"))
+        "names", header_names(F.col("line_text"))
     )
     missing = F.array_except(F.lit(list(required)), "names")
     return named.select(

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gatecast.functions.csv_fields import header_names
 from gatecast.operators.frames import column_positions
-from gatecast.schemas import DELIVERY_COLUMNS, Table
-from gatecast.session import small_table
-from gatecast.sources.files import FILE_KEY, file_identity, path_of_file
+from gatecast.operators.joins import Lookup
+from gatecast.sources.files import FILE_KEY, file_identity
+from gatecast.sources.staging import Staging
 
 # Quotes are doubled and outer spaces belong to the value, as RFC 4180 has it.
 _DIALECT = {
@@ -44,35 +43,50 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: str) -> DataFr
 
 
 def read_delivery(
-    spark: SparkSession,
-    path: str | list[str],
+    staging: Staging,
+    path: str,
     names: Sequence[str],
     multiline: bool = False,
-    with_source: bool = False,
+    files: Column | None = None,
+    shape: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(*FILE_KEY),
 ) -> DataFrame:
-    """The named columns of the CSV files at ``path``, as text, and ``with_source`` their ``FILE_KEY``.
+    """Parse the CSV files at ``path`` once, into a staged table of the named columns as text.
 
-    Spark binds CSV columns by position, so the files are grouped by header and each layout gets a
-    scan of its own. Order, case and further columns do not matter; a file that lacks a name is
-    refused before any row is parsed. Set ``multiline`` if quoted fields may hold line breaks, at
-    the price that a file can no longer be split among tasks.
+    Order, case and further columns do not matter, and a file that lacks a name is refused. Files that
+    all have one layout take a single pass, in which Spark checks each header. If one differs, a first
+    pass finds every file's layout.
+
+    ``files`` is a condition on ``_metadata`` that spares other files from being opened. ``shape`` makes
+    what is to be staged from the named columns and ``FILE_KEY``. Set ``multiline`` if quoted fields may
+    hold line breaks, at the price that a file can no longer be split among tasks.
     """
-    source = dict(zip(FILE_KEY, file_identity())) if with_source else {}
-    layouts = _files_by_header(spark, path) if path else {}
-    scans = []
-    for header, files in layouts.items():
-        fields = next(csv.reader([header]))
-        positions = column_positions(fields, names, source=files[0])
-        scan = (
-            spark.read.options(**_READING, multiLine=multiline)
-            .schema(_text_schema(fields))
-            .csv(path if len(layouts) == 1 else files)
-        )
-        scans.append(scan.select(*[scan[at] for at in positions], *source.values()))
-    if not scans:
-        columns = {**dict.fromkeys(names, "string"), **{name: DELIVERY_COLUMNS[name] for name in source}}
-        return small_table(spark, [], Table("nothing", columns).schema)
-    return reduce(DataFrame.union, scans).toDF(*names, *source)
+    spark, wanted = staging.spark, F.lit(True) if files is None else files
+    openings = spark.read.text(path).where(wanted).where("_metadata.file_block_start = 0 AND value <> ''")
+    lines = openings.select(F.col("_metadata.file_path").alias("source_file"), "value")
+
+    def scan(fields: Sequence[str], **options: bool) -> DataFrame:
+        reader = spark.read.options(**_READING, **options, multiLine=multiline)
+        return reader.schema(_text_schema(fields)).csv(path).where(wanted)
+
+    file, header = lines.first() or (path, ",".join(names))
+    positions = column_positions(_fields(header), names, file)
+    alike = scan(_fields(header), enforceSchema=False)
+    picked = alike.select(*[alike[at] for at in positions], *file_identity())
+    try:
+        return staging.write(shape(picked.toDF(*names, *FILE_KEY)))
+    except Exception as error:
+        if "CSV header" not in str(error):
+            raise
+
+    layouts = _layouts(lines, names)
+    widest = scan([""] * layouts.rows.agg(F.max(F.array_max("positions"))).first()[0])
+    records = widest.select(F.array(*widest.columns).alias("fields"), *file_identity())
+    values = [F.element_at("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(names)]
+    return staging.write(shape(layouts.attach(records, ["source_file"]).select(*values, *FILE_KEY)))
+
+
+def _fields(header: str) -> list[str]:
+    return next(csv.reader([header]))
 
 
 def _text_schema(fields: Sequence[str]) -> StructType:
@@ -82,16 +96,14 @@ def _text_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
-    """File names by first line: one entry per file, like the listing that Spark plans from."""
-    first_lines = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
-    )
-    layouts = defaultdict(list)
-    for file, header in first_lines.collect():
-        layouts[header].append(path_of_file(file))
+def _layouts(lines: DataFrame, names: Sequence[str]) -> Lookup:
+    """The ``positions`` of the names, from 1, in each file's first line."""
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    headers = numbered.groupBy("source_file").agg(F.min_by("value", "position").alias("header"))
+    positions = F.array(*[F.array_position("names", name.lower()) for name in names]).cast("array<int>")
+    named = headers.withColumn("names", header_names(F.col("header"))).withColumn("positions", positions)
+    faulty = F.when(F.array_contains("positions", 0), F.col("header")).alias("faulty")
+    layouts = Lookup.of(named.select("source_file", "positions", faulty))
+    for file, _, header in layouts.rows.where("faulty IS NOT NULL").take(1):
+        column_positions(_fields(header), names, file)
     return layouts

@@ -3,19 +3,15 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A file that is written again under the same name is another delivery.
+# A file that is written again under the same name has to be looked at again.
 FILE_KEY = ("source_file", "delivered_at")
 
-_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
-
 
 class Folder:
     """A folder seen through Hadoop's file system API. Names are relative to it."""
@@ -37,6 +33,15 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted(status.getPath().toString().removeprefix(self / "") for status in found)
 
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._hadoop_path(self / name))
+
+    def rename(self, name: str, to: str) -> None:
+        target = self._hadoop_path(self / to)
+        self._fs.mkdirs(target.getParent())
+        if self.exists(to) or not self._fs.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"Cannot move {self / name} to {self / to}")
+
     def remove(self, name: str) -> None:
         """Delete a file or folder. Only for names that the caller itself made in this run."""
         self._fs.delete(self._hadoop_path(self / name), True)
@@ -78,8 +83,3 @@ def delivery_id(spark: SparkSession, path: str) -> str:
     """A digest that changes when a file at ``path`` is added, removed or rewritten."""
     digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*FILE_KEY))))
     return list_files(spark, path).agg(digest).first()[0]
-
-
-def path_of_file(uri: str) -> str:
-    """What a reader must be given to open exactly the file with this URI."""
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))

@@ -22,7 +22,7 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, scratch_folder(spark, "staging"))
         self._numbers = count()
         self._names: dict[DataFrame, str] = {}
@@ -36,9 +36,9 @@ class Staging:
     def write(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and free the shuffle files that it took."""
         name = str(next(self._numbers))
-        with dropping_shuffles(self._spark):
+        with dropping_shuffles(self.spark):
             rows.write.parquet(self._folder / name)
-        written = self._spark.read.schema(rows.schema).parquet(self._folder / name)
+        written = self.spark.read.schema(rows.schema).parquet(self._folder / name)
         self._names[written] = name
         return written
 
@@ -50,9 +50,12 @@ class Staging:
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete shuffle files as each action ends, not at some later garbage collection."""
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+    # Where it is on already, the user or a block in another thread has the last word.
+    turned_on = spark.conf.get(_DROP_SHUFFLES) != "true"
+    if turned_on:
+        spark.conf.set(_DROP_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLES, before)
+        if turned_on:
+            spark.conf.set(_DROP_SHUFFLES, "false")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.operators import weather
 from gatecast.plans.weather import UNDATED_REPORTS
-from gatecast.schemas import ALL_STATION_WEATHER, READINGS, WEATHER, Table
+from gatecast.schemas import READINGS, WEATHER, Table
 from gatecast.session import pin
 from gatecast.sources.store import Store, Transaction
 from gatecast.streaming.sink import start_into
@@ -32,7 +32,7 @@ def clean_reports(store: Store, reports: DataFrame, every: str | None = None) ->
 
     def append(change: Transaction, batch: DataFrame) -> None:
         change.append_each(
-            (ALL_STATION_WEATHER, weather.decode_reports(batch)),
+            (WEATHER, weather.decode_reports(batch)),
             (UNDATED_REPORTS, weather.undated_reports(batch)),
         )
 

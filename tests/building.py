@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.schemas import Table
@@ -83,6 +84,13 @@ def write_csv_file(path: Path, header: Sequence[str], records: Iterable[Mapping]
     return str(path)
 
 
+def read_csv_folder(uri: str) -> pd.DataFrame:
+    """All CSV files anywhere under a local folder, as a tool that knows nothing of stores sees them."""
+    files = Path(uri.removeprefix("file:")).rglob("*.csv")
+    tables = [pd.read_csv(file, float_precision="round_trip") for file in files]
+    return pd.concat([table for table in tables if len(table)])
+
+
 class Inbox:
     """A folder in which rows of a table arrive as Parquet files."""
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gatecast.ml import newton, projection
+from gatecast.ml import projection
 from gatecast.ml.categories import RareValues
 from gatecast.ml.preparation import Preprocessor, TrainingSet, complete_rows
 from gatecast.ml.scaling import fit_scales
@@ -15,7 +15,7 @@ from gatecast.plans import preparation
 from gatecast.schemas import FEATURES
 from gatecast.session import small_table
 from tests import brute_force
-from tests.building import feature_row, rows_of
+from tests.building import feature_row, read_csv_folder, rows_of
 from tests.comparing import assert_rows
 
 
@@ -72,14 +72,13 @@ def test_prepared_splits_equal_a_matrix_fitted_on_train_alone(history, store):
     assert sizes == {**prepared.split.value_counts(), "left_out": history.count() - len(prepared)}
 
     preparation.export_prepared_splits(store, store)
-    exported = store.read("validation_matrix").toPandas().set_index("flight_id").loc[parts[2].flight_id]
+    folder = store.export(preparation.SPLIT_EXPORT).path
+    exported = read_csv_folder(f"{folder}/validation_matrix").set_index("flight_id").loc[parts[2].flight_id]
     np.testing.assert_array_equal(exported, np.stack(parts[2].features))
-    assert "delay_flag" not in store.read("train_features").columns
+    assert "delay_flag" not in read_csv_folder(f"{folder}/train_features").columns
 
 
-@pytest.mark.parametrize("widest_by_one_pass", [newton.MAX_FEATURES, 0])
-def test_principal_components_equal_a_singular_value_decomposition(history, monkeypatch, widest_by_one_pass):
-    monkeypatch.setattr(newton, "MAX_FEATURES", widest_by_one_pass)
+def test_principal_components_equal_a_singular_value_decomposition(history):
     (matrix,) = brute_force.design_matrices(complete_rows(history).toPandas().set_index("flight_id"))
     directions = np.linalg.svd(matrix, full_matrices=False).Vh[:3]
     directions *= np.sign([max(direction, key=abs) for direction in directions])[:, None]
@@ -89,6 +88,13 @@ def test_principal_components_equal_a_singular_value_decomposition(history, monk
     )
 
 
+@pytest.mark.parametrize("spectrum", [[0] * 8, [5, 5, 5, 5, 1, 0, 0], [3, 2] + [0] * 300])
+def test_eigenvectors_are_found_where_values_tie_or_vanish(spectrum):
+    found = projection.leading_eigenvectors(lambda vector: spectrum * vector, len(spectrum), 3)
+    np.testing.assert_allclose(found @ found.T, np.eye(3), atol=1e-9)
+    np.testing.assert_allclose(found**2 @ spectrum, spectrum[:3], atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def points() -> pd.DataFrame:
     """A cloud, a tight cluster, a lattice full of ties, many points in one spot, and a far outlier."""

@@ -38,6 +38,7 @@ SQL_OF = {
     features.build_features: features.HUB_FEATURES_SQL,
     features.build_features_all_origins: features.NETWORK_FEATURES_SQL,
     features.refresh_features: features.REFRESHED_FEATURES_SQL,
+    features.apply_late_deliveries: features.CORRECTED_FEATURES_SQL,
     features.export_features: features.EXPORTED_FEATURES_SQL,
     features.database_round_trip: features.STORED_FEATURES_SQL,
     matching.assign_flight_ids: matching.FLIGHT_IDS_SQL,

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatecast.operators.constraints import ConstraintError
 from gatecast.operators.frames import MissingColumnsError
-from gatecast.plans.features import export_features
+from gatecast.plans.features import FEATURE_EXPORT, export_features
+from gatecast.plans.preparation import SPLIT_EXPORT, export_splits
 from gatecast.schemas import FEATURES, FLIGHTS, WEATHER
 from gatecast.session import small_table
 from gatecast.sources import archives
 from gatecast.sources.csv_files import read_delivery
 from gatecast.sources.database import Database, DatabaseLoadError, embedded_options, options_from_environment
-from tests.building import feature_row, flight, observation, rows_of, session_settings, values, write_csv_file
+from gatecast.sources.staging import Staging
+from tests.building import (
+    feature_row,
+    flight,
+    observation,
+    read_csv_folder,
+    rows_of,
+    session_settings,
+    values,
+    write_csv_file,
+)
 from tests.comparing import assert_rows
 
 ODD_TEXTS = [" a ", 'x,"y"', "Å7Ö", "a\\", "\\\"", "two\nlines", "cr\r\nlf", "NULL", "#1", '"', " ", None]
@@ -29,6 +41,24 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, store
     assert_rows(export_features(features, store), features.collect(), tolerance=0)
 
 
+def test_any_reader_finds_each_row_of_the_last_finished_export_once(spark, store):
+    for ids in ([1, 2], [2, 3]):
+        features = rows_of(spark, FEATURES, [feature_row(at, 0) for at in ids])
+        export_features(features, store)
+        export_splits(features.withColumn("split", F.lit("train")), store)
+    with pytest.raises(Exception, match="made-up failure"):
+        export_features(features.withColumn("temp_c", F.raise_error("made-up failure")), store)
+    for folder in (store.export(FEATURE_EXPORT).path, f"{store.export(SPLIT_EXPORT).path}/train_labels"):
+        assert sorted(read_csv_folder(folder).flight_id) == [2, 3]
+    assert sum(folder.endswith("-earlier") for folder in store.unused_folders()) == 2
+
+
+def test_an_export_leaves_a_folder_alone_that_it_did_not_make(spark, store):
+    store.root.make(FEATURE_EXPORT)
+    with pytest.raises(FileExistsError):
+        export_features(rows_of(spark, FEATURES, []), store)
+
+
 def test_empty_text_is_exported_as_null(spark, store):
     exported = export_features(rows_of(spark, FEATURES, [feature_row(1, 0, destination="")]), store)
     assert values(exported, "destination") == [None]
@@ -38,19 +68,30 @@ def test_delivered_files_are_read_by_name_whatever_their_layout(spark, tmp_path)
     write_csv_file(tmp_path / "one file.csv", ["A", "B", ""], [{"a": "1,2", "b": " x"}])
     write_csv_file(tmp_path / "two[1].csv", ["extra", "b", "a"], [{"extra": "p\nq", "a": "3", "b": 'y"'}])
     (tmp_path / "marked.csv").write_text("\ufeffa,b\n4\n5,z,surplus\n", encoding="utf-8")
-    delivered = read_delivery(spark, str(tmp_path), ["a", "b"], multiline=True)
+    delivered = read_delivery(Staging(spark), str(tmp_path), ["a", "b"], multiline=True)
     assert_rows(delivered, [("1,2", " x"), ("3", 'y"'), ("4", None), ("5", "z")])
 
 
 def test_a_quoted_empty_field_is_text_and_a_bare_one_is_null(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b\n"",\n')
-    assert_rows(read_delivery(spark, str(tmp_path), ["a", "b"]), [("", None)])
+    assert_rows(read_delivery(Staging(spark), str(tmp_path), ["a", "b"]), [("", None)])
+
+
+def test_a_file_with_two_columns_swapped_is_not_read_like_the_others(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("a,b\n" + "1,2\n" * 500)
+    (tmp_path / "swapped.csv").write_text("b,a\n2,1\n")
+    (tmp_path / "empty.csv").touch()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert_rows(read_delivery(Staging(spark), str(tmp_path), ["a", "b"]), [("1", "2")] * 501)
 
 
-def test_a_delivered_file_without_a_column_is_refused_by_name(spark, tmp_path):
+@pytest.mark.parametrize("n_sound_files", [0, 2])
+def test_a_delivered_file_without_a_column_is_refused_by_name(spark, tmp_path, n_sound_files):
+    for at in range(n_sound_files):
+        write_csv_file(tmp_path / f"{at}.csv", ["a", "b", "c"], [{"a": "1"}])
     write_csv_file(tmp_path / "short.csv", ["a"], [{"a": "1"}])
     with pytest.raises(MissingColumnsError, match="short.csv lacks required columns: b, c"):
-        read_delivery(spark, str(tmp_path), ["a", "b", "c"])
+        read_delivery(Staging(spark), str(tmp_path), ["a", "b", "c"])
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
