@@ -55,7 +55,7 @@ def stream_flight_weather_match(spark: SparkSession, data_dir: str) -> DataFrame
     store = Store.scratch(spark)
     streams = [stream_table(spark, data_dir, table) for table in (FLIGHTS, WEATHER)]
     matching.match_flights_to_weather(store, *streams).awaitTermination()
-    return store.read(matching.MATCHES)
+    return store.read(matching.MATCHES).drop("station_group")
 
 
 LABELLED_MATCHES_SQL = f"""

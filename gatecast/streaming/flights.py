@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.operators import flight_feed, rates
 from gatecast.plans.loading import SET_ASIDE
 from gatecast.schemas import FLIGHTS, Table
 from gatecast.session import pin, spread
-from gatecast.sources.store import Store, Transaction, clustered, partitions_of
+from gatecast.sources.store import Store, Transaction, partitions_of
 from gatecast.streaming.sink import start_into
 
 DIVERSION_RATES = Table(
@@ -27,14 +28,17 @@ DIVERSION_RATES = Table(
 def load_deliveries(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append delivered flights, storing one that is sent again unchanged only once.
 
-    Equal rows have the same year and month, so a batch is compared with those partitions only.
+    Equal rows have the same day, so a batch is compared with the stored rows of its own days only.
     """
 
     def append_unseen(change: Transaction, batch: DataFrame) -> None:
         vetted = flight_feed.vet(batch, flight_feed.overlong_text())
         arrived = pin(flight_feed.type_flights(spread(vetted.sound)))
         unseen = flight_feed.unseen_flights(arrived, change.read(FLIGHTS, partitions_of(arrived, FLIGHTS)))
-        change.append_each((FLIGHTS, clustered(unseen, FLIGHTS)), (SET_ASIDE, vetted.set_aside))
+        # Files in order of days let later batches skip the rest of a month.
+        order = *FLIGHTS.partition_by, "flight_date"
+        by_day = unseen.repartitionByRange(*order, F.xxhash64(*FLIGHTS.names)).sortWithinPartitions(*order)
+        change.append_each((FLIGHTS, by_day), (SET_ASIDE, vetted.set_aside))
 
     return start_into(store, "load_deliveries", feed, append_unseen, every)
 

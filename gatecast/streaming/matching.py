@@ -1,17 +1,19 @@
 """Match flights to weather while both arrive, in any order and however late.
 
 A stream-stream join could neither wait without limit nor take a match back. Instead two tables
-remember the flights and the best observation of every slot, both by day, and a day is matched anew
-whenever an observation for it arrives.
+remember the flights and the best observation of every slot, both by day and group of stations. Arriving
+flights are matched and appended; only where an observation arrives is that group's day matched anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatecast.functions.schedule import delay_flag
+from gatecast.functions.schedule import airport_station, delay_flag
 from gatecast.operators import matching
 from gatecast.operators.joins import Lookup
 from gatecast.schemas import FLIGHT_KEY, FLIGHTS, LABEL, READINGS, WEATHER, Table
@@ -22,42 +24,57 @@ from gatecast.streaming.sink import start_into
 _FLIGHT = FLIGHTS.types_of(*FLIGHT_KEY, "scheduled_dep_time")
 _OBSERVATION = {"observed_at": "timestamp_ntz", **WEATHER.types_of(*READINGS)}
 _SLOT = {"station": "string", "flight_date": "date", "dep_hour": "int"}
-_BY_DAY = ("flight_date",)
-
-DEPARTURES = Table("departures", {**_FLIGHT, LABEL: "int"}, partition_by=_BY_DAY)
-SLOT_WEATHER = Table("slot_weather", {**_SLOT, "hour_gap": "int", **_OBSERVATION}, partition_by=_BY_DAY)
-MATCHES = Table(
-    "flight_weather_matches",
-    {**_FLIGHT, "dep_hour": "int", **_OBSERVATION, LABEL: "int"},
-    partition_by=_BY_DAY,
+
+
+def _by_day_and_group(name: str, columns: dict[str, str]) -> Table:
+    return Table(name, {**columns, "station_group": "int"}, partition_by=("flight_date", "station_group"))
+
+
+DEPARTURES = _by_day_and_group("departures", {**_FLIGHT, LABEL: "int"})
+SLOT_WEATHER = _by_day_and_group("slot_weather", {**_SLOT, "hour_gap": "int", **_OBSERVATION})
+MATCHES = _by_day_and_group(
+    "flight_weather_matches", {**_FLIGHT, "dep_hour": "int", **_OBSERVATION, LABEL: "int"}
 )
 
 
 def match_flights_to_weather(
-    store: Store, flights: DataFrame, weather: DataFrame, every: str | None = None
+    store: Store, flights: DataFrame, weather: DataFrame, every: str | None = None, station_groups: int = 4
 ) -> StreamingQuery:
-    """Keep ``flight_weather_matches`` equal to the batch match of everything seen so far."""
+    """Keep ``flight_weather_matches`` equal to the batch match of everything seen so far.
+
+    More ``station_groups`` make a revision smaller and files more numerous. A store keeps the number
+    that it started with.
+    """
+    with store.transaction() as change:
+        groups = change.marks.setdefault("station groups", station_groups)
     departures = flights.dropna(subset=["flight_date", "origin", "scheduled_dep_time"]).select(
         *_FLIGHT, delay_flag(F.col("arr_delay")).alias(LABEL)
     )
     both = departures.unionByName(weather, allowMissingColumns=True)
-    return start_into(store, MATCHES.name, both, _revise_matches, every)
+    return start_into(store, MATCHES.name, both, partial(_revise_matches, groups=groups), every)
 
 
-def _revise_matches(change: Transaction, batch: DataFrame) -> None:
+def _revise_matches(change: Transaction, batch: DataFrame, groups: int) -> None:
     is_flight = F.col(LABEL).isNotNull()
 
+    def grouped(rows: DataFrame, station: Column) -> DataFrame:
+        return rows.withColumn("station_group", F.pmod(F.hash(station), groups))
+
+    def best(offers: DataFrame) -> DataFrame:
+        return grouped(matching.best_offers(offers), F.col("station"))
+
     def remember_flights() -> set[str]:
-        return change.append(DEPARTURES, clustered(batch.where(is_flight), DEPARTURES))
+        arrived = grouped(batch.where(is_flight), airport_station(F.col("origin")))
+        return change.append(DEPARTURES, clustered(arrived, DEPARTURES))
 
     def improve_slots() -> set[str]:
-        offers = matching.offers(batch.where(~is_flight).select(WEATHER.names))
-        return change.merge(SLOT_WEATHER, pin(matching.best_offers(offers)), matching.best_offers)
-
-    days = set.union(*concurrently(batch.sparkSession, [remember_flights, improve_slots]))
-    if days:
-        slots = Lookup.of_stored(change.read(SLOT_WEATHER, days))
-        departures = matching.with_slot(change.read(DEPARTURES, days))
-        matches = slots.attach(departures, matching.SLOT, "inner")
-        # A broadcast join leaves the flights as they are stored, by day.
-        change.replace(MATCHES, matches if slots.fits_broadcast else clustered(matches, MATCHES), days)
+        offers = matching.nearest_offers(batch.where(~is_flight).select(WEATHER.names))
+        return change.merge(SLOT_WEATHER, pin(grouped(offers, F.col("station"))), best)
+
+    extended, revised = concurrently(batch.sparkSession, [remember_flights, improve_slots])
+    if extended or revised:
+        slots = Lookup.of_stored(change.read(SLOT_WEATHER, extended | revised).drop("station_group"))
+        due = change.read(DEPARTURES, revised).union(change.last_written(DEPARTURES, extended - revised))
+        matches = slots.attach(matching.with_slot(due), matching.SLOT, "inner")
+        # A broadcast join leaves the flights in the folders that they are stored by.
+        change.replace(MATCHES, matches if slots.fits_broadcast else clustered(matches, MATCHES), revised)
