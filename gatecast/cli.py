@@ -9,9 +9,23 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from gatecast.ml.backtest import backtest_by_month
+from gatecast.ml.logistic import Logistic
 from gatecast.ml.persistence import load_model
 from gatecast.ml.tuning import FULL_FOREST_GRID, SMALL_FOREST_GRID
-from gatecast.plans import features, loading, preparation, profile, scoring, setup, study, training, weather
+from gatecast.plans import (
+    features,
+    loading,
+    preparation,
+    profile,
+    scoring,
+    setup,
+    study,
+    training,
+    updates,
+    weather,
+)
+from gatecast.plans.database import export_to_training_set, feeds_to_database
 from gatecast.schemas import (
     DEFAULT_MONTH,
     DEFAULT_ORIGIN,
@@ -24,10 +38,11 @@ from gatecast.schemas import (
     WEATHER_FEED,
     WEATHER_FEED_FIELDS,
 )
-from gatecast.session import build_session
+from gatecast.session import build_session, pin
 from gatecast.sources.archives import read_flight_feed
-from gatecast.sources.csv_files import read_delivery
+from gatecast.sources.csv_files import read_csv, read_delivery
 from gatecast.sources.database import Database, options_from_environment
+from gatecast.sources.staging import Staging
 from gatecast.sources.store import Store
 from gatecast.sources.tables import stream_files
 from gatecast.streaming import flights as flight_streams
@@ -42,6 +57,7 @@ Arguments = argparse.Namespace
 Command = Callable[[Store, Arguments], DataFrame | None]
 
 _SHOWN_ROWS = 100
+_MAIN_TABLES = {table.name: table for table in STORE_TABLES}
 _FOREST_GRIDS = {"small": SMALL_FOREST_GRID, "full": FULL_FOREST_GRID}
 _SINGLE_INPUT_STREAMS = {
     "clean-weather": (weather_streams.clean_reports, WEATHER_FEED),
@@ -60,7 +76,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "reports": {"required": True, "help": "file, folder or glob of raw station CSV files"},
     "weather": {"required": True, "help": "file, folder or glob of cleaned weather"},
     "source": {"required": True, "help": "folder in which Parquet files arrive"},
-    "features": {"help": "Parquet feature table (default: the store's own)"},
+    "features": {"help": "Parquet folder, 'csv:' and an export's folder, or 'database' (default: the store)"},
+    "export": {"help": "folder of a CSV export (default: export the database's feature table)"},
+    "from-database": {"action": "store_true", "help": "read flights and weather from the database"},
+    "refresh": {"action": "store_true", "help": "also bring the feature table up to date"},
+    "tables": {"required": True, "nargs": "+", "choices": _MAIN_TABLES},
     "origin": {"type": _or_all(str), "default": DEFAULT_ORIGIN, "help": "airport code, or 'all'"},
     "month": {"type": _or_all(int), "default": DEFAULT_MONTH, "help": "1 to 12, or 'all'"},
     "station": {"help": "name to give to the reporting station"},
@@ -72,7 +92,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "complete-only": {"action": "store_true", "help": "leave out rows with a null feature"},
     "encoded-only": {"action": "store_true", "help": "do not spell out the design matrix"},
     "search": {"required": True, "choices": study.SEARCHES},
-    "forest-grid": {"choices": _FOREST_GRIDS, "default": "small"},
+    "forest-grid": {"choices": _FOREST_GRIDS, "default": "full"},
     "model": {"default": "logistic", "help": "name of a model in the store"},
     "table": {"required": True, "help": "name of a table in the store"},
     "job": {"required": True, "choices": _SINGLE_INPUT_STREAMS},
@@ -89,8 +109,21 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _database(store: Store) -> Database:
+    if "url" not in (options := options_from_environment()):
+        raise SystemExit("Set GATECAST_JDBC_URL to the database")
+    return Database(store.spark, options)
+
+
 def _features(store: Store, given: Arguments) -> DataFrame:
-    return store.spark.read.parquet(given.features) if given.features else store.read(FEATURES.name)
+    if not given.features:
+        return store.read(FEATURES.name)
+    # Jobs make several passes, for which neither a database nor a CSV parser should be asked again.
+    if given.features == "database":
+        return pin(_database(store).read_table(FEATURES))
+    if given.features.startswith("csv:"):
+        return pin(read_csv(store.spark, given.features.removeprefix("csv:"), FEATURES.schema))
+    return store.spark.read.parquet(given.features)
 
 
 def _study(given: Arguments, **more: Any) -> study.Study:
@@ -127,29 +160,35 @@ def _publish_files(store: Store, given: Arguments) -> DataFrame:
     return loading.publish_validated_files(store, feed).where("NOT published")
 
 
-@_command("merge-corrections", "flights")
+@_command("merge-corrections", "flights", "refresh")
 def _merge_corrections(store: Store, given: Arguments) -> DataFrame:
     """Let the newest delivered version of each flight replace the stored one."""
-    loading.merge_corrections(store, read_flight_feed(store.spark, given.flights))
+    merge = updates.apply_flight_delivery if given.refresh else loading.merge_corrections
+    merge(store, read_flight_feed(store.spark, given.flights))
     return store.read(loading.LAST_MERGE).groupBy("outcome").count()
 
 
-@_command("append-weather", "reports", "multiline")
-def _append_weather(store: Store, given: Arguments) -> DataFrame:
+@_command("append-weather", "reports", "multiline", "refresh")
+def _append_weather(store: Store, given: Arguments) -> None:
     """Add the station reports that are not stored yet."""
-    reports = read_delivery(store.spark, given.reports, WEATHER_FEED_FIELDS, given.multiline)
-    return weather.append_new_observations(store, reports).groupBy().count()
+    append = updates.apply_weather_delivery if given.refresh else weather.append_new_observations
+    with Staging(store.spark) as staging:
+        append(store, read_delivery(staging, given.reports, WEATHER_FEED_FIELDS, given.multiline))
 
 
-@_command("build-features", "origin")
+@_command("build-features", "origin", "from-database")
 def _build_features(store: Store, given: Arguments) -> None:
     """Rebuild the feature table."""
-    features.build_feature_table(store, given.origin)
+    if given.from_database:
+        raw = [pin(_database(store).read_table(table)) for table in (FLIGHTS, WEATHER)]
+        features.publish_features(store, *raw, given.origin)
+    else:
+        features.build_feature_table(store, given.origin)
 
 
 @_command("refresh-features")
 def _refresh_features(store: Store, given: Arguments) -> None:
-    """Extend the feature table by newly loaded days."""
+    """Match again the days whose flights or weather have changed."""
     features.refresh_feature_table(store)
 
 
@@ -157,14 +196,27 @@ def _refresh_features(store: Store, given: Arguments) -> None:
 def _export_features(store: Store, given: Arguments) -> None:
     """Write the feature table as CSV, and print its folder."""
     features.export_features(_features(store, given), store)
-    print(store.location(features.FEATURE_EXPORT.name))
+    print(store.export(features.FEATURE_EXPORT).path)
 
 
-@_command("to-database", "table")
+@_command("to-database", "tables")
 def _to_database(store: Store, given: Arguments) -> None:
-    """Insert one of the four main tables into the database that GATECAST_JDBC_URL names."""
-    table = {table.name: table for table in STORE_TABLES}[given.table]
-    print(Database(store.spark, options_from_environment()).append(table, store.read(table)))
+    """Insert main tables, all or none, into the database that GATECAST_JDBC_URL names."""
+    snapshot, tables = store.snapshot(), map(_MAIN_TABLES.get, given.tables)
+    print(*_database(store).write_together(*[(table, snapshot.read(table)) for table in tables]))
+
+
+@_command("ingest-database", "flights", "reports", "origin", "month", "station", "multiline")
+def _ingest_database(store: Store, given: Arguments) -> DataFrame:
+    """Run everything from delivered files to the database's feature table, and show control figures."""
+    return feeds_to_database(store, _study(given), _database(store))
+
+
+@_command("explore", "export", "seed")
+def _explore(store: Store, given: Arguments) -> DataFrame:
+    """Profile, split and prepare from a CSV export, which is made from the database unless given."""
+    export_to_training_set(given.export or _database(store), store, given.seed)
+    return store.read(preparation.SPLIT_REPORT)
 
 
 @_command("profile", "features")
@@ -183,8 +235,9 @@ def _prepare(store: Store, given: Arguments) -> DataFrame:
 
 @_command("export-splits")
 def _export_splits(store: Store, given: Arguments) -> None:
-    """Write each prepared split's features, design matrix and labels as CSV."""
+    """Write each prepared split's features, design matrix and labels as CSV, and print their folder."""
     preparation.export_prepared_splits(store, store)
+    print(store.export(preparation.SPLIT_EXPORT).path)
 
 
 @_command("train", "seed")
@@ -198,7 +251,16 @@ def _tune(store: Store, given: Arguments) -> DataFrame:
     """Search a grid on the prepared splits, and save the best model under the search's name."""
     splits = training.Splits.load(store)
     study.run_search(given.search, splits, store, given.seed, _FOREST_GRIDS[given.forest_grid])
-    return store.read(f"{given.search}_results")
+    results = store.read(f"{given.search}_results")
+    *_, score, is_best = results.columns
+    return results.orderBy([is_best, score], ascending=False)
+
+
+@_command("backtest", "features")
+def _backtest(store: Store, given: Arguments) -> DataFrame:
+    """Measure in each month a logistic model that was fitted on all earlier flights."""
+    store.publish({"backtest": backtest_by_month(_features(store, given), Logistic())})
+    return store.read("backtest").orderBy("month_start", ascending=False)
 
 
 @_command("train-per-origin", "features")
@@ -227,6 +289,13 @@ def _ingest(store: Store, given: Arguments) -> None:
     study.feeds_to_features(store, _study(given))
 
 
+@_command("ingest-score", "flights", "reports", "origin", "month", "station", "multiline", "model")
+def _ingest_and_score(store: Store, given: Arguments) -> DataFrame:
+    """Run everything from delivered files to the prediction log, and count the flights by status."""
+    statuses = study.feeds_to_predictions(store, _study(given), store.location(given.model))
+    return statuses.groupBy("status").count()
+
+
 @_command("study", "flights", "reports", "origin", "month", "station", "multiline", "seed", "forest-grid")
 def _run_study(store: Store, given: Arguments) -> DataFrame:
     """Run everything from delivered files to tuned models."""
