@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gatecast.llm.rows import or_empty
+from gatecast.shipping import ship_package
 
 # Work on a slice takes some twenty times its size in memory.
 SLICE_BYTES = 4 << 20
@@ -35,6 +36,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from an array of texts without nulls."""
+    ship_package(docs.sparkSession)
     results = StructType.fromDDL(schema)
     carried = {f"_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in results.names}
     numbered = [f"_{at}" for at in range(len(docs.columns))]

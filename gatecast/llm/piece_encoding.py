@@ -19,11 +19,12 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.llm.batches import binaries, bytes_and_bounds, map_texts
 from gatecast.llm.piece_model import SPACE, Kind, PieceModel
+from gatecast.shipping import ship_package
 
 # Bounds on what a worker remembers, about 100 MB in all.
 _CACHED_WORDS = 400_000
@@ -59,6 +60,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, packed: bool = False, round
 
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text of an array of ids. A null array is empty; null and foreign ids read as unknown."""
+    ship_package(SparkSession.active())
     codec = PieceCodec(model)
 
     @F.arrow_udf("string")

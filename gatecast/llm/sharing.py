@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from gatecast.llm.batches import binaries, bytes_and_bounds, combine, run_bounds
 from gatecast.llm.copies import DistinctTexts
+from gatecast.shipping import ship_package
 
 BLOCKS = "bucket int, n bigint, keys binary, texts binary, places binary"
 
@@ -123,6 +124,7 @@ class Comparison:
             found.inform_salted()
             return use(found.having(SHARED))
 
+        ship_package(blocks.sparkSession)
         by_text = blocks.groupBy("bucket").applyInArrow(meet, BLOCKS)
         return by_text.groupBy("bucket").applyInArrow(finish, schema)
 
