@@ -50,7 +50,10 @@ class DistinctTexts:
         return not self.docs.groupBy("doc_id").count().where("count > 1").isEmpty()
 
     def texts(self) -> DataFrame:
-        """``number`` and ``text``, once for each text, taken from its first document."""
+        """``number`` and ``text``, once for each text, taken from its first document.
+
+        Each task has them in order, so one that is run again after a lost executor makes the same batches.
+        """
         held = attach(
             spread(self.docs.select("doc_id", or_empty().alias("text"))),
             _digest(),
@@ -59,7 +62,8 @@ class DistinctTexts:
         )
         firsts = held.where(F.col("doc_id").eqNullSafe(F.col("first_doc"))).select("number", "text")
         # Only where ids repeat can a text still stand twice, and is it worth a shuffle of the texts.
-        return firsts.dropDuplicates(["number"]) if self.ids_repeat else firsts
+        single = firsts.dropDuplicates(["number"]) if self.ids_repeat else firsts
+        return single.sortWithinPartitions("number")
 
     def attach(self, by_digest: Lookup, results: Callable[[Column], dict[str, Column]]) -> DataFrame:
         """All documents, with ``results`` of their text's row in a table that starts with ``digest``."""
