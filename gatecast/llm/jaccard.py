@@ -12,12 +12,14 @@ corpus into tiles, in steps that provably lose no link, and trees are built and
    holders, so the many shingles of a group of near copies lead to few neighbourhoods.
 4. A large neighbourhood is cut into pieces, and every two pieces are a *tile* of bounded size.
 
-A tile reports link counts and a spanning forest, at most a row per member, and never its pairs.
+A tile reports link counts and a spanning forest, at most a row per member, and never its pairs. Counting
+every link of a huge group of near copies takes all its tiles. Components alone take far fewer: each piece
+meets one hub piece, and only what that leaves outside the group's main component meets all the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -46,12 +48,14 @@ _SETS = "number bigint, size bigint, n_shared bigint, profile binary, shared arr
 _TILE_RESULTS = "node bigint, root bigint, links bigint"
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of ``min_percent`` or more.
 
     Words are parted by ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle
-    is one shingle. Adds ``n_shingles``, ``n_links`` (the other rows that this one links with) and
-    ``component_id`` (the smallest ``doc_id`` that links lead to, its own included).
+    is one shingle. Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links lead to, its
+    own included) and, with ``count_links``, ``n_links`` (the other rows that this one links with).
 
     A null or wordless text has no shingles and no links. Repeated rows link like any copies, and rows
     that share an id are judged each by its own text. A row without an id links as usual but names no
@@ -62,11 +66,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
         return {
             "n_shingles": F.zeroifnull(text["size"]),
             "component_id": F.when(text.isNotNull(), text["component_id"]).otherwise(F.col("doc_id")),
-            "n_links": F.zeroifnull(text["n_links"]),
+            **({"n_links": F.zeroifnull(text["n_links"])} if count_links else {}),
         }
 
     corpus = DistinctTexts.of(docs)
-    return corpus.attach(_join(corpus, shingle_words, min_percent), results)
+    return corpus.attach(_join(corpus, shingle_words, min_percent, count_links), results)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -76,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     rows among them, exactly one stays. The columns are those of ``docs``.
     """
     corpus, text = DistinctTexts.of(docs), unused_name(docs, "_text")
-    rows = corpus.attach(_join(corpus, shingle_words, min_percent), lambda found: {text: found})
+    rows = corpus.attach(_join(corpus, shingle_words, min_percent, count_links=False), lambda found: {text: found})
     wordless = F.isnull(text)
     heads = F.col(text)["heads_group"] & F.col("doc_id").eqNullSafe(F.col(text)["component_id"])
     if corpus.ids_repeat:
@@ -85,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     return rows.where(wordless | heads).drop(text)
 
 
-def _join(corpus: DistinctTexts, shingle_words: int, min_percent: int) -> Lookup:
+def _join(corpus: DistinctTexts, shingle_words: int, min_percent: int, count_links: bool) -> Lookup:
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Need shingle_words >= 1 and 0 < min_percent <= 100")
     with Staging(corpus.docs.sparkSession) as staging:
@@ -93,8 +97,13 @@ def _join(corpus: DistinctTexts, shingle_words: int, min_percent: int) -> Lookup
         texts = corpus.index.join(sets.drop("shared"), "number")
         profiles = pin(_profiles(texts))
         nodes = staging.write(_rarest_first(sets, profiles))
-        tiles = _tiles(nodes, min_percent).groupBy("neighbourhood", "low", "high")
-        reports = staging.write(tiles.applyInArrow(lambda tile: _join_tile(tile, min_percent), _TILE_RESULTS))
+        members = staging.write(_members(nodes, min_percent))
+
+        def traverse(among: DataFrame, leading: Column) -> DataFrame:
+            tiles = _tiles(among.withColumn("leads", leading), nodes).groupBy("neighbourhood", "low", "high")
+            return staging.write(tiles.applyInArrow(lambda tile: _join_tile(tile, min_percent), _TILE_RESULTS))
+
+        reports = traverse(members, F.lit(True)) if count_links else _spanning_reports(members, traverse)
         return Lookup.of(_groups(texts, profiles, reports, min_percent))
 
 
@@ -165,31 +174,68 @@ def _rarest_first(sets: DataFrame, profiles: DataFrame) -> DataFrame:
     return classed.agg(F.sort_array(F.collect_list(token)).alias("tokens"))
 
 
-def _tiles(nodes: DataFrame, min_percent: int) -> DataFrame:
-    """Each node once per tile that it is in, with the tokens that ``led`` it to the neighbourhood."""
+def _members(nodes: DataFrame, min_percent: int) -> DataFrame:
+    """Each node once per neighbourhood in which it might link, with the tokens that ``led`` it there."""
     length = F.expr(f"cast(size(tokens) - (size * {min_percent} + 99) div 100 + 1 AS int)")
-    # The holder with the longest prefix names a token's neighbourhood, as it holds most others too.
-    name = F.shiftleft(length.cast("bigint"), 40).bitwiseXOR(F.col("node"))
-    load = F.least(F.greatest(F.size("tokens"), F.lit(_LEAST_LOAD)), F.lit(PIECE_SHINGLES // 2))
-    sliced = nodes.withColumns({"name": name, "load": load, "prefix": F.slice("tokens", 1, length)})
-    prefixes = sliced.select("node", "name", "load", F.explode_outer("prefix").alias("token"))
-
+    prefixes = nodes.select(
+        "node",
+        "size",
+        F.size("tokens").alias("n_tokens"),
+        # The holder with the longest prefix names a token's neighbourhood, as it holds most others too.
+        F.shiftleft(length.cast("bigint"), 40).bitwiseXOR(F.col("node")).alias("name"),
+        F.posexplode(F.slice("tokens", 1, length)).alias("place", "token"),
+    )
     named = prefixes.groupBy("token").agg(F.max("name").alias("neighbourhood"), F.count("*").alias("holders"))
-    placed = look_up(prefixes.drop("name"), named.where("holders > 1").drop("holders"), ["token"], "inner")
-    members = pin(placed.groupBy("node", "neighbourhood", "load").agg(F.collect_list("token").alias("led")))
+    placed = look_up(prefixes, named.where("holders > 1").drop("holders"), ["token"], "inner")
+    members = pin(
+        placed.groupBy("node", "size", "name", "neighbourhood").agg(
+            F.collect_list("token").alias("led"),
+            F.max(F.col("n_tokens") - F.col("place")).alias("reach"),
+            F.least(F.greatest(F.max("n_tokens"), F.lit(_LEAST_LOAD)), F.lit(PIECE_SHINGLES // 2)).alias("load"),
+        )
+    )
+    # A pair whose first common token led here overlaps only in the tokens from that one on.
+    smallest = members.groupBy("neighbourhood").agg(F.min("size").alias("smallest"))
+    can_link = f"100 * bigint(reach) >= {min_percent} * (size + greatest(smallest, reach) - reach)"
+    return look_up(members, smallest, ["neighbourhood"]).where(can_link).drop("size", "reach", "smallest")
 
-    sized = members.groupBy("neighbourhood").agg(F.ceil(F.sum("load") / PIECE_SHINGLES).alias("pieces"))
-    pieces = F.coalesce("pieces", F.lit(1))
+
+def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each member once per tile that it is in. A pair of pieces is a tile if one of them ``leads``."""
+    leads, n_leading, n_others = F.col("leads"), F.col("n_leading"), F.col("n_others")
+    sized = members.groupBy("neighbourhood").agg(_pieces(leads).alias("n_leading"), _pieces(~leads).alias("n_others"))
+    piece = F.when(leads, F.pmod(F.hash("node"), n_leading)).otherwise(n_leading + F.pmod(F.hash("node"), n_others))
     return (
-        look_up(members, sized.where("pieces > 1"), ["neighbourhood"])
+        look_up(members, sized.where(n_leading > 0), ["neighbourhood"], "inner")
         .join(nodes, "node")
-        .withColumn("piece", F.pmod(F.xxhash64("node"), pieces))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumn("piece", piece)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_leading + F.when(leads, n_others).otherwise(0) - 1)))
         .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
-        .drop("load", "pieces", "other")
+        .select("neighbourhood", "low", "high", "piece", "led", *nodes.columns)
     )
 
 
+def _pieces(condition: Column) -> Column:
+    return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / PIECE_SHINGLES)
+
+
+def _spanning_reports(members: DataFrame, traverse: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Reports that give the exact components, from tiles that leave out only pairs known to be connected."""
+    pieces = members.groupBy("neighbourhood").agg(_pieces(F.lit(True)).alias("pieces"))
+    large = Lookup.of(pieces.where("pieces > 1"))
+    in_hub = (F.col("name") == F.col("neighbourhood")) | (F.pmod(F.xxhash64("node"), 2 * F.col("pieces")) == 0)
+    reports = traverse(large.attach(members, ["neighbourhood"]), F.isnull("pieces") | in_hub)
+    if not large.n_rows:
+        return reports
+
+    so_far = connected_components(reports.select("node", "root"))
+    crowd = large.attach(members, ["neighbourhood"], "left_semi").join(so_far, "node", "left")
+    crowd = pin(crowd.withColumn("component", F.coalesce("component", "node")))
+    sizes = crowd.groupBy("neighbourhood", "component").count()
+    main = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    return reports.union(traverse(look_up(crowd, main, ["neighbourhood"]), F.col("component") != F.col("main")))
+
+
 def _join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """For each linked member, the smallest node that it reaches here and the rows that it links with.
 
