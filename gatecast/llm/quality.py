@@ -49,7 +49,7 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from at most ``max_examples`` labelled documents, chosen by a hash of ``doc_id``.
 
-        That bound is all that reaches the driver (3 KB each) and is broadcast (8 bytes per dimension).
+        Only those are collected (3 KB each) and broadcast (8 bytes per dimension).
         Labels are 0 or 1. Null labels and ids are ignored, as are texts without words. Several labels
         for an id are averaged, and of several texts under an id the smallest is taken.
         """
