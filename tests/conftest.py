@@ -17,8 +17,10 @@ from tests.building import session_settings
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run many short queries: share compiled code, and keep little history.
+        # The tests run many short queries: compile quickly, share the code, and keep little history.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",
