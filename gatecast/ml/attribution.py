@@ -12,15 +12,10 @@ Neither needs sampling, and the Shapley values of a flight add up to its score l
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The kernel's width, per square root of the number of inputs.
 KERNEL_WIDTH = 0.75

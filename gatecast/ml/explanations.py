@@ -19,6 +19,7 @@ from gatecast.ml.preparation import INDEXES, Z_SCORES, complete_rows
 from gatecast.ml.trees import SparkModel
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, MODEL_INPUTS, NUMERIC_FEATURES
 from gatecast.session import scratch_folder, spread
+from gatecast.shipping import ship_package
 
 INPUTS = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
 
@@ -42,6 +43,7 @@ def explain_scores(forest: SparkModel, features: DataFrame) -> DataFrame:
     encoded = forest.preprocessor.encode(spread(complete_rows(features).select(ID, *MODEL_INPUTS)))
     shares = _bin_shares(encoded.select(bins), [1 + len(of_input) for of_input in cuts])
     leaves = _leaves(nodes, cuts, _input_of_feature(forest), shares)
+    ship_package(features.sparkSession)
     shared, in_blocks = features.sparkSession.sparkContext.broadcast(leaves), gathering(_BLOCK_ROWS)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
