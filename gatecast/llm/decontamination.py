@@ -8,13 +8,16 @@ Everything is a Spark expression.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.llm.arrays import SPANS, ascii_lower, covered, empty, indices, let, merge_spans, span
 from gatecast.llm.rows import attach, or_empty, with_same_columns
 from gatecast.operators.joins import Lookup
-from gatecast.session import pin, spread
+from gatecast.session import pin
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -65,23 +68,25 @@ def _passages(docs: DataFrame, benchmark: DataFrame, min_words: int) -> Lookup:
     """The merged ``spans`` and the ``item_ids`` of each row that has any."""
     anchors, guarantees = _item_anchors(benchmark, min_words)
     texts = docs.select(_row_key().alias("row"), "text")
+    marks = winnow(texts, ["row"], _words(), guarantees)
+    hits = Lookup.of_stored(anchors.select("fingerprint")).attach(marks, ["fingerprint"], "left_semi")
+    by_row = Lookup.of(hits.groupBy("row").agg(F.collect_set(F.struct("fingerprint", "at")).alias("hits")))
 
-    def all_winnowed(hashes: Column) -> Column:
-        return F.concat(*[winnow(hashes, guarantee) for guarantee in guarantees])
+    def seeds(words: Column) -> Column:
+        def seed(hit: Column) -> Column:
+            return F.struct(hit["fingerprint"], hit["at"], *_surroundings(words, hit["at"], min_words))
 
-    marks = spread(texts).select("row", F.inline(let(_hashes(_words()), all_winnowed)))
-    fingerprints = Lookup.of_stored(anchors.select("fingerprint"))
-    hits = fingerprints.attach(marks, ["fingerprint"], "left_semi")
-    by_row = Lookup.of(hits.groupBy("row").agg(F.collect_list(F.struct("fingerprint", "at")).alias("hits")))
+        return F.transform("hits", seed)
 
     # Only the few texts with a hit are parted into words again.
     suspects = by_row.attach(texts, ["row"], "inner", salt_by=())
-    seeds = suspects.select("row", F.inline(let(_words(), lambda words: _seeds(words, F.col("hits"), min_words))))
-    paired = Lookup.of_stored(anchors).attach(seeds, ["fingerprint"], "inner")
+    seeded = suspects.select("row", F.inline(let(_words(), seeds)))
+    paired = Lookup.of_stored(anchors).attach(seeded, ["fingerprint"], "inner")
     start = F.col("at") - _common_prefix(F.col("before"), F.col("item_before"))
     end = F.col("at") + _common_prefix(F.col("after"), F.col("item_after"))
     matches = paired.where(end - start >= F.col("needed")).groupBy("row").agg(
-        F.collect_set(span(start, end)).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        F.collect_set(span(start, end)).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     return Lookup.of(matches.withColumn("spans", merge_spans(F.col("spans"))))
 
@@ -92,52 +97,71 @@ def _item_anchors(benchmark: DataFrame, min_words: int) -> tuple[DataFrame, list
     Short items are winnowed for the power of two below their length, so that documents need few
     further sets of fingerprints, and none unless there are such items.
     """
-    needed = F.least(F.size("words"), F.lit(min_words))
+    words, needed = F.col("words"), F.least(F.size("words"), F.lit(min_words))
     lengths = [1 << power for power in range(min_words.bit_length())] + [min_words]
     guarantee = F.array_max(F.filter(F.lit(lengths), lambda length: length <= needed))
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumns({"needed": needed, "guarantee": guarantee})
     guarantees = sorted(row[0] for row in items.select("guarantee").distinct().collect()) or [min_words]
 
-    def winnowed(hashes: Column) -> Column:
-        return F.coalesce(*[F.when(F.col("guarantee") == one, winnow(hashes, one)) for one in guarantees])
-
-    seeds = _seeds(F.col("words"), let(_hashes(F.col("words")), winnowed), min_words)
-    anchors = items.select("item_id", "needed", F.inline(seeds)).drop("at").distinct()
-    return pin(anchors.withColumnsRenamed({"before": "item_before", "after": "item_after"})), guarantees
-
-
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+    marks = [winnow(items.where(F.col("guarantee") == one), items.columns, words, [one]) for one in guarantees]
+    before, after = _surroundings(words, F.col("at"), min_words)
+    anchors = reduce(DataFrame.union, marks).select(
+        "item_id", "needed", "fingerprint", before.alias("item_before"), after.alias("item_after")
+    )
+    return pin(anchors.distinct()), guarantees
 
 
-def winnow(hashes: Column, guarantee: int) -> Column:
-    """From word hashes, a ``fingerprint`` and its position ``at`` in every ``guarantee`` words."""
-    window = guarantee // 3 + 1
-    gram = guarantee - window + 1
+def winnow(rows: DataFrame, keep: Sequence[str], words: Column, guarantees: Sequence[int]) -> DataFrame:
+    """For each guarantee, a ``fingerprint`` and its position ``at`` within every so many words.
 
-    def selected(grams: Column) -> Column:
-        def leftmost_minimum(start: Column) -> Column:
-            among = F.slice(grams, start + 1, window)
-            return start + F.array_position(among, F.array_min(among)).cast("int") - 1
+    Each window becomes a row, in which generated code finds the leftmost minimum several times faster
+    than an array lambda would. A window that repeats the choice of the one before it is dropped.
+    """
+    widths = {f"grams_{guarantee}": guarantee // 3 + 1 for guarantee in guarantees}
+    hashed = rows.select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("hashes"))
+    grams = {
+        name: _grams(F.col("hashes"), guarantee - width + 1)
+        for guarantee, (name, width) in zip(guarantees, widths.items())
+    }
+    members = [f"gram_{offset}" for offset in range(max(widths.values()))]
+
+    def windows(name: str, width: int) -> Column:
+        count = F.greatest(F.size(name) - width + 1, F.lit(0))
+        passed = F.slice(F.concat(F.array(F.lit(None)), name), 1, count)
+        shifted = [F.slice(name, at + 1, count if at < width else 0) for at in range(len(members))]
+        return F.arrays_zip(indices(count), passed, *shifted)
+
+    every_window = F.inline(F.concat(*map(windows, widths, widths.values()))).alias("start", "passed", *members)
+    least = F.least(*members, F.lit(None))
+    offset = F.coalesce(*[F.when(F.col(name) == least, at) for at, name in enumerate(members)])
+    last = F.coalesce(*[F.when(F.isnotnull(name), at) for at, name in reversed(list(enumerate(members)))])
+    return (
+        hashed.withColumns(grams)
+        .select(*keep, every_window)
+        .where(F.isnull("passed") | (F.col("passed") <= least) | (offset == last))
+        .select(*keep, least.alias("fingerprint"), (F.col("start") + offset).alias("at"))
+    )
 
-        places = F.array_distinct(F.transform(indices(F.size(grams) - window + 1), leftmost_minimum))
-        return F.transform(places, lambda at: F.struct(grams[at].alias("fingerprint"), at.alias("at")))
 
-    starts = indices(F.size(hashes) - gram + 1)
-    return let(F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, gram))), selected)
+def _grams(hashes: Column, length: int) -> Column:
+    """The hash of every ``length`` consecutive words, made from those of two overlapping halves."""
+    if length == 1:
+        return hashes
 
+    def joined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - length // 2, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, length // 2 + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
-def _seeds(words: Column, marks: Column, reach: int) -> Column:
-    """Each mark with the words ``before`` it, nearest first, and those from it on."""
+    return let(_grams(hashes, length - length // 2), joined)
 
-    def seed(mark: Column) -> Column:
-        at = mark["at"]
-        back = F.least(at, F.lit(reach - 1))
-        before, after = F.reverse(F.slice(words, at - back + 1, back)), F.slice(words, at + 1, reach)
-        return mark.withField("before", before).withField("after", after)
 
-    return F.transform(marks, seed)
+def _surroundings(words: Column, at: Column, reach: int) -> tuple[Column, Column]:
+    """The words ``before`` a position, nearest first, and those from it on."""
+    back = F.least(at, F.lit(reach - 1))
+    before, after = F.reverse(F.slice(words, at - back + 1, back)), F.slice(words, at + 1, reach)
+    return before.alias("before"), after.alias("after")
 
 
 def _common_prefix(ones: Column, others: Column) -> Column:

@@ -62,6 +62,13 @@ def test_odd_rows_on_both_sides(spark, as_on_a_cluster):
     )
 
 
+def test_a_very_long_item_that_is_copied_whole(spark):
+    book = text_of(prose(1, 60_000))
+    benchmark = small_table(spark, [(1, book), (2, "short one")], ITEMS)
+    found = find_benchmark_passages(documents(spark, [(1, f"preface {book}")]), benchmark)
+    assert_rows(found.select("hit_spans"), [([(1, 60_001)],)])
+
+
 def test_an_empty_benchmark_marks_nothing(spark):
     found = find_benchmark_passages(documents(spark, [(1, "a b")]), small_table(spark, [], ITEMS))
     assert_rows(found.select("n_hit", "contaminated"), [(0, False)])
