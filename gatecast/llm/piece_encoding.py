@@ -12,7 +12,9 @@ from __future__ import annotations
 import codecs
 import math
 import re
+import string
 import struct
+from collections.abc import Iterable
 from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
@@ -134,10 +136,7 @@ class _LastTokens(dict):
         self._automaton.make_automaton()
         self._merges = cache(self._merges)
         self._compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
-
-        # Where no piece can reach across, a text may be cut into words that are encoded on their own.
-        separable = not any(re.search("[^ ] |\n", piece) for piece in self._ids)
-        self.words = re.compile(" *+[^ \n]+| +|\n" if separable else "(?s).+").findall
+        self.words = re.compile(_word_pattern(self._ids)).findall
 
     def __missing__(self, word: str) -> bytes:
         compatible = self._compatible
@@ -196,5 +195,18 @@ class _LastTokens(dict):
             i, j = (i + 1, j) if on_left >= on_right else (i, j + 1)
 
 
+def _word_pattern(pieces: Iterable[str]) -> str:
+    """A pattern that cuts a text only where no piece can reach across, so each part encodes on its own.
+
+    That is usually before spaces, around line breaks, and between a letter and punctuation.
+    """
+    adjacent = {pair for piece in pieces for pair in pairwise(piece)}
+    if any("\n" in (one, other) or (other == " " != one) for one, other in adjacent):
+        return "(?s).+"
+    marks = re.escape(string.punctuation)
+    before_marks = re.escape("".join({one for one, other in adjacent if other in string.punctuation}))
+    return f" *+[^ \n{marks}{before_marks}]++(?![^ \n{marks}])| *+[^ \n]+| +|\n"
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
