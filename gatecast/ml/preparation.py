@@ -38,7 +38,7 @@ Z_SCORES = tuple(f"{name}_z" for name in NUMERIC_FEATURES)
 INDEXES = tuple(f"{name}_index" for name in CATEGORICAL_FEATURES)
 ENCODED = (*Z_SCORES, *INDEXES)
 
-# Training rows are dealt to the square root of so many times fewer tasks, or to more if those overflow.
+# The number of training tasks grows with the square root of the rows until the tasks are full.
 _ROWS_PER_SQUARED_TASK = 1600
 _MOST_ROWS_PER_TASK = 500_000
 
