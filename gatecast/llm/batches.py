@@ -12,13 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatecast.llm.rows import or_empty
 from gatecast.shipping import ship_package
 
 # Work on a slice takes some twenty times its size in memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # The multipliers of the SplitMix64 generator, and 2 ** 64 over the golden ratio.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -28,27 +28,34 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into pieces of about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column("text")).to_numpy()
+        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
         bounds = run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
         for start, end in pairwise(bounds):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from an array of texts without nulls."""
     ship_package(docs.sparkSession)
     results = StructType.fromDDL(schema)
-    carried = {f"_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in results.names}
-    numbered = [f"_{at}" for at in range(len(docs.columns))]
-    rows = docs.select("*", or_empty()).toDF(*numbered, "text").select(*carried, "text")
+    # Columns travel by position, whatever they are called, and the text travels only once.
+    aliases = ["text" if name.lower() == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
+    carried = {alias: name for alias, name in zip(aliases, docs.columns) if name.lower() not in results.names}
+    rows = docs.toDF(*aliases).select(*carried).withColumn("text", F.col("text").cast("string"))
     names = [*carried, *results.names]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *others, texts = batch.columns
-            yield pa.record_batch([*others, *compute(texts)], names=names)
+            yield pa.record_batch([*batch.columns, *compute(batch.column("text").fill_null(""))], names=names)
 
-    extended = rows.mapInArrow(extend, StructType(rows.schema.fields[:-1] + results.fields))
+    extended = rows.mapInArrow(extend, StructType(rows.schema.fields + results.fields))
     return extended.toDF(*carried.values(), *results.names)
 
 

@@ -14,7 +14,7 @@ import math
 import re
 import string
 import struct
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
@@ -126,7 +126,6 @@ class _LastTokens(dict):
 
     def __init__(self, model: PieceModel):
         self._ids = {piece.replace(SPACE, " "): at for piece, at in model.ids_of(Kind.NORMAL).items()}
-        self._scores = {piece: model.scores[at] for piece, at in self._ids.items()}
         self._byte_ids = [at for _, at in sorted(model.ids_of(Kind.BYTE).items())]
         if not set("".join(self._ids)) <= self._ids.keys():
             raise ValueError("Every character of a piece must be a piece itself")
@@ -134,8 +133,7 @@ class _LastTokens(dict):
         for piece in self._ids:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
-        self._merges = cache(self._merges)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._compatible)
+        self._compatible = _compatibility({piece: model.scores[at] for piece, at in self._ids.items()})
         self.words = re.compile(_word_pattern(self._ids)).findall
 
     def __missing__(self, word: str) -> bytes:
@@ -161,14 +159,19 @@ class _LastTokens(dict):
             self[word] = packed
         return packed
 
-    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+
+def _compatibility(score_of: Mapping[str, float]) -> Callable[[str | None, str], bool]:
+    """The test of whether a piece may follow another, or open a text, under these merge scores."""
+
+    @cache
+    def merges(piece: str) -> list[tuple[float, str, str]]:
         """How a piece's characters merge: the score of each step, with the outer symbols before it.
 
         The last entry, with the lowest possible score, is the state in which nothing merges any more.
         """
         symbols, steps = list(piece), []
         while True:
-            scores = [self._scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
+            scores = [score_of.get(one + other, -math.inf) for one, other in pairwise(symbols)]
             best = max(scores, default=-math.inf)
             steps.append((best, symbols[0], symbols[-1]))
             if best == -math.inf:
@@ -176,24 +179,27 @@ class _LastTokens(dict):
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
-    def _compatible(self, left: str | None, right: str) -> bool:
+    @lru_cache(_CACHED_PAIRS)
+    def compatible(left: str | None, right: str) -> bool:
         """Whether both pieces form side by side without a merge across their border ever winning.
 
         The best score merges first, and the leftmost among equals.
         """
-        rights = self._merges(right)
+        rights = merges(right)
         if left is None or rights[-1][1] != right:
             return rights[-1][1] == right
-        lefts, i, j = self._merges(left), 0, 0
+        lefts, i, j = merges(left), 0, 0
         while True:
             (on_left, _, before), (on_right, after, _) = lefts[i], rights[j]
-            across = self._scores.get(before + after, -math.inf)
+            across = score_of.get(before + after, -math.inf)
             if across > on_left and across >= on_right:
                 return False
             if on_left == on_right == -math.inf:
                 return True
             i, j = (i + 1, j) if on_left >= on_right else (i, j + 1)
 
+    return compatible
+
 
 def _word_pattern(pieces: Iterable[str]) -> str:
     """A pattern that cuts a text only where no piece can reach across, so each part encodes on its own.

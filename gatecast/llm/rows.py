@@ -43,12 +43,12 @@ def with_same_columns(
     The step sees ``doc_id`` and ``text``, so none of its results can displace another column. If it
     changes texts, an ``n_chars`` column is brought up to date for those.
     """
-    done = step(docs.select("doc_id", "text", F.struct("*").alias("_original")))
-    original = F.col("_original")
-    values = {name: original[name] for name in docs.columns}
-    if changes_text:
-        if "n_chars" in values:
-            length = F.length("text").cast(docs.schema["n_chars"].dataType)
-            values["n_chars"] = F.when(F.col("text") != values["text"], length).otherwise(values["n_chars"])
-        values["text"] = F.col("text")
+    # A text that the step leaves alone need not be carried twice.
+    original = F.struct("*") if changes_text else F.struct("*").dropFields("text")
+    done = step(docs.select("doc_id", "text", original.alias("_original")))
+    values = {name: F.col("_original")[name] for name in docs.columns}
+    if changes_text and "n_chars" in values:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.when(F.col("text") != values["text"], length).otherwise(values["n_chars"])
+    values["text"] = F.col("text")
     return done.select([value.alias(name) for name, value in values.items()])

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gatecast.llm.batches import binaries, bytes_and_bounds, combine, run_bounds
+from gatecast.llm.batches import binaries, bytes_and_bounds, combine, release_memory, run_bounds
 from gatecast.llm.copies import DistinctTexts
 from gatecast.shipping import ship_package
 
@@ -124,9 +124,16 @@ class Comparison:
             found.inform_salted()
             return use(found.having(SHARED))
 
+        def by_bucket(rows: DataFrame, step: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+            def run(bucket: pa.Table) -> pa.Table:
+                result = step(bucket)
+                release_memory()
+                return result
+
+            return rows.groupBy("bucket").applyInArrow(run, columns)
+
         ship_package(blocks.sparkSession)
-        by_text = blocks.groupBy("bucket").applyInArrow(meet, BLOCKS)
-        return by_text.groupBy("bucket").applyInArrow(finish, schema)
+        return by_bucket(by_bucket(blocks, meet, BLOCKS), finish, schema)
 
     def _pack(self, found: Occurrences, bucket: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")
