@@ -90,6 +90,8 @@ class Comparison:
         cls, corpus: DistinctTexts, places: int, occurrences: int | None = None, key_bytes: int = 8
     ) -> Comparison:
         """Sized for places below ``places`` and so many occurrences, by default one per word."""
+        # A task function sees only the archives that were added before it was defined.
+        ship_package(corpus.docs.sparkSession)
         expected = corpus.total_bytes / _BYTES_PER_WORD if occurrences is None else occurrences
         cores = corpus.docs.sparkSession.sparkContext.defaultParallelism
         buckets = math.ceil(max(1, expected / BUCKET_OCCURRENCES, min(cores, expected / _WORTH_A_TASK)))
@@ -132,7 +134,6 @@ class Comparison:
 
             return rows.groupBy("bucket").applyInArrow(run, columns)
 
-        ship_package(blocks.sparkSession)
         return by_bucket(by_bucket(blocks, meet, BLOCKS), finish, schema)
 
     def _pack(self, found: Occurrences, bucket: np.ndarray) -> pa.RecordBatch:
