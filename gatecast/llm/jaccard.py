@@ -119,8 +119,8 @@ def _shared_shingles(corpus: DistinctTexts, shingle_words: int, min_percent: int
             filled, sizes = np.unique(rows, return_counts=True)
             yield comparison.notes(Occurrences.of(sizes, numbers[filled], np.ones_like(filled)))
 
-    blocks = corpus.texts().mapInArrow(shingles, BLOCKS)
-    return comparison.shared(blocks, partial(_sets, min_percent=min_percent), _SETS)
+    met = comparison.meet(corpus.texts().mapInArrow(shingles, BLOCKS))
+    return comparison.shared(met, partial(_sets, min_percent=min_percent), _SETS)
 
 
 def _distinct_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,9 @@ by text to be put to use.
 
 Each batch is compared within itself first, and sends a key to the key's bucket only once. Its other
 occurrences are salted by their text, so even a passage that every text holds overloads no task.
+
+A large corpus has more buckets than a batch has windows, which would leave one window per row. Its rows
+are therefore addressed to a *route* of several buckets, where those of many batches are packed anew.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from gatecast.llm.batches import binaries, bytes_and_bounds, combine, release_memory, run_bounds
 from gatecast.llm.copies import DistinctTexts
@@ -30,6 +34,8 @@ SHARED, LATER, SALTED = np.uint8(1), np.uint8(2), np.uint8(4)
 _FLAG_BITS = 3
 
 BUCKET_OCCURRENCES = 750_000
+# With so many routes, a row still holds some twenty of a batch's windows.
+MOST_ROUTES = 1 << 14
 # Only used to choose the number of buckets before the words have been counted.
 _BYTES_PER_WORD = 6
 _WORTH_A_TASK = 50_000
@@ -76,14 +82,19 @@ class Occurrences:
         self.flags[order] = np.repeat(known, np.diff(bounds))
 
 
+_Address = Callable[[Occurrences], np.ndarray]
+_Step = Callable[[Occurrences], pa.Table]
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """One corpus-wide comparison of windows: its buckets, and the bytes of each packed field."""
+    """One corpus-wide comparison of windows: its buckets, each packed field's bytes, and a route's buckets."""
 
     buckets: int
     key_bytes: int
     text_bytes: int
     place_bytes: int
+    route_buckets: int = 1
 
     @classmethod
     def among(
@@ -95,46 +106,69 @@ class Comparison:
         expected = corpus.total_bytes / _BYTES_PER_WORD if occurrences is None else occurrences
         cores = corpus.docs.sparkSession.sparkContext.defaultParallelism
         buckets = math.ceil(max(1, expected / BUCKET_OCCURRENCES, min(cores, expected / _WORTH_A_TASK)))
-        return cls(buckets, key_bytes, _bytes_for(corpus.count), _bytes_for(places << _FLAG_BITS))
+        widths = key_bytes, _bytes_for(corpus.count), _bytes_for(places << _FLAG_BITS)
+        return cls(buckets, *widths, route_buckets=math.ceil(buckets / MOST_ROUTES))
 
     def blocks(self, found: Occurrences) -> pa.RecordBatch:
         """A batch's occurrences as rows of ``BLOCKS``. A text must not be divided among batches."""
         found = Occurrences.of(found.key >> np.uint64(64 - 8 * self.key_bytes), found.text, found.place)
         firsts = found.compare()
-        bucket = found.text % self.buckets
-        bucket[firsts] = found.key[firsts] % np.uint64(self.buckets)
         found.flags[:] |= SALTED
         found.flags[firsts] ^= SALTED
-        return self._pack(found, bucket)
+        return self._send(found, self._meeting_bucket)
 
     def notes(self, facts: Occurrences) -> pa.RecordBatch:
         """Rows of ``BLOCKS`` that reach their texts as if shared, to carry a number there as key."""
-        facts.flags[:] = SHARED
-        return self._pack(facts, facts.text % self.buckets)
+        facts.flags[:] = SHARED | SALTED
+        return self._send(facts, self._meeting_bucket)
 
-    def shared(self, blocks: DataFrame, use: Callable[[Occurrences], pa.Table], schema: str) -> DataFrame:
-        """Call ``use`` with the occurrences whose key another text has too, whole texts at a time."""
+    def meet(self, blocks: DataFrame) -> DataFrame:
+        """Compare the occurrences of each key, and keep those that may be shared for :meth:`shared`."""
 
-        def meet(rows: pa.Table) -> pa.Table:
-            found = self._unpack(rows)
+        def compare(found: Occurrences) -> pa.Table:
             found.compare()
-            found = found.having(SHARED | SALTED)
-            return pa.Table.from_batches([self._pack(found, found.text % self.buckets)])
+            return pa.Table.from_batches([self._send(found.having(SHARED | SALTED), self._text_bucket)])
+
+        return self._deliver(blocks, self._meeting_bucket, compare, BLOCKS)
+
+    def shared(self, met: DataFrame, use: _Step, schema: str) -> DataFrame:
+        """Call ``use`` with the occurrences whose key another text has too, whole texts at a time."""
 
-        def finish(rows: pa.Table) -> pa.Table:
-            found = self._unpack(rows)
+        def finish(found: Occurrences) -> pa.Table:
             found.inform_salted()
             return use(found.having(SHARED))
 
-        def by_bucket(rows: DataFrame, step: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
-            def run(bucket: pa.Table) -> pa.Table:
-                result = step(bucket)
-                release_memory()
-                return result
+        return self._deliver(met, self._text_bucket, finish, schema)
+
+    def _text_bucket(self, found: Occurrences) -> np.ndarray:
+        return found.text % self.buckets
+
+    def _meeting_bucket(self, found: Occurrences) -> np.ndarray:
+        by_key = (found.key % np.uint64(self.buckets)).view(np.int64)
+        return np.where(found.flags & SALTED, self._text_bucket(found), by_key)
+
+    def _send(self, found: Occurrences, address: _Address) -> pa.RecordBatch:
+        return self._pack(found, address(found) // self.route_buckets)
+
+    def _deliver(self, sent: DataFrame, address: _Address, step: _Step, schema: str) -> DataFrame:
+        """Call ``step`` with the occurrences that were sent to each bucket."""
+
+        def relay(found: Occurrences) -> pa.Table:
+            return pa.Table.from_batches([self._pack(found, address(found))])
+
+        if self.route_buckets > 1:
+            # A route is relayed in shares that are no larger than a bucket.
+            share = F.pmod(F.xxhash64("keys", "texts", "places"), self.route_buckets).alias("share")
+            sent = self._for_each(sent.groupBy("bucket", share), relay, BLOCKS)
+        return self._for_each(sent.groupBy("bucket"), step, schema)
 
-            return rows.groupBy("bucket").applyInArrow(run, columns)
+    def _for_each(self, groups: GroupedData, step: _Step, schema: str) -> DataFrame:
+        def run(rows: pa.Table) -> pa.Table:
+            result = step(self._unpack(rows))
+            release_memory()
+            return result
 
-        return by_bucket(by_bucket(blocks, meet, BLOCKS), finish, schema)
+        return groups.applyInArrow(run, schema)
 
     def _pack(self, found: Occurrences, bucket: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(bucket.astype(np.min_scalar_type(self.buckets)), kind="stable")

@@ -89,7 +89,7 @@ def _repeats(corpus: DistinctTexts, lengths: Sequence[int], min_words: int) -> L
     with Staging(corpus.docs.sparkSession) as staging:
         for length, longer in zip_longest(lengths, lengths[1:]):
             level = _Level(length, longer, min_words, Comparison.among(corpus, places, n_candidates))
-            rows = comparison.shared(candidates, level.advance, _LEVEL_ROWS)
+            rows = comparison.shared(comparison.meet(candidates), level.advance, _LEVEL_ROWS)
             if previous is None:
                 table = staging.write(rows)
             else:
