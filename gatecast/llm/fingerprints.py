@@ -10,6 +10,7 @@ generalised Jaccard similarity: the sum of the smaller weights over the sum of t
 
 Since b splits r into two independent exponentials, r * b = -ln(u) and r * (1 - b) = -ln(v) for uniform u
 and v. The bid is then c * v * (u * v) ** t, with t = 0 whenever S * v < 1, which spares most logarithms.
+Most others are spared by the text's heaviest term: a bid that is certainly above its bid cannot be the lowest.
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ from gatecast.llm.arrays import ascii_lower, indices, let
 from gatecast.llm.rows import or_empty
 
 _HEX_DIGITS = 4
-# The lowest bid is exponential with the text's total weight W as rate, so a term whose bid is certainly
-# above 12 / W need not have it worked out. That can change six samples in a million, fewer than those
-# whose digits agree by chance.
-_HOPELESS = 12.0
 
 
 def fingerprint_texts(
@@ -44,11 +41,13 @@ def fingerprint_texts(
     names = [f"key_{at}" for at in range(len(keys))]
     hashed = docs.select(*keys, F.xxhash64(or_empty()), _sorted_terms(or_empty(), term_words))
     hashed = hashed.toDF(*names, "text_hash", "terms")
-    limited = hashed.withColumn("ceiling", F.try_divide(F.lit(_HOPELESS), F.size("terms")))
-    weighted = limited.select(*names, "text_hash", "ceiling", F.inline_outer(_counted(F.col("terms"))))
+    counted = hashed.withColumn("terms", _counted(F.col("terms"))).withColumn("heaviest", F.array_max("terms"))
+    ceilings = F.expr(f"transform(sequence(0, {samples - 1}), sample -> {_Bid('sample', 'heaviest.').exact()})")
+    limited = counted.select(*names, "text_hash", ceilings.alias("ceilings"), "terms")
+    weighted = limited.select(*names, "text_hash", "ceilings", F.inline_outer("terms"))
 
     bids = [f"bid_{sample}" for sample in range(samples)]
-    lowest = [F.expr(f"min({_bid(sample)}) AS {name}") for sample, name in enumerate(bids)]
+    lowest = [F.min(F.expr(_Bid(at).up_to(f"ceilings[{at}]"))).alias(name) for at, name in enumerate(bids)]
 
     def digits(bid: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(bid), 16**_HEX_DIGITS)), _HEX_DIGITS, "0")
@@ -82,29 +81,42 @@ def _sorted_terms(text: Column, term_words: int) -> Column:
 
 
 def _counted(terms: Column) -> Column:
-    """Each different ``term`` of a sorted array with the length of its run as ``weight``."""
+    """The length of each run in a sorted array as ``weight``, and its ``term``."""
 
     def runs(ends: Column) -> Column:
         def run(end: Column, at: Column) -> Column:
             weight = end - F.coalesce(F.get(ends, at - 1), F.lit(-1))
-            return F.struct(terms[end].alias("term"), weight.cast("double").alias("weight"))
+            return F.struct(weight.cast("double").alias("weight"), terms[end].alias("term"))
 
         return F.transform(ends, run)
 
     return let(F.filter(indices(F.size(terms)), lambda at: ~terms[at].eqNullSafe(F.get(terms, at + 1))), runs)
 
 
-def _bid(sample: int) -> str:
-    """SQL for a term's bid in one sample, or null where a cheap lower bound is above the ceiling."""
+class _Bid:
+    """SQL for the bid in one sample of the columns ``term`` and ``weight``, whose names follow ``prefix``."""
 
-    def uniform(draw: int, shift: int, bits: int) -> str:
-        field = f"(shiftrightunsigned(xxhash64(term ^ {2 * sample + draw}L), {shift}) & {2**bits - 1}L)"
-        return f"(({field} + 0.5D) * {2.0**-bits!r}D)"
+    def __init__(self, sample: int | str, prefix: str = ""):
+        def uniform(draw: int, shift: int, bits: int) -> str:
+            drawn = f"xxhash64({prefix}term ^ (2L * {sample} + {draw}))"
+            return f"(((shiftrightunsigned({drawn}, {shift}) & {2**bits - 1}L) + 0.5D) * {2.0**-bits!r}D)"
 
-    u, v = uniform(1, 0, 32), uniform(0, 0, 32)
-    product = f"({uniform(0, 32, 16)} * {uniform(0, 48, 16)})"
-    gamma, below_gamma = f"-ln({product})", f"(1D - {product})"
-    step = f"floor(ln(weight / {u}) / -ln({u} * {v}))"
-    return f"""IF(weight * {v} < 1D,
-        IF({below_gamma} * {v} <= ceiling, {gamma} * {v}, NULL),
-        IF({below_gamma} * {v} * {u} <= ceiling * weight, {gamma} * {v} * pow({u} * {v}, {step}), NULL))"""
+        self._weight, self._u, self._v = f"{prefix}weight", uniform(1, 0, 32), uniform(0, 0, 32)
+        self._product = f"({uniform(0, 32, 16)} * {uniform(0, 48, 16)})"
+        self._at_step_zero = f"-ln({self._product}) * {self._v}"
+        step = f"floor(ln({self._weight} / {self._u}) / -ln({self._u} * {self._v}))"
+        self._at_later_step = f"{self._at_step_zero} * pow({self._u} * {self._v}, {step})"
+
+    def exact(self) -> str:
+        return self._by_step(self._at_step_zero, self._at_later_step)
+
+    def up_to(self, ceiling: str) -> str:
+        """The exact bid, or null where a lower bound that needs no logarithm is above ``ceiling``."""
+        bound = f"(1D - {self._product}) * {self._v}"
+        return self._by_step(
+            f"IF({bound} <= {ceiling}, {self._at_step_zero}, NULL)",
+            f"IF({bound} * {self._u} <= {ceiling} * {self._weight}, {self._at_later_step}, NULL)",
+        )
+
+    def _by_step(self, zero: str, later: str) -> str:
+        return f"IF({self._weight} * {self._v} < 1D, {zero}, {later})"

@@ -6,6 +6,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from gatecast.llm import fingerprints
 from gatecast.llm.fingerprints import fingerprint_texts, likeness
 from gatecast.session import small_table
 from tests.comparing import assert_rows
@@ -39,6 +40,15 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
         assert rate == pytest.approx(mean(generalised_jaccard(*pairs(seed)[case]) for seed in range(3)), abs=0.02)
 
 
+def test_passing_over_high_bids_changes_no_sample(spark, monkeypatch):
+    # Two million samples, among which are some whose lowest bid is unusually high.
+    text = "concat(repeat(concat('a', id, ' '), int(id % 3)), 'b', id, ' c', id % 100) AS text"
+    docs = spark.range(250_000).selectExpr("id AS doc_id", text)
+    pruned = fingerprint_texts(docs, samples=8)
+    monkeypatch.setattr(fingerprints._Bid, "up_to", lambda bid, ceiling: bid.exact())
+    assert pruned.exceptAll(fingerprint_texts(docs, samples=8)).isEmpty()
+
+
 def test_odd_rows_and_longer_terms(spark):
     long = text_of(prose(1, 100_000))
     docs = [(1, "A b c"), (1, "A b c"), (None, "a\tB  c\n"), (2, "c b a"), (2, "a"), (3, None), (4, " "), (5, long)]
