@@ -46,6 +46,6 @@ def backtest_by_month(features: DataFrame, classifier: Classifier) -> DataFrame:
     return (
         small_table(spark, [sizes for sizes, _ in replays], _SIZES)
         .join(months, "month_start")
-        .join(roc_auc_by_ranges(scored, ["month_start"]), "month_start", "left")
+        .join(roc_auc_by_ranges(scored, ["month_start"]).select("month_start", "auc"), "month_start", "left")
         .join(scored.groupBy("month_start").agg(brier), "month_start", "left")
     )

@@ -148,12 +148,11 @@ class Evaluation:
 
 def roc_auc(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The chance that a delayed flight outscores a punctual one, ties counting half."""
-    negatives = (F.col("n_rows") - F.col("positives")).alias("negatives")
-    return Evaluation.of(scored, groups).summary().select(*groups, "positives", negatives, "auc")
+    return roc_auc_by_ranges(pin(scored.select(*groups, LABEL, "prediction")), groups)
 
 
 def roc_auc_by_ranges(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The exact ``auc`` of each group with one shuffle, for scores that are cheap to compute twice.
+    """``positives``, ``negatives`` and the exact ``auc`` with one shuffle, for scores that are cheap to read twice.
 
     A first pass finds quantiles of the scores. The rows between two of them are ranked in one task.
     Those that equal a quantile, as any very common score does, need no ranking and are salted.
@@ -183,12 +182,13 @@ def roc_auc_by_ranges(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     # Each range counts as one tie, which its ``lead`` over a tie then puts right.
     descending = Window.partitionBy(*groups).orderBy(F.desc("_below"), F.desc("_tied"))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("positives", "negatives")]
     return (
         pieces.groupBy(*groups, "_below", "_tied")
         .agg(*sizes, F.sum("lead").alias("lead"))
         .withColumn("positives_so_far", F.sum("positives").over(descending))
         .groupBy(*groups)
-        .agg(F.try_divide(F.sum(lost_pairs + F.col("lead")), pairs).alias("auc"))
+        .agg(*totals, F.try_divide(F.sum(lost_pairs + F.col("lead")), pairs).alias("auc"))
     )
 
 

@@ -50,5 +50,5 @@ def test_the_area_by_ranges_is_exact_with_heavy_ties(spark, as_on_a_cluster):
     scores = np.where(random.random(3000) < 0.3, 0.5, (labels * 0.3 + random.random(3000)).round(2))
     rows = scored(spark, labels, scores).union(scored(spark, labels, -scores, None))
     areas = metrics.roc_auc_by_ranges(rows.union(scored(spark, [1], [0.5], "one class")), ["name"])
-    area = pairwise_auc(labels, scores)
-    assert_rows(areas, [("a", area), (None, 1 - area), ("one class", None)])
+    area, sizes = pairwise_auc(labels, scores), (int(labels.sum()), int((1 - labels).sum()))
+    assert_rows(areas, [("a", *sizes, area), (None, *sizes, 1 - area), ("one class", 1, 0, None)])
