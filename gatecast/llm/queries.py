@@ -16,7 +16,7 @@ from gatecast.llm.piece_model import PieceModel
 from gatecast.llm.quality import QualityClassifier
 from gatecast.llm.rows import or_empty
 from gatecast.llm.secret_scan import BASE_RULES, BlobLedger
-from gatecast.llm.substrings import WORD, remove_repeated_passages
+from gatecast.llm.substrings import remove_repeated_passages, single_spaced
 from gatecast.llm.token_counts import WordPieceAutomaton, count_tokens
 from gatecast.session import spread
 from gatecast.sources.tables import read_table
@@ -99,7 +99,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier one holds."""
-    kept = F.array_join(F.regexp_extract_all(or_empty("kept_text"), F.lit(WORD), 0), " ")
+    kept = single_spaced(or_empty("kept_text"))
     return remove_repeated_passages(_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "longest_repeat"
     )

@@ -26,6 +26,8 @@ from gatecast.operators.joins import Lookup
 from gatecast.sources.staging import Staging
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A run of ASCII white space that is anything but one space.
+_UNUSUAL_GAP = r"\s(?:\s+|(?<! ))"
 
 _FIRST_LENGTH = 4
 # The first level is by far the largest. A false match there is caught by the words around it.
@@ -57,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, max_words: in
     whole = F.array(span(F.lit(0), n_words.cast("int")))
     top_length = F.array_max(F.filter(F.lit(lengths), lambda length: length <= n_words))
     return (
-        repeats.withColumn("n_words", F.regexp_count(or_empty(), F.lit(WORD)).cast("bigint"))
+        repeats.withColumn("n_words", let(single_spaced(or_empty()), _count_words))
         .withColumns({
             "longest_repeat": F.when(is_copy, top_length).otherwise(F.zeroifnull(found["length"])),
             "removed_spans": F.when(is_copy, whole).otherwise(F.coalesce(found["spans"], empty(SPANS))),
@@ -66,6 +68,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, max_words: in
     )
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space, without making an object of each word."""
+    return F.trim(F.regexp_replace(text, _UNUSUAL_GAP, " "))
+
+
+def _count_words(spaced: Column) -> Column:
+    spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return F.when(spaced == "", 0).otherwise(spaces + 1).cast("bigint")
+
+
 def _most_words(corpus: DistinctTexts) -> int:
     return corpus.longest_bytes // 2 + 1
 

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gatecast.llm import queries, sharing
-from gatecast.llm.substrings import remove_repeated_passages
+from gatecast.llm.substrings import remove_repeated_passages, single_spaced
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sha256, table_rows, text_of, windows, words_of
 
@@ -66,6 +67,12 @@ def test_a_window_that_every_text_holds_is_spread_over_all_buckets():
     assert sum(blocks["n"].to_pylist()) == 8000 and max(blocks["n"].to_pylist()) <= 1001
 
 
+def test_single_spacing_equals_joining_the_words(spark):
+    texts = [*ODD_TEXTS[1:], " a", "a ", "a \nb\n c\td  e\x0bf\r\n", "\x1fa\x85b\x00"]
+    spaced = documents(spark, enumerate(texts)).select("doc_id", single_spaced(F.col("text")))
+    assert_rows(spaced, [(at, " ".join(words_of(text))) for at, text in enumerate(texts)])
+
+
 def test_the_report_equals_brute_force(spark, small_tables):
     docs = table_rows(small_tables, "documents", "doc_id", "text")
     expected = [(*counts, sha256(" ".join(kept))) for *counts, kept in kept_words(docs, 13)]
