@@ -18,9 +18,9 @@ PLAIN_RULES = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, whole_match=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,8 +83,15 @@ def test_overlapping_secrets_take_one_mask_and_lengths_follow(spark):
 def test_the_report_equals_a_plain_search(spark, medium_tables):
     expected = []
     for doc_id, text in table_rows(medium_tables, "documents", "doc_id", "text"):
-        found = brute_force(text)
+        found = brute_force(text, whole_match=True)
         listed = ",".join(":".join(map(str, secret)) for secret in found)
         counts = [sum(secret[0] == rule[0] for secret in found) for rule in PLAIN_RULES]
         expected.append((doc_id, *counts, sha256(listed), listed))
     assert_rows(queries.secret_spans(spark, medium_tables), expected)
+
+
+def test_the_report_spans_a_whole_assignment_and_judges_only_the_length_of_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password=12345 secret:123456", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0, 1, "assign:2:43,hex:11:43"), (1, 1, 0, 0, "assign:15:28"), (2, 0, 0, 0, "")]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [(*row, sha256(spans), spans) for *row, spans in expected])
