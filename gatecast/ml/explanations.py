@@ -16,7 +16,8 @@ from gatecast.functions.general import constant_array
 from gatecast.ml.attribution import Leaves
 from gatecast.ml.passes import gathering
 from gatecast.ml.preparation import INDEXES, Z_SCORES, complete_rows
-from gatecast.ml.trees import SparkModel
+from gatecast.ml.splits import LEAF
+from gatecast.ml.trees import ForestModel, SparkModel, TreeModel
 from gatecast.schemas import CATEGORICAL_FEATURES, ID, MODEL_INPUTS, NUMERIC_FEATURES
 from gatecast.session import scratch_folder, spread
 from gatecast.shipping import ship_package
@@ -30,14 +31,14 @@ _BLOCK_ROWS = 200_000
 _Nodes = dict[tuple[int, int], Row]
 
 
-def explain_scores(forest: SparkModel, features: DataFrame) -> DataFrame:
+def explain_scores(forest: TreeModel, features: DataFrame) -> DataFrame:
     """Per complete flight and input, its ``shapley_value`` and its ``surrogate_weight``.
 
     A flight is explained against all of ``features``, and the indicators of a category count as one
     input. Every row also has the flight's ``prediction``, and the ``base_value`` from which its
     Shapley values lead there.
     """
-    nodes = _nodes(forest)
+    nodes = _nodes(forest) if isinstance(forest, ForestModel) else _saved_nodes(forest)
     cuts = _cuts(nodes, _input_of_feature(forest))
     bins = _bins(cuts, _input_of_feature(forest)).alias("bins")
     encoded = forest.preprocessor.encode(spread(complete_rows(features).select(ID, *MODEL_INPUTS)))
@@ -62,9 +63,9 @@ def explain_scores(forest: SparkModel, features: DataFrame) -> DataFrame:
     return explained.select(ID, "prediction", base_value, F.inline(by_input))
 
 
-def compare_explanations(explanations: DataFrame, forest: SparkModel) -> DataFrame:
+def compare_explanations(explanations: DataFrame, forest: TreeModel) -> DataFrame:
     """Per input, how much it matters by each of three views, and how well the local two agree."""
-    importances = np.bincount(_input_of_feature(forest), forest.fitted.featureImportances.toArray())
+    importances = np.bincount(_input_of_feature(forest), forest.importances)
     shapley, surrogate = F.col("shapley_value"), F.col("surrogate_weight")
     spreads = F.stddev_pop(shapley) * F.stddev_pop(surrogate)
     views = explanations.groupBy("feature").agg(
@@ -91,7 +92,18 @@ def compare_explanations(explanations: DataFrame, forest: SparkModel) -> DataFra
     )
 
 
-def _nodes(forest: SparkModel) -> _Nodes:
+def _nodes(forest: ForestModel) -> _Nodes:
+    node, nodes = Row("tree", "id", "feature", "threshold", "children", "probability"), {}
+    features = {LEAF: LEAF, **dict(enumerate(forest.bins.feature.tolist()))}
+    lower_ends = dict(enumerate(end for ends in forest.bins.thresholds for end in (None, *ends)))
+    for number, tree in enumerate(forest.trees):
+        columns = tree.cuts, tree.left_children(), tree.probabilities(forest.weights)
+        for at, (cut, left, probability) in enumerate(zip(*[column.tolist() for column in columns])):
+            nodes[number, at] = node(number, at, features[cut], lower_ends.get(cut), (left, left + 1), probability)
+    return nodes
+
+
+def _saved_nodes(forest: SparkModel) -> _Nodes:
     """Spark ML shows a forest's nodes only in its saved form, a Parquet table of the model's size."""
     spark = forest.preprocessor.spark
     folder = scratch_folder(spark, "forest")
@@ -108,7 +120,7 @@ def _nodes(forest: SparkModel) -> _Nodes:
     return {(node.tree, node.id): node for node in nodes.collect()}
 
 
-def _input_of_feature(forest: SparkModel) -> np.ndarray:
+def _input_of_feature(forest: TreeModel) -> np.ndarray:
     widths = [1] * len(NUMERIC_FEATURES) + forest.preprocessor.levels
     return np.repeat(np.arange(len(INPUTS)), widths)
 
