@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.ml.passes import combine_parts
-from gatecast.operators import matching
+from gatecast.operators import joins, matching
 from gatecast.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, look_up
 from gatecast.operators.ordering import number_rows, running_totals
 from gatecast.operators.rates import diversion_rates
@@ -48,6 +48,15 @@ def test_a_salted_lookup_spreads_a_key_with_half_the_rows(spark, as_on_a_cluster
     assert largest_partition_share(look_up(skewed_facts, table, ["key"], "inner")) < 0.25
 
 
+def test_a_shuffled_lookup_takes_more_tasks_for_more_rows(spark, skewed_facts, monkeypatch):
+    monkeypatch.setattr(joins, "_ROWS_PER_TASK", 250)
+    table = spark.range(1, 500).toDF("key")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unmatched = look_up(skewed_facts, table, ["key"], "left_anti")
+        assert largest_partition_share(unmatched) < 0.1
+        assert_rows(unmatched, skewed_facts.join(table, "key", "left_anti").collect())
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark):
     short, long = [small_table(spark, [(["x" * n],)], "texts array<string>") for n in (10, 5000)]
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
