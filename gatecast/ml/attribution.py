@@ -12,7 +12,8 @@ Neither needs sampling, and the Shapley values of a flight add up to its score l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,9 @@ KERNEL_WIDTH = 0.75
 # Few enough for the working arrays to stay in the processor's cache.
 _LEAVES_AT_ONCE = 16
 _ROWS_AT_ONCE = 2048
+# Neighbouring leaves share most of their conditions, so this many of them tell few kinds of rows apart.
+_LEAVES_PER_GROUP = 64
+_MOST_KINDS = 1 << 16
 # Stands in for zero, so that a product can be divided by any of its factors.
 _LEAST_CHANCE = 1e-30
 
@@ -44,22 +48,54 @@ class Leaves:
         return float(self.values @ self.chances.prod(axis=1))
 
     def explain(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The Shapley values and the surrogate weights for rows of ``bins``, one column per input."""
-        n_inputs = len(self.admits)
+        """The Shapley values and the surrogate weights for rows of ``bins``, one column per input.
+
+        Rows that meet the same conditions of a group of leaves are of one kind, which is worked out once.
+        """
+        n_inputs, every_row = len(self.admits), np.arange(len(bins), dtype=np.int32)
         columns = np.ascontiguousarray(bins.T, dtype=np.intp)
-        totals = np.zeros((len(bins), 2 * n_inputs))
-        for start in range(0, len(self.values), _LEAVES_AT_ONCE):
-            some = slice(start, start + _LEAVES_AT_ONCE)
+        totals, by_kind = np.zeros((len(bins), 2 * n_inputs)), np.empty(_MOST_KINDS, np.int32)
+        for group, digits in self._groups(0, len(self.values)):
+            kinds = np.zeros(len(bins), np.intp)
+            for digit, column in zip(digits, columns):
+                if digit.any():
+                    kinds += digit.take(column)
+            by_kind[kinds] = every_row
+            examples = np.flatnonzero(by_kind.take(kinds) == every_row)
+            by_kind[kinds[examples]] = every_row[: len(examples)]
+            effects, places = self._effects(group, columns.take(examples, axis=1)), by_kind.take(kinds)
+            for first in range(0, len(bins), _ROWS_AT_ONCE):
+                rows = slice(first, first + _ROWS_AT_ONCE)
+                totals[rows] += effects.take(places[rows], axis=0)
+        return totals[:, :n_inputs], totals[:, n_inputs:]
+
+    def _groups(self, start: int, stop: int) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Runs of leaves, each with a number per input and bin. A row's numbers add up to its kind."""
+        if stop - start <= _LEAVES_PER_GROUP:
+            bits = np.uint64(1) << np.arange(stop - start, dtype=np.uint64)
+            classes = [np.unique(bits @ admits[start:stop], return_inverse=True)[1] for admits in self.admits]
+            sizes = [int(of_bin.max()) + 1 for of_bin in classes]
+            if math.prod(sizes) <= _MOST_KINDS:
+                yield slice(start, stop), [of_bin * math.prod(sizes[:j]) for j, of_bin in enumerate(classes)]
+                return
+        yield from self._groups(start, (start + stop) // 2)
+        yield from self._groups((start + stop) // 2, stop)
+
+    def _effects(self, group: slice, columns: np.ndarray) -> np.ndarray:
+        """What a group of leaves adds to both results of each row."""
+        totals = np.zeros((columns.shape[1], 2 * len(self.admits)))
+        for start in range(group.start, group.stop, _LEAVES_AT_ONCE):
+            some = slice(start, min(start + _LEAVES_AT_ONCE, group.stop))
             patterns = sum(
                 np.ascontiguousarray(admits[some].T.astype(np.uint16) << j).take(column, axis=0)
                 for j, (admits, column) in enumerate(zip(self.admits, columns))
             )
             effects_by_leaf = self._effects_by_pattern(some)
-            for first in range(0, len(bins), _ROWS_AT_ONCE):
+            for first in range(0, len(totals), _ROWS_AT_ONCE):
                 rows = slice(first, first + _ROWS_AT_ONCE)
                 for effects, pattern in zip(effects_by_leaf, patterns[rows].T):
                     totals[rows] += effects.take(pattern, axis=0)
-        return totals[:, :n_inputs], totals[:, n_inputs:]
+        return totals
 
     def _effects_by_pattern(self, some: slice) -> np.ndarray:
         """Per leaf, both results for every pattern of conditions that a row might meet."""

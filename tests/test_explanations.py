@@ -72,3 +72,15 @@ def test_the_comparison_of_the_standard_forest_covers_every_input_and_flight(spa
         assert list(found[f"{view}_rank"]) == list(found[column].rank(ascending=False))
     used = found[found.importance > 0]
     assert used.local_correlation.between(0.9, 1).all() and used.sign_agreement.between(0.8, 1).all()
+
+
+def test_rows_that_a_group_of_leaves_cannot_tell_apart_are_worked_out_once(monkeypatch):
+    random = np.random.default_rng(7)
+    admits = (random.random((4, 150, 3)) < 0.6).repeat(10, axis=2)
+    leaves = Leaves(random.random(150), admits, admits.mean(axis=2).T)
+    rows = random.integers(30, size=(5000, 4))
+    worked_out, effects = [], Leaves._effects
+    one_by_one = effects(leaves, slice(0, 150), rows.T)
+    monkeypatch.setattr(Leaves, "_effects", lambda *given: worked_out.append(given[2].shape[1]) or effects(*given))
+    np.testing.assert_allclose(np.hstack(leaves.explain(rows)), one_by_one, atol=1e-12)
+    assert max(worked_out) == 3**4
