@@ -82,6 +82,11 @@ class Sums:
         merged = np.bincount(places, np.concatenate(curvatures), len(distinct))
         return cls(sum(losses), sum(gradients), sum(dense), distinct, merged)
 
+    def scaled(self, factor: float) -> Sums:
+        """The sums at the same point if every row cost ``factor`` times as much."""
+        amounts = ("loss", "gradient", "dense", "curvatures")
+        return replace(self, **{name: factor * getattr(self, name) for name in amounts})
+
     @cached_property
     def dense_rows(self) -> np.ndarray:
         return self.dense.reshape(-1, len(self.gradient))
