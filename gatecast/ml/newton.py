@@ -51,7 +51,16 @@ class Block:
         *starts, width = np.cumsum([n_dense, *levels], dtype=np.int64)
         terms = [start + index for start, index in zip(starts, self.indexes)]
         pairs = np.array([row * width + column for row, column in combinations(terms, 2)], np.int64)
-        self.cells, self.cell_indexes = np.unique(pairs, return_inverse=True)
+        self.cells, self.cell_indexes = _distinct(pairs, width * width)
+
+
+def _distinct(values: np.ndarray, n_possible: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``values`` in order, and the place of each; with no sort if they outnumber the possible ones."""
+    if values.size < n_possible:
+        return np.unique(values, return_inverse=True)
+    occurs = np.zeros(n_possible, bool)
+    occurs[values] = True
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(values)
 
 
 @dataclass(frozen=True)

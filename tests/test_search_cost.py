@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
+import pytest
 
-from gatecast.ml import passes
+from gatecast.ml import newton, passes
 from gatecast.ml.logistic import Logistic
 from gatecast.ml.preparation import TrainingSet
 from gatecast.operators import metrics
@@ -38,3 +41,14 @@ def test_packed_scores_give_the_areas_of_single_ones(spark, monkeypatch):
     )
     expected = metrics.roc_auc_by_ranges(scored, ["candidate"]).collect()
     assert_rows(metrics.roc_auc_by_ranges(scored, ["candidate"], packed=True), expected, tolerance=0)
+
+
+def test_a_logistic_pass_finds_the_pairs_of_values_without_sorting_its_rows(monkeypatch):
+    random, levels = np.random.default_rng(7), [3, 6, 4]
+    first, second, third = indexes = random.integers(3, size=(3, 500))
+    matrix = np.column_stack([random.integers(2, size=500), random.normal(size=500), *indexes])
+    pairs = [15 * row + column for row, column in combinations([2 + first, 5 + second, 11 + third], 2)]
+    expected = np.unique(pairs, return_inverse=True)
+    monkeypatch.setattr(np, "unique", lambda *_, **__: pytest.fail("The pairs were sorted"))
+    block = newton.Block(matrix, levels)
+    np.testing.assert_equal((block.cells, block.cell_indexes), expected)
