apply_late_deliveries: rewrite corrected months without sorting them

Symptom: Merging corrections held every kept flight of a scan task in memory, so tasks spill once flight files are large.
Evidence: Spark sorted all 27 columns by year and month before the write. On 2 million stored flights the two merges held 93 and 168 MB in a task, the latter being the job's largest sort.
Fix: That one write keeps a file open per month, up to 32, and passes rows straight through. The setting lives in a copy of the session, so other jobs are not affected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4020 -> 3658 s, shuffle 14.29 -> 12.35 GB, spill 0.69 -> 0.00 GB, read 7.96 -> 7.95 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 1175 -> 336 MB; at 6 GB of input CPU 21254 -> 18123 s, shuffle 93.43 -> 79.81 GB, spill 17.59 -> 2.32 GB, read 49.24 -> 49.00 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1376 -> 906 MB; with hot keys, at 1 GB of input CPU 4001 -> 4203 s, shuffle 14.16 -> 12.22 GB, spill 0.69 -> 0.00 GB, read 7.93 -> 7.92 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1108 -> 369 MB.

@@ -84,6 +84,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with further settings, which no other job then sees."""
+    session = rows.sparkSession.newSession()
+    inherited = rows.sparkSession.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*inherited, *settings.items()]:
+        session.conf.set(name, value)
+    # A union runs in the session of its first input.
+    return small_table(session, [], rows.schema.toDDL()).union(rows)
+
+
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int = 4
 ) -> list[Any]:
