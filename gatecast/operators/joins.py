stream_flight_weather_match: reach output folders without extra shuffles

Symptom: A batch of 31 MB wrote 151 MB of shuffle and read 167 MB.
Evidence: Weather slots were shuffled to be merged (16 MB, read twice) and again to be laid out by folder (22 MB). Once the slots are too large to broadcast, all matches took such a second shuffle too, and sampling for it ran the join twice.
Fix: The merge and the join now deal their rows by day and station group themselves, and flights are stored in the join's order. Heavy slots are still salted, task counts follow the rows, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 839 -> 785 s, shuffle 2.93 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 3109 -> 2612 s, shuffle 18.23 -> 9.29 GB, spill 1.60 -> 0.65 GB, read 4.96 -> 4.42 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 818 -> 776 s, shuffle 2.91 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.80 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,16 +59,22 @@ class Lookup:
         return Lookup(rows, self.n_rows, self.n_bytes + self.n_rows * (_WORD_BYTES + len(str(value))))
 
     def attach(
-        self, facts: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] | None = None
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        salt_by: Sequence[str] | None = None,
+        cluster_by: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Join to ``facts`` on equal keys: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast, so that ``facts`` is not shuffled at all. A large one is
         joined by shuffle, with the heavy keys of ``facts`` spread over several tasks.
+        ``cluster_by`` lays that shuffle out for a partitioned write; see :func:`salted_join`.
         """
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how, salt_by, self.n_rows)
+        return salted_join(facts, self.rows, keys, how, salt_by, self.n_rows, cluster_by)
 
 
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -82,6 +89,7 @@ def salted_join(
     how: str,
     salt_by: Sequence[str] | None = None,
     table_rows: int = 0,
+    cluster_by: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """A shuffle join in which a key gets as many tasks as its share of ``facts`` calls for.
 
@@ -89,13 +97,23 @@ def salted_join(
     nothing but one pass over its key columns. The salt is a hash of the columns in ``salt_by``, by
     default of the whole row, and Spark cannot prune those. The number of tasks grows with the rows of
     both sides, so the memory of each does not.
+
+    ``cluster_by`` names columns of ``facts``, each with the expression that derives it from the keys.
+    Rows that agree in those are joined in as few tasks as their number allows, so a write that is
+    partitioned by them needs no further shuffle.
     """
-    bucket = _bucket(keys)
+    spark, bucket = facts.sparkSession, _bucket(keys)
     loads = dict(facts.groupBy(bucket).count().collect())
     needed = math.ceil((sum(loads.values()) + table_rows) / _ROWS_PER_TASK)
-    tasks = max(needed, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if cluster_by:
+        # Rows are wider here, and every task makes files, so rows and cores alone decide.
+        tasks = max(2 * needed, spark.sparkContext.defaultParallelism)
+    else:
+        tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if cluster_by:
+            return _clustered_join(left, right.withColumns(dict(cluster_by)), on, how, list(cluster_by), tasks)
         if needed > 1:
             # Naming the number of tasks keeps Spark from merging them by their compressed size.
             left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
@@ -149,6 +167,28 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(columns, [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
+def _clustered_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, cluster_by: Sequence[str], tasks: int
+) -> DataFrame:
+    """Line the clusters up, each as long as it has rows, and let every task join an equal stretch."""
+    # With these columns first, the join also leaves its rows in the order that the write needs.
+    on = list(dict.fromkeys([*cluster_by, *keys]))
+    both = left.select(on).union(right.select(on))
+
+    def hashed(names: Sequence[str]) -> Column:
+        return F.xxhash64(*[F.col(name).cast(both.schema[name].dataType) for name in names])
+
+    cluster = F.pmod(hashed(cluster_by), _LOAD_BUCKETS)
+    loads = dict(both.groupBy(cluster).count().collect())
+    sizes = [loads.get(at, 0) for at in range(_LOAD_BUCKETS)]
+    start = constant_array(accumulate(sizes, initial=0), "bigint")[cluster]
+    within = F.pmod(hashed(on), F.greatest(constant_array(sizes, "bigint")[cluster], F.lit(1)))
+    stretch = ((start + within) * tasks / max(1, sum(sizes))).cast("int")
+    task = unused_name(left, "_task")
+    left, right = (rows.withColumn(task, stretch).repartitionById(tasks, task) for rows in (left, right))
+    return left.join(right, [*on, task], how).drop(task)
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in keys]), _LOAD_BUCKETS)
 

@@ -64,9 +64,13 @@ def _best(*carried: str) -> Column:
     return F.min(F.struct("hour_gap", *OBSERVATION, *carried)).alias("best")
 
 
-def best_offers(offered: DataFrame, *carried: str) -> DataFrame:
-    """One observation per slot. The result can be merged with further offers and reduced again."""
-    return offered.groupBy(*SLOT).agg(_best(*carried)).select(*SLOT, "best.*")
+def best_offers(offered: DataFrame, *carried: str, within: Iterable[str] = ()) -> DataFrame:
+    """One observation per slot. The result can be merged with further offers and reduced again.
+
+    The ``within`` columns, which must follow from the slot, are kept and lead the grouping.
+    """
+    keys = list(dict.fromkeys([*within, *SLOT]))
+    return offered.groupBy(keys).agg(_best(*carried)).select(*keys, "best.*")
 
 
 def nearest_offers(weather: DataFrame, offsets: Iterable[int] = NEAR_HOURS) -> DataFrame:

@@ -57,24 +57,30 @@ def match_flights_to_weather(
 def _revise_matches(change: Transaction, batch: DataFrame, groups: int) -> None:
     is_flight = F.col(LABEL).isNotNull()
 
+    def group_of(station: Column) -> Column:
+        return F.pmod(F.hash(station), groups)
+
     def grouped(rows: DataFrame, station: Column) -> DataFrame:
-        return rows.withColumn("station_group", F.pmod(F.hash(station), groups))
+        return rows.withColumn("station_group", group_of(station))
 
     def best(offers: DataFrame) -> DataFrame:
-        return grouped(matching.best_offers(offers), F.col("station"))
+        return matching.best_offers(offers, within=SLOT_WEATHER.partition_by)
 
     def remember_flights() -> set[str]:
         arrived = grouped(batch.where(is_flight), airport_station(F.col("origin")))
-        return change.append(DEPARTURES, clustered(arrived, DEPARTURES))
+        # The write sorts by folder anyway. In slot order, the flights also compress better when they are joined.
+        order = [*DEPARTURES.partition_by, "origin", "scheduled_dep_time"]
+        return change.append(DEPARTURES, clustered(arrived, DEPARTURES).sortWithinPartitions(order))
 
     def improve_slots() -> set[str]:
         offers = matching.nearest_offers(batch.where(~is_flight).select(WEATHER.names))
-        return change.merge(SLOT_WEATHER, pin(grouped(offers, F.col("station"))), best)
+        return change.merge(SLOT_WEATHER, pin(grouped(offers, F.col("station"))), best, by=["station"])
 
     extended, revised = concurrently(batch.sparkSession, [remember_flights, improve_slots])
     if extended or revised:
         slots = Lookup.of_stored(change.read(SLOT_WEATHER, extended | revised).drop("station_group"))
         due = change.read(DEPARTURES, revised).union(change.last_written(DEPARTURES, extended - revised))
-        matches = slots.attach(matching.with_slot(due), matching.SLOT, "inner")
-        # A broadcast join leaves the flights in the folders that they are stored by.
-        change.replace(MATCHES, matches if slots.fits_broadcast else clustered(matches, MATCHES), revised)
+        # A broadcast join leaves the flights in the folders that they are stored by; a shuffle join is told to.
+        folders = {"flight_date": F.col("flight_date"), "station_group": group_of(F.col("station"))}
+        matches = slots.attach(matching.with_slot(due), matching.SLOT, "inner", cluster_by=folders)
+        change.replace(MATCHES, matches, revised)
